@@ -30,10 +30,10 @@ def latest_non_null_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[s
     """Per key and per value column, the value of the greatest-ordered row where it is set.
 
     A NULL writes nothing: an earlier non-NULL value stays visible, as with
-    sparse column stores.
+    sparse column stores. Rows tied on ``order`` resolve to the greater value.
     """
-    order_struct = F.struct(*_cols(order))
-    aggs = [F.max_by(F.col(v), F.when(F.col(v).isNotNull(), order_struct)).alias(v) for v in values]
+    aggs = [F.max(F.when(F.col(v).isNotNull(), F.struct(*_cols(order), F.col(v).alias("_v"))))["_v"].alias(v)
+            for v in values]
     return df.groupBy(*keys).agg(*aggs)
 
 
