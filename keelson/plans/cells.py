@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators import avro_records
 from keelson.operators import cells as C
 from keelson.operators import mutations as MU
 from keelson.session import scratch_path
@@ -126,6 +127,20 @@ def pumps_to_cells(spark: SparkSession, data_dir: str, version: int = 1740787200
     return C.to_cells(pumps, "resourceid", PUMP_CELL_COLUMNS, "info", version)
 
 
+# The profile record written as Avro: field name and kind ("?" = union with null first).
+PROFILE_AVRO_FIELDS = [("row_key", "string"), ("name", "?string"), ("city", "?string"), ("email", "?string"),
+                       ("phone", "?string"), ("visits", "?long"), ("clicks", "?long")]
+
+
+def avro_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows encoded into an Avro binary column, and that column decoded back."""
+    wide = cells_wide_view(spark, data_dir)
+    encode = avro_records.to_avro_binary(PROFILE_AVRO_FIELDS)
+    decode = avro_records.from_avro_binary(PROFILE_AVRO_FIELDS)
+    encoded = wide.select("row_key", encode(*[F.col(n) for n, _ in PROFILE_AVRO_FIELDS]).alias("avro_value"))
+    return encoded.select("row_key", "avro_value", decode("avro_value").alias("decoded"))
+
+
 # --------------------------------------------------------------------------
 # Request batches applied to the stored table.
 # --------------------------------------------------------------------------

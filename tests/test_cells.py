@@ -104,3 +104,18 @@ def test_store_rewrite_replaces_only_touched_buckets_even_when_emptied(spark):
     store.rewrite(keys, store.read_buckets_of(keys).limit(0))
     remaining = {r.row_key for r in store.read().collect()}
     assert remaining == {f"r{i}" for i in range(20)} - emptied
+
+
+def test_avro_profile_columns_round_trip(spark, odd):
+    from keelson.operators.avro_records import decode_record, encode_record
+    kinds = [k for _, k in P.PROFILE_AVRO_FIELDS]
+    # Made-up records covering NULLs, negatives, large values and non-ASCII text.
+    for rec in [["r", None, "Åvik", "", None, -1, 2 ** 62], ["", "x" * 300, None, None, "☎", 0, -(2 ** 63)]]:
+        assert decode_record(encode_record(rec, kinds), kinds) == rec
+    assert encode_record(["a", None, "b", None, None, 1, -1], kinds) == b"\x02a\x00\x02\x02b\x00\x00\x02\x02\x02\x01"
+    wide = {r.row_key: tuple(r) for r in P.cells_wide_view(spark, odd).collect()}
+    got = P.avro_profile_columns(spark, odd).collect()
+    assert len(got) == len(wide)
+    for r in got:
+        assert tuple(r.decoded) == wide[r.row_key]
+        assert bytes(r.avro_value) == encode_record(list(wide[r.row_key]), kinds)
