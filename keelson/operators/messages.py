@@ -43,6 +43,12 @@ def value_text(col: str = "msg_value") -> Column:
     return F.col(col).cast("string")
 
 
+def _parsed_once(df: DataFrame, fields: list[Column]) -> DataFrame:
+    """Add derived fields through a generator, so later filters on them are not
+    pushed below it and the payload is parsed once per message."""
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def parse_events(msgs: DataFrame) -> DataFrame:
     """Type JSON event payloads and classify failures.
 
@@ -52,28 +58,24 @@ def parse_events(msgs: DataFrame) -> DataFrame:
     is missing, not text, or not ``yyyy-MM-dd HH:mm:ss`` is a
     PARTITION_TIMESTAMP_ERROR.
     """
-    v = F.try_parse_json(value_text())
+    v = F.col("_v")
     # The parser tolerates text after a complete value, so also require the
     # payload to end where the object ends.
     closes = F.rtrim(value_text()).endswith("}")
-    parsed = msgs.withColumn("_v", v).withColumn(
-        "_is_object",
-        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT") & closes, F.lit(False)))
-    ts_var = F.try_variant_get(F.col("_v"), "$.ts", "variant")
-    ts_kind = F.schema_of_variant(ts_var)
-    ts_text = F.when(ts_kind == "STRING", F.try_variant_get(F.col("_v"), "$.ts", "string"))
-    event_ts = F.try_to_timestamp(ts_text, F.lit(EVENT_TS_FORMAT))
-    raw_type = F.try_variant_get(F.col("_v"), "$.type", "string")
-    msg_type = F.when(raw_type.isin(*EVENT_TYPES), raw_type).otherwise(F.lit(DEFAULT_EVENT_TYPE))
-    parsed = parsed.select(
-        "*",
-        msg_type.alias("msg_type"),
-        F.try_variant_get(F.col("_v"), "$.name", "string").alias("name"),
-        F.try_variant_get(F.col("_v"), "$.location", "string").alias("location"),
-        event_ts.alias("event_ts"),
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & closes, F.lit(False))
+    ts_kind = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
+    ts_text = F.when(ts_kind == "STRING", F.try_variant_get(v, "$.ts", "string"))
+    raw_type = F.try_variant_get(v, "$.type", "string")
+    with_v = msgs.withColumn("_v", F.try_parse_json(value_text()))
+    parsed = _parsed_once(with_v, [
+        is_object.alias("_is_object"),
+        F.when(raw_type.isin(*EVENT_TYPES), raw_type).otherwise(F.lit(DEFAULT_EVENT_TYPE)).alias("msg_type"),
+        F.try_variant_get(v, "$.name", "string").alias("name"),
+        F.try_variant_get(v, "$.location", "string").alias("location"),
+        F.try_to_timestamp(ts_text, F.lit(EVENT_TS_FORMAT)).alias("event_ts"),
         ts_kind.alias("_ts_kind"),
         ts_text.alias("_ts_text"),
-    )
+    ]).drop("_v")
     error_type = (F.when(~F.col("_is_object"), F.lit(TRANSFORMATION_ERROR))
                   .when(F.col("event_ts").isNull(), F.lit(PARTITION_TIMESTAMP_ERROR)))
     reason = (F.when(F.col("msg_value").isNull(), F.lit("payload is null"))
@@ -88,7 +90,7 @@ def parse_events(msgs: DataFrame) -> DataFrame:
             .withColumn("error_type", error_type)
             .withColumn("reason", reason)
             .withColumn("folder", F.when(F.col("error_type").isNull(), folder))
-            .drop("_v", "_is_object", "_ts_kind", "_ts_text"))
+            .drop("_is_object", "_ts_kind", "_ts_text"))
 
 
 GOOD_EVENT_COLUMNS = POSITION + ["msg_type", "name", "location", "event_ts", "folder"]
@@ -182,15 +184,12 @@ def parse_json_fields(msgs: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Typed top-level JSON fields; NULL when the payload or the field is unusable.
 
     ``fields`` maps a field name to a Spark type; numbers where text is expected
-    become their JSON text.
+    become their JSON text. ``json_ok`` tells whether the payload parsed.
     """
-    v = F.try_parse_json(value_text())
-    base = msgs.withColumn("_v", v)
-    return base.select(
-        *msgs.columns,
-        *[F.try_variant_get(F.col("_v"), f"$.{name}", dtype).alias(name) for name, dtype in fields.items()],
-        F.col("_v").isNotNull().alias("json_ok"),
-    )
+    v = F.col("_v")
+    with_v = msgs.withColumn("_v", F.try_parse_json(value_text()))
+    derived = [F.try_variant_get(v, f"$.{name}", dtype).alias(name) for name, dtype in fields.items()]
+    return _parsed_once(with_v, derived + [v.isNotNull().alias("json_ok")]).drop("_v")
 
 
 def is_json_number(variant: Column) -> Column:

@@ -279,13 +279,11 @@ CLICK_FIELDS = {"uid": "string", "click_count": "double"}
 
 def clicks(msgs: DataFrame) -> DataFrame:
     """Valid click messages: JSON with a uid and a numeric click_count."""
-    v = F.try_parse_json(M.value_text())
-    parsed = msgs.withColumn("_v", v).select(
-        "*",
-        F.try_variant_get("_v", "$.uid", "string").alias("uid"),
-        F.when(M.is_json_number(F.try_variant_get("_v", "$.click_count", "variant")),
-               F.try_variant_get("_v", "$.click_count", "double")).alias("click_count"))
-    return parsed.filter(F.col("uid").isNotNull() & F.col("click_count").isNotNull()).drop("_v")
+    parsed = M.parse_json_fields(msgs, {"uid": "string", "click_count": "variant"})
+    count = F.when(M.is_json_number(F.col("click_count")),
+                   F.col("click_count").cast("double")).alias("click_count")
+    return parsed.select(*msgs.columns, "uid", count) \
+        .filter(F.col("uid").isNotNull() & F.col("click_count").isNotNull())
 
 
 def click_totals(spark: SparkSession, data_dir: str) -> DataFrame:

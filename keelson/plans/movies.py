@@ -9,7 +9,6 @@ the same neighbour lists.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.ml.feature import OneHotEncoder, RFormula
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,23 +26,6 @@ from keelson.streaming.sources import file_stream
 RATING_FIELDS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "int"), ("rated_at", "bigint")]
 
 
-def parse_delimited(lines: DataFrame, sep: str, fields: list[tuple[str, str]], col: str = "value") -> DataFrame:
-    """Split text lines on a literal (possibly multi-character) separator and type the fields.
-
-    Fields are trimmed; lines with the wrong number of fields, or a field that
-    does not cast to its type, are dropped.
-    """
-    parts = F.split(F.col(col), re.escape(sep))
-    typed = [F.trim(parts.getItem(i)).try_cast(t).alias(n) for i, (n, t) in enumerate(fields)]
-    out = lines.filter(F.size(parts) == len(fields)).select(*typed)
-    return out.dropna(subset=[n for n, _ in fields])
-
-
-def read_delimited(spark: SparkSession, path: str, sep: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """Read a text file of separated values, such as ``::``-separated rating dumps."""
-    return parse_delimited(spark.read.text(path), sep, fields)
-
-
 def movie_audience_profile(spark: SparkSession, data_dir: str, movie_id: int = 14) -> DataFrame:
     """Rating counts of one movie by gender, by age band, and by both."""
     t = Tables(spark, data_dir)

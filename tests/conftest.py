@@ -12,9 +12,11 @@ sys.path.insert(0, os.path.dirname(__file__))
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="keelson-test-checkpoints-")
+    warehouse = tempfile.mkdtemp(prefix="keelson-test-warehouse-")
     session = build_session(
         "keelson-tests", master="local[4]", shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g"},
+        extra_conf={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g",
+                    "spark.sql.warehouse.dir": warehouse, "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

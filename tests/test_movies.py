@@ -1,6 +1,7 @@
 import pytest
 
 from keelson.plans import movies as P
+from keelson.sources.files import parse_delimited
 from oracle import assert_same_rows
 
 EXACT = [
@@ -30,7 +31,7 @@ def test_parse_delimited_drops_bad_lines(spark):
     # Made-up lines: good, short, long, non-numeric and padded.
     lines = spark.createDataFrame([("1::2::3::4",), ("1::2::3",), ("1::2::3::4::5",), ("a::2::3::4",),
                                    (" 7 :: 8 ::9:: 10 ",), ("",)], "value string")
-    rows = P.parse_delimited(lines, "::", P.RATING_FIELDS).collect()
+    rows = parse_delimited(lines, "::", P.RATING_FIELDS).collect()
     assert sorted(tuple(r) for r in rows) == [(1, 2, 3, 4), (7, 8, 9, 10)]
 
 
