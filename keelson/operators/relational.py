@@ -77,3 +77,14 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
         F.coalesce("left_values", F.array().cast(lg.schema["left_values"].dataType)).alias("left_values"),
         F.coalesce("right_values", F.array().cast(rg.schema["right_values"].dataType)).alias("right_values"),
     )
+
+
+def join_small_dimension(facts: DataFrame, dim: DataFrame, cond, how: str = "inner",
+                         max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Join a dimension table, broadcasting it only when a row count proves it small.
+
+    The count is one cheap job over the dimension; above the bound the join
+    falls back to a shuffle join planned by Spark.
+    """
+    small = dim.count() <= max_broadcast_rows
+    return facts.join(F.broadcast(dim) if small else dim, cond, how)

@@ -28,7 +28,7 @@ from keelson.functions.times import sensor_date, sensor_timestamp
 from keelson.operators import dated
 from keelson.operators.features import as_array, assemble, vector_stage
 from keelson.operators.quality import Check, enforce, run_checks
-from keelson.operators.relational import latest_by_key, latest_non_null_by_key
+from keelson.operators.relational import join_small_dimension, latest_by_key, latest_non_null_by_key
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
 from keelson.streaming.runner import BatchFolders, run_available
@@ -151,13 +151,6 @@ def sensor_psi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "sensor_psi_alerts").alerts()
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, cond, how: str = "inner",
-                   max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Join a dimension, broadcasting it only when a row count proves it small."""
-    small = dim.count() <= max_broadcast_rows
-    return facts.join(F.broadcast(dim) if small else dim, cond, how)
-
-
 def sensor_alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from the reading stream joined to the static pump table, kept for unknown pumps."""
     tables = Tables(spark, data_dir)
@@ -167,7 +160,7 @@ def sensor_alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = file_stream(spark, tables.path("sensor_readings"))
     alerts = stream.filter(F.col("psi") < LOW_PSI).select(
         row_key().alias("row_key"), F.col("resid"), "psi", "arrived_at")
-    enriched = join_dimension(alerts, pumps, alerts.resid == pumps.resourceid, "left") \
+    enriched = join_small_dimension(alerts, pumps, alerts.resid == pumps.resourceid, "left") \
         .withColumn("known_pump", F.col("resourceid").isNotNull()).drop("resourceid")
     run_available(enriched, os.path.join(root, "_checkpoint"),
                   lambda batch, batch_id: store.write(batch, batch_id))
@@ -202,7 +195,7 @@ def enrich_readings(readings: DataFrame, pumps: DataFrame) -> DataFrame:
     facts = readings.select("resid", sensor_timestamp().alias("reading_ts"), *MEASURES)
     dim = pumps.select("resourceid", "pump_type", "vendor", "purchasedate", "dateinservice",
                        "longitude", "latitude")
-    joined = join_dimension(facts, dim, facts.resid == dim.resourceid)
+    joined = join_small_dimension(facts, dim, facts.resid == dim.resourceid)
     return joined.select("resid", "reading_ts", *MEASURES, "pump_type", "vendor", "purchasedate",
                          "dateinservice", "longitude", "latitude")
 
@@ -465,7 +458,7 @@ def sensor_chisq_select(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pumps = pump_type_indexed(tables["pumps"]).select("resourceid", "type_index")
     rows = _with_time_features(feature_rows(spark, data_dir))
-    rows = join_dimension(rows, pumps, key_resid() == pumps.resourceid)
+    rows = join_small_dimension(rows, pumps, key_resid() == pumps.resourceid)
     rows = rows.withColumn("label", F.when(F.col("psi") < LOW_PSI, 1.0).otherwise(0.0))
     assembled = assemble(rows, CHISQ_FEATURES).persist()
     test = ChiSquareTest.test(assembled, "features", "label").first()
@@ -481,7 +474,7 @@ def sensor_feature_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pumps = tables["pumps"].select("resourceid", "longitude", "latitude")
     rows = feature_rows(spark, data_dir)
-    rows = join_dimension(rows, pumps, key_resid() == pumps.resourceid)
+    rows = join_small_dimension(rows, pumps, key_resid() == pumps.resourceid)
     cols = MEASURES + ["longitude", "latitude"]
     assembled = assemble(rows.select("row_key", *[F.col(c).cast("double") for c in cols]), cols, "assembled")
     sliced = VectorSlicer(inputCol="assembled", outputCol="sliced", indices=[0],
