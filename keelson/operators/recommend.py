@@ -15,13 +15,18 @@ similarity matrix never leaves the block stage.
 from __future__ import annotations
 
 import heapq
+import sys
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+# Ship this module's functions with each task, so executors need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Similarities are ranked on this many decimals, so values equal up to float
 # rounding tie-break on the smaller id whatever the summation order.
 RANK_DIGITS = 12

@@ -10,8 +10,10 @@ same result sits next to it and the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -22,6 +24,9 @@ from keelson.operators.relational import cogroup, join_small_dimension, top_k, t
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
 
+# Ship this module's functions with each task, so executors need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
