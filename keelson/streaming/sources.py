@@ -62,3 +62,37 @@ def dedupe_positions(stream: DataFrame, delay: str = "7 days") -> DataFrame:
     """
     return (stream.withWatermark("log_ts", delay)
             .dropDuplicatesWithinWatermark(["topic", "part_id", "msg_offset"]))
+
+
+def kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: list[str] | None = None,
+    topic_pattern: str | None = None,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = False,
+) -> DataFrame:
+    """Subscribe to a broker by topic list or pattern, as a message table.
+
+    Needs the Kafka connector on the classpath. ``fail_on_data_loss=False``
+    moves past offsets that expired before they were read.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    if topics:
+        reader = reader.option("subscribe", ",".join(topics))
+    if topic_pattern:
+        reader = reader.option("subscribePattern", topic_pattern)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    df = reader.load()
+    return df.select("topic", df["partition"].alias("part_id"), df["offset"].alias("msg_offset"),
+                     df["key"].alias("msg_key"), df["value"].alias("msg_value"), df["timestamp"].alias("log_ts"))
+
+
+def kafka_sink_options(bootstrap_servers: str, topic: str, checkpoint: str) -> dict[str, str]:
+    """Options for writing ``key``/``value`` columns to a broker topic with ``writeStream``."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "checkpointLocation": checkpoint}
