@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     BooleanType, DataType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from keelson.operators.relational import cluster_for_partitioned_write
+
 # Ship this module's functions with each task, so executors need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,8 +110,9 @@ def ingest_protobuf(msgs: DataFrame, descriptor_set: bytes, message_by_topic: di
             "topic", "part_id", "msg_offset",
             F.timestamp_seconds(F.col(f"_d.m.{time_field}.seconds")).alias("event_ts"), "_d.m.*")
         path = os.path.join(out_dir, f"topic={topic}")
-        good.drop("topic").withColumn("event_date", F.to_date("event_ts")) \
-            .write.mode("overwrite").partitionBy("event_date").parquet(path)
+        dated = good.drop("topic").withColumn("event_date", F.to_date("event_ts"))
+        cluster_for_partitioned_write(dated, ["event_date"]).write.mode("overwrite") \
+            .partitionBy("event_date").parquet(path)
         rejected.append(part.filter(~F.col("_d.ok")).select(
             "topic", "part_id", "msg_offset", "msg_value",
             F.lit("TRANSFORMATION_ERROR").alias("error_type")))

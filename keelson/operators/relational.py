@@ -88,3 +88,20 @@ def join_small_dimension(facts: DataFrame, dim: DataFrame, cond, how: str = "inn
     """
     small = dim.count() <= max_broadcast_rows
     return facts.join(F.broadcast(dim) if small else dim, cond, how)
+
+
+def cluster_for_partitioned_write(df: DataFrame, partition_cols: Sequence[str],
+                                  rows_per_file: int = 1_000_000) -> DataFrame:
+    """Repartition so each output folder gets about one file per ``rows_per_file`` rows.
+
+    Rows of one folder go to the same task, except that a folder holding more
+    than ``rows_per_file`` rows is split over several tasks by a hash salt, so a
+    hot folder is written in parallel. Folder sizes come from one aggregate
+    (one row per folder), broadcast after a size check. Unlike the rebalance
+    hint, this also holds where adaptive execution is off (streaming batches).
+    """
+    cols = list(partition_cols)
+    sizes = df.groupBy(*cols).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias("_files"))
+    salted = join_small_dimension(df, sizes, cols).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files")))
+    return salted.repartition(*cols, "_salt").drop("_files", "_salt")

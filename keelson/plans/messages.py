@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import messages as M
 from keelson.operators.relational import (
-    latest_by_key, sorted_list_from_counts, top_k_per_group,
+    cluster_for_partitioned_write, latest_by_key, sorted_list_from_counts, top_k_per_group,
 )
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
@@ -60,8 +60,7 @@ class EventIngest:
             F.date_format("event_ts", "HH").alias("event_hour"),
             F.col("msg_type").alias("type_folder"))
         folders = ("type_folder", "event_year", "event_month", "event_day", "event_hour")
-        # Cluster rows of one folder into few files; AQE still splits a hot folder.
-        self.data.write(good.hint("rebalance", *folders), batch_id, partition_by=folders)
+        self.data.write(cluster_for_partitioned_write(good, folders), batch_id, partition_by=folders)
         self.errors.write(M.dead_letters(parsed), batch_id)
         parsed.unpersist()
 
