@@ -109,4 +109,7 @@ def run_pipeline(
             writer = writer.partitionBy(*load.partition_by)
         writer.save(load.path)
         result.loaded[load.source] = load.path
+    for step in transforms:
+        if step.persist:
+            result.views[step.name].unpersist()
     return result

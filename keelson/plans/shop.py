@@ -147,7 +147,8 @@ def _mart(spark: SparkSession, data_dir: str, name: str, sql: str,
         spark,
         extracts=shop_extracts(tables),
         extract_checks=extract_checks(),
-        transforms=[Transform(name, sql, checks=tuple(result_checks))],
+        # The mart is persisted: its checks and its load read one computation.
+        transforms=[Transform(name, sql, checks=tuple(result_checks), persist=True)],
         loads=[Load(name, out)],
         params=params,
     )
