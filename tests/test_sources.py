@@ -4,7 +4,6 @@ import pytest
 
 from keelson.sources import files
 from keelson.sources.warehouse import warehouse_load
-from oracle import assert_same_rows
 
 
 def _rows(df):
