@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,7 +189,9 @@ def exact_split_keys(keys: DataFrame, key: str, n: int) -> DataFrame:
     """
     distinct = keys.select(F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
     ordered = distinct.repartitionByRange("k").withColumn("_pid", F.spark_partition_id())
-    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy("k")) - 1)
+    # Persisted: the partition sizes and the positions must come from one range sort.
+    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy("k")) - 1) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

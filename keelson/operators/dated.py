@@ -11,12 +11,13 @@ them in one partitioned write.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.session import path_exists
+
 
 def yesterday() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
@@ -51,7 +52,7 @@ def dated_load(
 
 def loaded_days(spark: SparkSession, target: str) -> DataFrame:
     """Days the target holds a partition for (empty when the target does not exist)."""
-    if "://" not in target and not os.path.isdir(target):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], "day date")
     return spark.read.parquet(target).select("day").distinct()
 

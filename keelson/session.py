@@ -63,16 +63,48 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when it is unset (a local session, a test) does this pick a folder
     of its own and record it on the session, so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _chosen_roots.get(sc.applicationId)
     if not root:
         root = tempfile.mkdtemp(prefix="keelson-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
+        _chosen_roots[sc.applicationId] = root
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            pass  # some deployments reject setting core settings at runtime; the choice is remembered above
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
 
 
+_chosen_roots: dict[str, str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Spark can reach."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty if it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

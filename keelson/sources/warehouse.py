@@ -8,16 +8,17 @@ or ``never`` (the table must exist).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.session import path_exists
+
 DISPOSITIONS = ("truncate", "append", "if_empty")
 
 
-def table_exists(path: str) -> bool:
-    return "://" in path or os.path.isdir(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path)
 
 
 def warehouse_load(df: DataFrame, path: str, partition_col: str, disposition: str = "if_empty",
@@ -26,7 +27,7 @@ def warehouse_load(df: DataFrame, path: str, partition_col: str, disposition: st
     if disposition not in DISPOSITIONS:
         raise ValueError(f"disposition must be one of {DISPOSITIONS}")
     spark: SparkSession = df.sparkSession
-    exists = table_exists(path)
+    exists = table_exists(spark, path)
     if not exists and create == "never":
         raise FileNotFoundError(f"table {path} does not exist and create is 'never'")
     if exists and disposition == "if_empty":

@@ -18,7 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from keelson.session import list_names
 
 OFFSET_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -35,9 +37,7 @@ class OffsetLog:
         self.path = path
 
     def runs(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        return sorted(int(n.split("=", 1)[1]) for n in os.listdir(self.path) if n.startswith("run="))
+        return sorted(int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path) if n.startswith("run="))
 
     def latest(self) -> DataFrame:
         runs = self.runs()

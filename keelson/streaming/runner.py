@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.session import list_names
+
 
 def run_available(
     stream: DataFrame,
@@ -50,9 +52,7 @@ class BatchFolders:
 
     def read(self, spark: SparkSession, fmt: str = "parquet") -> DataFrame:
         """All batches' rows with their ``batch_id``; empty if nothing was written."""
-        has_files = os.path.isdir(self.path) and any(
-            name.startswith("batch_id=") for name in os.listdir(self.path)) \
-            if "://" not in self.path else True
+        has_files = any(name.startswith("batch_id=") for name in list_names(spark, self.path))
         if not has_files:
             if self.schema is None:
                 raise ValueError(f"no batches under {self.path} and no schema given")
