@@ -285,12 +285,13 @@ def clicks(msgs: DataFrame) -> DataFrame:
         .filter(F.col("uid").isNotNull() & F.col("click_count").isNotNull())
 
 
-def click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_totals(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Durable per-user click totals, written as absolute values each batch."""
     tables = Tables(spark, data_dir)
     root = scratch_path(spark, "click_totals")
     table = BatchFolders(os.path.join(root, "totals"))
-    stream = dedupe_positions(message_stream(spark, tables.path("messages"), topics=["user.clicks"]))
+    stream = dedupe_positions(message_stream(spark, tables.path("messages"), topics=["user.clicks"],
+                                             max_files_per_trigger=files_per_batch))
     totals = clicks(stream).groupBy("uid").agg(F.sum("click_count").alias("total_clicks"))
     run_available(totals, os.path.join(root, "_checkpoint"),
                   lambda batch, batch_id: table.write(batch, batch_id), output_mode="update")

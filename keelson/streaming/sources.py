@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelson.session import is_file
@@ -59,11 +60,15 @@ def message_stream(
 def dedupe_positions(stream: DataFrame, delay: str = "7 days") -> DataFrame:
     """Drop re-delivered copies of a log position across micro-batches.
 
-    Copies of one position are whole-row copies, so they share ``log_ts``;
-    state is kept only for positions within ``delay`` of the newest log time.
+    The watermark runs on the time each micro-batch was processed, not on the
+    log time: a partition that lags behind others (or a backfill) is never
+    "late" and nothing is dropped, while the state of a seen position is
+    evicted ``delay`` after it was first seen, so it stays bounded.
     """
-    return (stream.withWatermark("log_ts", delay)
-            .dropDuplicatesWithinWatermark(["topic", "part_id", "msg_offset"]))
+    return (stream.withColumn("_seen_at", F.current_timestamp())
+            .withWatermark("_seen_at", delay)
+            .dropDuplicatesWithinWatermark(["topic", "part_id", "msg_offset"])
+            .drop("_seen_at"))
 
 
 def kafka_stream(
