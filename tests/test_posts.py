@@ -18,7 +18,7 @@ def _tokens(text):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed int."""
+    """MurmurHash3 x86 32-bit (the published algorithm), as a signed int."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed
     n = len(data) // 4
     for i in range(n):
@@ -46,7 +46,7 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= (1 << 31) else h
 
 
-def test_murmur_reference_values():
+def test_murmur_known_values():
     assert murmur3_32(b"", 0) == 0
     assert murmur3_32(b"hello", 0) == 613153351
 
