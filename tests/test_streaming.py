@@ -44,3 +44,27 @@ def test_sensor_csv_folder_restarts_without_losing_or_doubling(spark, tmp_path):
     assert rows["PMP00002_3/1/25 0:05"].psi == 3.0 and rows["PMP00002_3/1/25 0:05"].hz == 1.0
     alerts = {r.row_key: r.psi for r in again.alerts().collect()}
     assert alerts == {"PMP00001_3/1/25 0:05": 4.5, "PMP00002_3/1/25 0:05": 3.0, "PMP00003_3/1/25 1:00": 1.0}
+
+
+def test_batch_folders_compaction_keeps_the_merged_result(spark, tmp_path):
+    from keelson.operators.relational import latest_by_key
+    from keelson.streaming.runner import BatchFolders
+    # Made-up keyed writes over four batches.
+    store = BatchFolders(str(tmp_path / "store"))
+    schema = "k string, v int, seq int"
+    batches = [[("a", 1, 1), ("b", 1, 1)], [("a", 2, 2)], [("c", 5, 3)], [("b", 9, 4), ("a", 0, 0)]]
+
+    def merge(rows):
+        return latest_by_key(rows, ["k"], ["seq"], ["v", "seq"])
+
+    def current():
+        return sorted((r.k, r.v) for r in merge(store.read(spark)).collect())
+
+    for i, rows in enumerate(batches[:3]):
+        store.write(spark.createDataFrame(rows, schema), i)
+    before = current()
+    assert store.compact(spark, merge) == 2
+    assert current() == before
+    store.write(spark.createDataFrame(batches[3], schema), 3)
+    assert current() == [("a", 2), ("b", 9), ("c", 5)]
+    assert store.compact(spark, merge) == 3 and current() == [("a", 2), ("b", 9), ("c", 5)]
