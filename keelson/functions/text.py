@@ -33,12 +33,6 @@ def word_tokens(col: str | Column) -> Column:
     return F.filter(parts, lambda t: t != "")
 
 
-def without_words(tokens: Column, words: list[str]) -> Column:
-    """Tokens not in ``words``, order and repeats kept."""
-    bag = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(bag, t))
-
-
 def whitespace_words(col: str | Column) -> Column:
     """Words split on runs of (Unicode) whitespace, empty tokens dropped; case kept."""
     return F.filter(F.split(_c(col), r"(?U)\s+"), lambda t: t != "")

@@ -104,4 +104,7 @@ def cluster_for_partitioned_write(df: DataFrame, partition_cols: Sequence[str],
     sizes = df.groupBy(*cols).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias("_files"))
     salted = join_small_dimension(df, sizes, cols).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files")))
-    return salted.repartition(*cols, "_salt").drop("_files", "_salt")
+    # An explicit count keeps adaptive execution from coalescing the folders
+    # into a few tasks that would then write thousands of files one by one.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.repartition(parts, *cols, "_salt").drop("_files", "_salt")
