@@ -79,14 +79,21 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     )
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan (the statistic its own broadcast decision uses)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def join_small_dimension(facts: DataFrame, dim: DataFrame, cond, how: str = "inner",
-                         max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Join a dimension table, broadcasting it only when a row count proves it small.
+                         max_broadcast_rows: int = 2_000_000,
+                         max_broadcast_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Join a dimension table, broadcasting it only when its size is proven small.
 
-    The count is one cheap job over the dimension; above the bound the join
-    falls back to a shuffle join planned by Spark.
+    The plan's size estimate is checked first (free); then a row count (one
+    cheap job over the dimension) must also be under the bound. Otherwise the
+    join is left to Spark as a shuffle join.
     """
-    small = dim.count() <= max_broadcast_rows
+    small = estimated_bytes(dim) <= max_broadcast_bytes and dim.count() <= max_broadcast_rows
     return facts.join(F.broadcast(dim) if small else dim, cond, how)
 
 
