@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from keelson.operators.relational import join_small_dimension
+
 # Ship this module's functions with each task, so executors need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -99,7 +101,10 @@ def recommend_unseen(seen: DataFrame, neighbours: DataFrame, user: str, item: st
     before ranking.
     """
     pairs = seen.select(user, item).distinct()
-    cand = pairs.join(neighbours.select(F.col("item").alias(item), "similar", "similarity"), item) \
+    # The neighbour table holds at most k rows per item, so it is broadcast when
+    # its checked size allows; a movie everyone rated then costs no hot join partition.
+    lists = neighbours.select(F.col("item").alias(item), "similar", "similarity")
+    cand = join_small_dimension(pairs, lists, item) \
         .groupBy(user, F.col("similar").alias("candidate")).agg(F.max("similarity").alias("score"))
     unseen = cand.join(pairs.select(user, F.col(item).alias("candidate")), [user, "candidate"], "left_anti")
     w = Window.partitionBy(user).orderBy(F.desc(F.round("score", RANK_DIGITS)), F.asc("candidate"))
