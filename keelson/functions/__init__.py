@@ -1,0 +1 @@
+"""Column functions built from Spark SQL expressions: bytes, times, text, NULL markers."""
