@@ -53,6 +53,13 @@ def cells_time_travel(spark: SparkSession, data_dir: str, min_version: int = 174
     return C.cells_as_of(_cells(spark, data_dir), min_version=min_version, max_version=max_version)
 
 
+def cells_version_history(spark: SparkSession, data_dir: str, min_version: int = 1740787200000,
+                          max_version: int = 1743465600000, max_versions: int = 3) -> DataFrame:
+    """Up to the three newest distinct cells of each coordinate within a version range."""
+    return C.cells_as_of(_cells(spark, data_dir), min_version=min_version, max_version=max_version,
+                         max_versions=max_versions)
+
+
 def cells_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed profile rows from the current cell of each mapped column."""
     return C.wide_view(_cells(spark, data_dir), PROFILE_MAPPING)
@@ -264,6 +271,14 @@ EXPECTED_CELLS_BULK_LOAD_SQL = "SELECT DISTINCT row_key, family, qualifier, vers
 EXPECTED_CELLS_TIME_TRAVEL_SQL = "WITH " + _DUCK_CURRENT.format(
     where="WHERE version >= 1740787200000 AND version < 1742083200000") + " SELECT * FROM cur"
 
+EXPECTED_CELLS_VERSION_HISTORY_SQL = """
+SELECT row_key, family, qualifier, version, cell_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, cell_value DESC) AS n
+  FROM (SELECT DISTINCT row_key, family, qualifier, version, cell_value FROM cells
+        WHERE version >= 1740787200000 AND version < 1743465600000))
+WHERE n <= 3
+"""
+
 EXPECTED_CELLS_KEY_RANGE_SCAN_SQL = "WITH " + _DUCK_CURRENT.format(
     where="WHERE row_key >= 'row000000000010' AND row_key < 'row000000000030'") + " SELECT * FROM cur"
 

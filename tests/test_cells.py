@@ -12,6 +12,7 @@ from oracle import assert_same_rows
 EXACT = [
     ("cells_bulk_load", P.EXPECTED_CELLS_BULK_LOAD_SQL),
     ("cells_time_travel", P.EXPECTED_CELLS_TIME_TRAVEL_SQL),
+    ("cells_version_history", P.EXPECTED_CELLS_VERSION_HISTORY_SQL),
     ("cells_key_range_scan", P.EXPECTED_CELLS_KEY_RANGE_SCAN_SQL),
     ("cells_wide_view", P.EXPECTED_CELLS_WIDE_VIEW_SQL),
     ("cells_city_summary", P.EXPECTED_CELLS_CITY_SUMMARY_SQL),
