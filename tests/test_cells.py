@@ -120,3 +120,35 @@ def test_avro_profile_columns_round_trip(spark, odd):
     for r in got:
         assert tuple(r.decoded) == wide[r.row_key]
         assert bytes(r.avro_value) == encode_record(list(wide[r.row_key]), kinds)
+
+
+def test_mixed_request_batch_order(spark):
+    import datetime as dt
+    import struct
+
+    from keelson.plans.cells import apply_mutation_batch
+    # Made-up table and request batch.
+    cells = spark.createDataFrame([
+        ("r1", "info", "name", 10, b"ann"), ("r1", "stats", "visits", 10, struct.pack(">q", 5)),
+        ("r2", "info", "name", 10, b"bob"), ("r3", "info", "name", 10, b"cy")],
+        "row_key string, family string, qualifier string, version bigint, cell_value binary")
+    store = CellStore(spark, os.path.join(scratch_path(spark, "mix"), "t"), buckets=4).load(cells)
+    at = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    schema = ("mutation_id bigint, op string, row_key string, family string, qualifier string, version bigint, "
+              "cell_value binary, delta bigint, expected binary, submitted_at timestamp")
+    batch = spark.createDataFrame([
+        (1, "delete_row", "r2", None, None, None, None, None, None, at),
+        (2, "put", "r2", "info", "name", 20, b"bo", None, None, at),          # deletes run first
+        (3, "check_and_put", "r1", "info", "name", 30, b"anna", None, b"ann", at),
+        (4, "check_and_delete", "r3", "info", "name", None, None, None, b"nope", at),
+        (5, "increment", "r1", "stats", "visits", None, None, 3, None, at),
+        (5, "increment", "r1", "stats", "visits", None, None, 3, None, at),     # a retried request
+        (6, "delete_column", "r1", "info", "name", None, None, None, None, at),  # deletes the old name only
+    ], schema)
+    apply_mutation_batch(store, batch)
+    cur = {(r.row_key, r.family, r.qualifier): bytes(r.cell_value)
+           for r in C.current_cells(store.read()).collect()}
+    assert cur[("r2", "info", "name")] == b"bo"
+    assert cur[("r1", "info", "name")] == b"anna"
+    assert cur[("r3", "info", "name")] == b"cy"
+    assert struct.unpack(">q", cur[("r1", "stats", "visits")])[0] == 8
