@@ -107,9 +107,40 @@ def psi_alerts(readings: DataFrame) -> DataFrame:
     return latest_by_key(low, ["row_key"], ["arrived_at", "psi"], ["psi"])
 
 
+def measure_cells(readings: DataFrame) -> DataFrame:
+    """Readings as data-family cells: one row per (row key, measure) that has a value.
+
+    A NULL measure writes no cell, so an earlier value stays visible.
+    """
+    entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
+    long = readings.select(row_key().alias("row_key"), "arrived_at", F.inline(entries))
+    return long.filter(F.col("value").isNotNull())
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The latest-arriving value per (row key, measure), ties to the greater value.
+
+    Associative, so it also merges a compacted snapshot with newer batches.
+    """
+    best = F.max(F.struct("arrived_at", "value")).alias("_b")
+    return cells.groupBy("row_key", "measure").agg(best).select(
+        "row_key", "measure", F.col("_b.arrived_at").alias("arrived_at"), F.col("_b.value").alias("value"))
+
+
+def wide_readings(cells: DataFrame) -> DataFrame:
+    """One row per row key with each measure's latest value (NULL if never set)."""
+    return cells.groupBy("row_key").agg(*[
+        F.max(F.when(F.col("measure") == m, F.struct("arrived_at", "value")))["value"].alias(m)
+        for m in MEASURES])
+
+
 class SensorIngest:
-    """Stream readings into the store: each batch writes its readings to the data
-    family and its alerts to the alert family, in the same batch."""
+    """Stream readings into the store: each batch writes its measures to the data
+    family and its alerts to the alert family, in the same batch.
+
+    The data family holds one cell per (row key, measure, arrival), so the
+    store can be compacted into a snapshot of the latest cells at any time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -119,7 +150,7 @@ class SensorIngest:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        self.data.write(batch.select(row_key().alias("row_key"), "arrived_at", *MEASURES), batch_id)
+        self.data.write(measure_cells(batch), batch_id)
         self.alert.write(batch.filter(F.col("psi") < LOW_PSI)
                          .select(row_key().alias("row_key"), "arrived_at", "psi"), batch_id)
         batch.unpersist()
@@ -129,11 +160,17 @@ class SensorIngest:
         return self
 
     def readings(self) -> DataFrame:
-        return latest_non_null_by_key(self.data.read(self.spark), ["row_key"], ["arrived_at"], MEASURES)
+        return wide_readings(self.data.read(self.spark))
 
     def alerts(self) -> DataFrame:
         return latest_by_key(self.alert.read(self.spark), ["row_key"], ["arrived_at", "psi"], ["psi"])
 
+    def compact(self) -> None:
+        """Fold all batches of both families into snapshots of their latest values."""
+        self.data.compact(self.spark, latest_cells)
+        self.alert.compact(self.spark, lambda rows: latest_by_key(
+            rows, ["row_key"], ["arrived_at", "psi"], ["arrived_at", "psi"]))
+
 
 def _ingest(spark: SparkSession, data_dir: str, name: str) -> SensorIngest:
     tables = Tables(spark, data_dir)

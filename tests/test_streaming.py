@@ -39,11 +39,16 @@ def test_sensor_csv_folder_restarts_without_losing_or_doubling(spark, tmp_path):
     again = S.SensorIngest(spark, root).run(S.read_sensor_csv_stream(spark, str(folder), max_files_per_trigger=1))
     rows = {r.row_key: r for r in again.readings().collect()}
     assert len(rows) == 3
-    assert again.data.read(spark).count() == 5  # each line stored once across the restart
+    # Each line's measures are stored once across the restart (5 lines, 20 values).
+    assert again.data.read(spark).count() == 20
     assert rows["PMP00001_3/1/25 0:05"].hz == 9.0 and rows["PMP00001_3/1/25 0:05"].psi == 4.5
     assert rows["PMP00002_3/1/25 0:05"].psi == 3.0 and rows["PMP00002_3/1/25 0:05"].hz == 1.0
     alerts = {r.row_key: r.psi for r in again.alerts().collect()}
     assert alerts == {"PMP00001_3/1/25 0:05": 4.5, "PMP00002_3/1/25 0:05": 3.0, "PMP00003_3/1/25 1:00": 1.0}
+    again.compact()
+    assert {r.row_key: r.psi for r in again.alerts().collect()} == alerts
+    compacted = {r.row_key: tuple(r) for r in again.readings().collect()}
+    assert compacted == {k: tuple(v) for k, v in rows.items()}
 
 
 def test_batch_folders_compaction_keeps_the_merged_result(spark, tmp_path):
