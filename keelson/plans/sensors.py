@@ -107,39 +107,37 @@ def psi_alerts(readings: DataFrame) -> DataFrame:
     return latest_by_key(low, ["row_key"], ["arrived_at", "psi"], ["psi"])
 
 
-def measure_cells(readings: DataFrame) -> DataFrame:
-    """Readings as data-family cells: one row per (row key, measure) that has a value.
+def measure_versions(readings: DataFrame) -> DataFrame:
+    """Readings as data-family rows: each measure with the arrival time that wrote it.
 
-    A NULL measure writes no cell, so an earlier value stays visible.
+    A NULL measure has no arrival time, so it writes nothing and an earlier
+    value stays visible.
     """
-    entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
-    long = readings.select(row_key().alias("row_key"), "arrived_at", F.inline(entries))
-    return long.filter(F.col("value").isNotNull())
+    cols = [row_key().alias("row_key")]
+    for m in MEASURES:
+        cols += [F.col(m), F.when(F.col(m).isNotNull(), F.col("arrived_at")).alias(f"{m}_at")]
+    return readings.select(*cols)
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """The latest-arriving value per (row key, measure), ties to the greater value.
+def latest_measures(rows: DataFrame) -> DataFrame:
+    """Per row key, each measure's latest-arriving value with its arrival time.
 
-    Associative, so it also merges a compacted snapshot with newer batches.
+    Ties go to the greater value. Associative: it also merges a compacted
+    snapshot with newer batches, and its output has the same columns.
     """
-    best = F.max(F.struct("arrived_at", "value")).alias("_b")
-    return cells.groupBy("row_key", "measure").agg(best).select(
-        "row_key", "measure", F.col("_b.arrived_at").alias("arrived_at"), F.col("_b.value").alias("value"))
-
-
-def wide_readings(cells: DataFrame) -> DataFrame:
-    """One row per row key with each measure's latest value (NULL if never set)."""
-    return cells.groupBy("row_key").agg(*[
-        F.max(F.when(F.col("measure") == m, F.struct("arrived_at", "value")))["value"].alias(m)
-        for m in MEASURES])
+    aggs = []
+    for m in MEASURES:
+        best = F.max(F.when(F.col(f"{m}_at").isNotNull(), F.struct(F.col(f"{m}_at").alias("t"), F.col(m).alias("v"))))
+        aggs += [best["v"].alias(m), best["t"].alias(f"{m}_at")]
+    return rows.groupBy("row_key").agg(*aggs)
 
 
 class SensorIngest:
     """Stream readings into the store: each batch writes its measures to the data
     family and its alerts to the alert family, in the same batch.
 
-    The data family holds one cell per (row key, measure, arrival), so the
-    store can be compacted into a snapshot of the latest cells at any time.
+    The data family keeps each measure's arrival time next to it, so the
+    store can be compacted into a snapshot of the latest values at any time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -150,7 +148,7 @@ class SensorIngest:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        self.data.write(measure_cells(batch), batch_id)
+        self.data.write(measure_versions(batch), batch_id)
         self.alert.write(batch.filter(F.col("psi") < LOW_PSI)
                          .select(row_key().alias("row_key"), "arrived_at", "psi"), batch_id)
         batch.unpersist()
@@ -160,14 +158,14 @@ class SensorIngest:
         return self
 
     def readings(self) -> DataFrame:
-        return wide_readings(self.data.read(self.spark))
+        return latest_measures(self.data.read(self.spark)).select("row_key", *MEASURES)
 
     def alerts(self) -> DataFrame:
         return latest_by_key(self.alert.read(self.spark), ["row_key"], ["arrived_at", "psi"], ["psi"])
 
     def compact(self) -> None:
         """Fold all batches of both families into snapshots of their latest values."""
-        self.data.compact(self.spark, latest_cells)
+        self.data.compact(self.spark, latest_measures)
         self.alert.compact(self.spark, lambda rows: latest_by_key(
             rows, ["row_key"], ["arrived_at", "psi"], ["arrived_at", "psi"]))
 

@@ -39,8 +39,8 @@ def test_sensor_csv_folder_restarts_without_losing_or_doubling(spark, tmp_path):
     again = S.SensorIngest(spark, root).run(S.read_sensor_csv_stream(spark, str(folder), max_files_per_trigger=1))
     rows = {r.row_key: r for r in again.readings().collect()}
     assert len(rows) == 3
-    # Each line's measures are stored once across the restart (5 lines, 20 values).
-    assert again.data.read(spark).count() == 20
+    # Each line is stored once across the restart.
+    assert again.data.read(spark).count() == 5
     assert rows["PMP00001_3/1/25 0:05"].hz == 9.0 and rows["PMP00001_3/1/25 0:05"].psi == 4.5
     assert rows["PMP00002_3/1/25 0:05"].psi == 3.0 and rows["PMP00002_3/1/25 0:05"].hz == 1.0
     alerts = {r.row_key: r.psi for r in again.alerts().collect()}
