@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelson.functions.times import period_end, period_label, period_start
 from keelson.operators.features import as_array, frequency_index
 from keelson.operators.recommend import item_neighbours, latest_ratings, recommend_unseen
-from keelson.operators.relational import latest_by_key, top_k, top_k_per_group
+from keelson.operators.relational import join_small_dimension, latest_by_key, top_k, top_k_per_group
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
 from keelson.streaming.runner import BatchFolders, run_available
@@ -29,7 +29,7 @@ RATING_FIELDS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "int"
 def movie_audience_profile(spark: SparkSession, data_dir: str, movie_id: int = 14) -> DataFrame:
     """Rating counts of one movie by gender, by age band, and by both."""
     t = Tables(spark, data_dir)
-    rated = t["ratings"].filter(F.col("movie_id") == movie_id).join(t["raters"], "user_id")
+    rated = join_small_dimension(t["ratings"].filter(F.col("movie_id") == movie_id), t["raters"], "user_id")
     rated.select("gender", "age").createOrReplaceTempView("movie_raters")
     return spark.sql("""
         SELECT CASE grouping_id(gender, age) WHEN 1 THEN 'gender' WHEN 2 THEN 'age' ELSE 'gender_age' END
@@ -42,7 +42,7 @@ def movie_audience_profile(spark: SparkSession, data_dir: str, movie_id: int = 1
 def segment_top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most-rated titles within each rater age band."""
     t = Tables(spark, data_dir)
-    counts = t["ratings"].join(t["raters"].select("user_id", "age"), "user_id") \
+    counts = join_small_dimension(t["ratings"], t["raters"].select("user_id", "age"), "user_id") \
         .groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     ranked = top_k_per_group(counts, ["age"], [F.desc("n_ratings"), F.asc("movie_id")], k)
     return ranked.join(t["movies"].select("movie_id", "title"), "movie_id").select(
@@ -117,7 +117,7 @@ def rater_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def rater_rformula(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and label from ``rating ~ gender + occupation`` over rated movies."""
     t = Tables(spark, data_dir)
-    joined = t["ratings"].join(t["raters"].select("user_id", "gender", "occupation"), "user_id")
+    joined = join_small_dimension(t["ratings"], t["raters"].select("user_id", "gender", "occupation"), "user_id")
     model = RFormula(formula="rating ~ gender + occupation", featuresCol="vec", labelCol="label").fit(joined)
     return model.transform(joined).select("user_id", "movie_id", as_array("vec").alias("features"),
                                           F.col("label").cast("double"))
