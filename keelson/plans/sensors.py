@@ -240,7 +240,7 @@ def sensor_orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     readings = tables["sensor_readings"]
     pumps = tables["pumps"].select(F.col("resourceid").alias("resid"))
-    orphans = readings.join(pumps, "resid", "left_anti").select("resid", sensor_timestamp().alias("ts"))
+    orphans = join_small_dimension(readings, pumps, "resid", "left_anti").select("resid", sensor_timestamp().alias("ts"))
     return orphans.groupBy("resid").agg(F.count(F.lit(1)).alias("n_rows"),
                                         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
@@ -248,7 +248,8 @@ def sensor_orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pumps_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pumps that never sent a reading."""
     tables = Tables(spark, data_dir)
-    seen = tables["sensor_readings"].select(F.col("resid").alias("resourceid"))
+    # Distinct ids first, so the anti-join shuffles one row per pump id, not per reading.
+    seen = tables["sensor_readings"].select(F.col("resid").alias("resourceid")).distinct()
     return tables["pumps"].join(seen, "resourceid", "left_anti").select("resourceid", "pump_type", "vendor")
 
 
