@@ -240,7 +240,8 @@ def sensor_orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     readings = tables["sensor_readings"]
     pumps = tables["pumps"].select(F.col("resourceid").alias("resid"))
-    orphans = join_small_dimension(readings, pumps, "resid", "left_anti").select("resid", sensor_timestamp().alias("ts"))
+    orphans = join_small_dimension(readings, pumps, "resid", "left_anti") \
+        .select("resid", sensor_timestamp().alias("ts"))
     return orphans.groupBy("resid").agg(F.count(F.lit(1)).alias("n_rows"),
                                         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
