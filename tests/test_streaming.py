@@ -73,3 +73,14 @@ def test_batch_folders_compaction_keeps_the_merged_result(spark, tmp_path):
     store.write(spark.createDataFrame(batches[3], schema), 3)
     assert current() == [("a", 2), ("b", 9), ("c", 5)]
     assert store.compact(spark, merge) == 3 and current() == [("a", 2), ("b", 9), ("c", 5)]
+
+
+def test_redelivered_log_counts_once_across_batches(spark, sf, tmp_path):
+    # The same log delivered twice, as two files streamed one per batch.
+    data_dir = str(tmp_path)
+    msgs = spark.read.parquet(f"{sf}/messages.parquet")
+    target = os.path.join(data_dir, "messages.parquet")
+    msgs.coalesce(1).write.parquet(target)
+    msgs.coalesce(1).write.mode("append").parquet(target)
+    assert_same_rows(M.click_totals(spark, data_dir, files_per_batch=1), sf, M.EXPECTED_CLICK_TOTALS_SQL)
+    assert_same_rows(M.message_word_count(spark, data_dir), sf, M.EXPECTED_MESSAGE_WORD_COUNT_SQL)
