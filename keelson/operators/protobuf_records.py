@@ -102,6 +102,8 @@ def ingest_protobuf(msgs: DataFrame, descriptor_set: bytes, message_by_topic: di
     unknown = sorted(set(topics) - set(message_by_topic))
     if unknown:
         raise ValueError(f"no message type for topics {unknown}")
+    # Each topic is decoded by its own pass, so the input batch is kept once read.
+    msgs = msgs.persist()
     landed, rejected = [], []
     for topic in topics:
         decode = protobuf_decoder(descriptor_set, message_by_topic[topic])
@@ -121,6 +123,7 @@ def ingest_protobuf(msgs: DataFrame, descriptor_set: bytes, message_by_topic: di
                                   F.to_json(F.struct(*[c for c in back.columns if c not in (
                                       "part_id", "msg_offset", "event_ts", "event_date")])).alias("payload")))
         part.unpersist()
+    msgs.unpersist()
     out, bad = landed[0], rejected[0]
     for df in landed[1:]:
         out = out.unionByName(df)
