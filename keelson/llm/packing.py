@@ -13,7 +13,7 @@ larger than its share of the input files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,11 @@ CAPACITY = 1024
 #: Ids that a task packs together: enough to fill sequences well, 16 MB of ids.
 WINDOW_IDS = 1 << 22
 
+#: A piece of a document: its number in the window, its first id and its length.
+Piece = tuple[int, int, int]
+#: Deals the ids of a window of documents out to sequences of a capacity.
+Arrangement = Callable[[list[np.ndarray], int], list[list[Piece]]]
+
 SEQUENCE_SCHEMA = """sequence_id bigint, n_ids int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<bigint>, starts array<bigint>, doc_tokens array<bigint>"""
 
@@ -83,11 +88,10 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return sequences
 
 
-def fill_gaps(sequences: list[list[tuple[int, int, int]]], capacity: int) -> list[list[tuple[int, int, int]]]:
+def fill_gaps(sequences: list[list[Piece]], capacity: int) -> list[list[Piece]]:
     """Cut the pieces of the emptiest sequences to fill the gaps of the others.
 
-    A piece is (document, start, length). Sequences that are full stay as they
-    are; at most one sequence is left with a gap.
+    Sequences that are full stay as they are; at most one is left with a gap.
     """
     used = [sum(piece[2] for piece in s) for s in sequences]
     order = sorted(range(len(sequences)), key=lambda i: -used[i])
@@ -110,8 +114,8 @@ def fill_gaps(sequences: list[list[tuple[int, int, int]]], capacity: int) -> lis
     return [sequences[i] for i in order[: last + 1]]
 
 
-def pack_window(documents: list[np.ndarray], capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Sequences of (document, start, length) pieces that hold every id once."""
+def pack_window(documents: list[np.ndarray], capacity: int) -> list[list[Piece]]:
+    """Best-fit decreasing over the rests of all documents, behind what fills sequences alone."""
     whole, rests = [], []
     for document, ids in enumerate(documents):
         full = len(ids) // capacity * capacity
@@ -127,11 +131,11 @@ def padded_length(n_ids: int, capacity: int) -> int:
     return n_ids if n_ids & (n_ids - 1) == 0 else capacity
 
 
-def _rows(keys: list, documents: list[np.ndarray], capacity: int, first: int) -> dict[str, list]:
+def _rows(keys: list, documents: list[np.ndarray], sequences: list[list[Piece]], capacity: int, first: int) -> dict[str, list]:
     out: dict[str, list] = {name: [] for name in (
         "sequence_id", "n_ids", "input_ids", "position_ids", "cu_seqlens", "doc_ids", "starts", "doc_tokens")}
     steps = np.arange(capacity, dtype="<u4")
-    for number, pieces in enumerate(pack_window(documents, capacity), first):
+    for number, pieces in enumerate(sequences, first):
         ends = np.cumsum([0, *(length for _, _, length in pieces)])
         n_ids = int(ends[-1])
         ids = np.zeros(padded_length(n_ids, capacity), dtype="<u4")
@@ -155,6 +159,7 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = 0,
     window_ids: int = WINDOW_IDS,
+    arrange: Arrangement = pack_window,
 ) -> DataFrame:
     """Pack the ``text`` of all documents into sequences of at most ``capacity`` ids.
 
@@ -184,7 +189,7 @@ def pack_documents(
 
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal number, held
-            rows = _rows(keys, window, capacity, number)
+            rows = _rows(keys, window, arrange(window, capacity), capacity, number)
             number += len(rows["sequence_id"])
             keys.clear()
             window.clear()
@@ -224,8 +229,14 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     )
 
 
-def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the packed sequences of all documents, and list the pieces found in them."""
+def write_and_list(sequences: DataFrame) -> DataFrame:
+    """Write packed sequences, and list the pieces that the files hold."""
+    spark = sequences.sparkSession
     path = scratch_path(spark, "packed-sequences")
-    pack_documents(load_table(spark, data_dir, "documents")).write.option("compression", "zstd").parquet(path)
+    sequences.write.option("compression", "zstd").parquet(path)
     return pieces_of(spark.read.parquet(path))
+
+
+def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents by best fit, and report where each piece lies."""
+    return write_and_list(pack_documents(load_table(spark, data_dir, "documents")))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from keelson.sources.tables import load_table
 
@@ -330,7 +331,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(shared.value.score(texts), pa.float64())], [*batch.schema.names, "toxicity"])
 
-    return rows.mapInArrow(score, rows.schema.add("toxicity", "double"))
+    return rows.mapInArrow(score, StructType([*rows.schema, StructField("toxicity", DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
