@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.balanced_packing import pack_balanced
 from keelson.llm.near_duplicates import near_duplicate_groups
-from keelson.llm.packing import pack_documents
 from keelson.llm.secrets import redact_secrets
 from keelson.llm.toxicity import score_documents, train_model
 from keelson.session import scratch_path
@@ -42,8 +42,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of token ids."""
-    return pack_documents(docs)
+    """Training sequences of token ids, about equal in cost."""
+    return pack_balanced(docs)
 
 
 STAGES = [
