@@ -19,7 +19,9 @@ from keelson.llm.vocabulary import Vocabulary, default_file, load_vocabulary
 from keelson.sources.tables import load_table
 
 #: Words that a task's table holds before it starts anew; bounds its memory, not the result.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 200_000
+#: Texts that a task encodes or decodes together.
+TEXTS = 256
 
 ENCODED_SCHEMA = "doc_id bigint, ids binary"
 
@@ -54,6 +56,10 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[shift + np.arange(len(shift))]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, TEXTS) for batch in batches for start in range(0, batch.num_rows, TEXTS))
+
+
 class WordTable:
     """Distinct words and their ids."""
 
@@ -92,7 +98,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(load_vocabulary(path))
-        for batch in batches:
+        for batch in _slices(batches):
             words = batch.column(1)
             ids, lengths = table.encode(words.flatten())
             ends = np.concatenate([[0], np.cumsum(lengths)])[np.asarray(words.offsets) - words.offsets[0].as_py()]
@@ -125,7 +131,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(load_vocabulary(path))
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [None if ids is None else table.decode(np.frombuffer(ids, dtype="<u4"))
                      for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
