@@ -34,6 +34,8 @@ LEAST_RATIO = 12.0
 PLACEHOLDER = "[secret]"
 
 _CODES = 128
+#: Pairs whose weight the overall frequency of characters has.
+_WEIGHT = 10
 _SPAN = "struct<start:int,end:int,value:string>"
 
 
@@ -85,8 +87,8 @@ def _pairs(token: Column) -> Column:
 def train_models(scanned: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random string against identifier.
 
-    Pairs that a model has not seen count as if seen once. Without samples of
-    one label all pairs of it are equally likely.
+    After a character that a model has rarely seen, the next one is as likely as
+    it is overall. Without samples of one label all pairs of it are equally likely.
     """
     samples = scanned.select(F.explode(F.concat(
         F.transform("_secret", lambda s: F.struct(s["value"].alias("token"), F.lit(1).alias("label"))),
@@ -95,12 +97,18 @@ def train_models(scanned: DataFrame) -> list[float]:
     counts = samples.select("label", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("label", "pair").count()
     seen = {(r["label"], r["pair"]): r["count"] for r in counts.collect()}
     alphabet = [c for c in range(_CODES) if chr(c).isalnum() or chr(c) in "+/_=-"]
+    logs = []
+    for label in (0, 1):
+        after = {b: sum(seen.get((label, a * _CODES + b), 0) for a in alphabet) + 1 for b in alphabet}
+        everything = sum(after.values())
+        for a in alphabet:
+            pairs = {b: seen.get((label, a * _CODES + b), 0) for b in alphabet}
+            total = sum(pairs.values()) + _WEIGHT
+            logs.append({a * _CODES + b: math.log((n + _WEIGHT * after[b] / everything) / total) for b, n in pairs.items()})
     ratios = [0.0] * _CODES * _CODES
-    for a in alphabet:
-        totals = [sum(seen.get((label, a * _CODES + b), 0) for b in alphabet) + len(alphabet) for label in (0, 1)]
-        for b in alphabet:
-            ordinary, random = ((seen.get((label, a * _CODES + b), 0) + 1) / totals[label] for label in (0, 1))
-            ratios[a * _CODES + b] = math.log(random / ordinary)
+    for ordinary, random in zip(logs[:len(alphabet)], logs[len(alphabet):]):
+        for pair, value in ordinary.items():
+            ratios[pair] = random[pair] - value
     return ratios
 
 
