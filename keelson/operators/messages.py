@@ -114,7 +114,7 @@ def event_json(parsed_good: DataFrame) -> Column:
     """The outbound JSON of a good event: type, name, location and UTC time."""
     return F.to_json(F.struct(
         F.col("msg_type"), F.col("name"), F.col("location"),
-        F.date_format("event_ts", EVENT_TS_FORMAT).alias("event_ts")))
+        F.date_format("event_ts", EVENT_TS_FORMAT).alias("event_ts")), {"ignoreNullFields": "false"})
 
 
 def parse_user_log(msgs: DataFrame) -> DataFrame:
@@ -150,26 +150,31 @@ WEB_HIT_COLUMNS = ["userid", "eventtype", "page_url", "page_title", "timestamp",
 def flatten_web_hits(msgs: DataFrame) -> DataFrame:
     """Flatten nested web-hit JSON into fixed lower-case columns.
 
-    Nested paths join with '_', ``domain`` stays JSON text, and a missing value
+    Keys count in any spelling of upper and lower case. Nested paths join with '_', ``domain`` stays JSON text, and a missing value
     is ''. ``date_id`` and ``hour`` are characters 1-8 and 9-10 of
     ``timestamp`` when it is longer than 10 characters, else of
     ``user_timestamp`` under the same rule, else ''.
     """
-    top = F.json_tuple(value_text(), "UserId", "EventType", "Page", "Timestamp",
-                       "User_Timestamp", "Domain")
-    step = msgs.select("*", top.alias("_uid", "_etype", "_page", "_ts", "_uts", "_domain"))
-    page = F.json_tuple(F.col("_page"), "Url", "Title")
-    step = step.select("*", page.alias("_url", "_title"))
+    def fields(text: Column | str, *names: str) -> list[Column]:
+        entries = F.map_entries(F.from_json(text, "map<string,string>"))
+
+        def field(name: str) -> Column:
+            return F.get(F.filter(entries, lambda e: F.lower(e["key"]) == name), F.lit(0))["value"].alias(f"_{name}")
+
+        return [field(name) for name in names]
+
+    step = msgs.select("*", *fields(value_text(), "userid", "eventtype", "page", "timestamp", "user_timestamp", "domain"))
+    step = step.select("*", *fields("_page", "url", "title"))
 
     def blank(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(""))
 
-    ts, uts = blank("_ts"), blank("_uts")
+    ts, uts = blank("_timestamp"), blank("_user_timestamp")
     stamp = F.when(F.length(ts) > 10, ts).when(F.length(uts) > 10, uts)
     return step.select(
         *[c for c in msgs.columns],
-        blank("_uid").alias("userid"),
-        blank("_etype").alias("eventtype"),
+        blank("_userid").alias("userid"),
+        blank("_eventtype").alias("eventtype"),
         blank("_url").alias("page_url"),
         blank("_title").alias("page_title"),
         ts.alias("timestamp"),

@@ -1,23 +1,15 @@
 """Item-to-item recommendation: cosine similarity, neighbour lists, recommendations.
 
-Cosine similarity of item columns is the product RᵀR of the column-normalised
-user × item rating matrix. It is computed as a distributed block-matrix
-product (``BlockMatrix.multiply``): the matrix is cut into fixed-size blocks,
-block products run on the JVM, and partial blocks are summed by block
-position. No step emits one row per pair of items a user rated, so a user who
-rated everything, or a movie everyone rated, costs at most full blocks.
-
-The k best neighbours are taken inside each result block first (at most k per
-item per block), and only those candidates are merged per item, so the full
-similarity matrix never leaves the block stage.
+Similarities come from ``RowMatrix.columnSimilarities`` without a threshold, so
+they are exact: every task multiplies the ratings of its users, and sums per
+pair of items before anything is shuffled. The work of a user grows with the
+square of the titles that they rated, which the number of titles bounds.
 """
 
 from __future__ import annotations
 
-import heapq
 import sys
 
-import numpy as np
 from pyspark import cloudpickle
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame, Window
@@ -46,51 +38,24 @@ def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str
         F.max(F.struct(F.col(at), F.col(value).alias("_v")))["_v"].alias(value))
 
 
-def _block_top_k(k: int, block_size: int):
-    """Per row of a result block, its best k off-diagonal positive entries."""
-    def top(block):
-        (bi, bj), m = block
-        arr = m.toArray()
-        out = []
-        for r in range(arr.shape[0]):
-            row = arr[r]
-            nz = np.nonzero(row > 0)[0]
-            if nz.size == 0:
-                continue
-            item = bi * block_size + r
-            cols = nz + bj * block_size
-            keep = cols != item
-            cols, vals = cols[keep], row[nz][keep]
-            if cols.size > k:
-                best = heapq.nsmallest(k, zip(-np.round(vals, RANK_DIGITS), cols, vals))
-                vals = np.array([v for _, _, v in best])
-                cols = np.array([c for _, c, _ in best])
-            out.extend((int(item), int(c), float(v)) for c, v in zip(cols, vals))
-        return out
-    return top
-
-
-def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int,
-                    block_size: int = 1024) -> DataFrame:
+def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int) -> DataFrame:
     """For every item, up to k other items with cosine similarity > 0, best first.
 
     ``matrix`` holds one value per (user, item); ids must be non-negative
     integers (they index the matrix directly). Returns item, rank, similar,
-    similarity; ties go to the smaller similar id.
+    similarity; ties go to the smaller similar id. Every task multiplies the
+    rows of its users and sums per pair of items before the shuffle.
     """
-    norms = matrix.groupBy(item).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
-    unit = matrix.join(norms, item).filter(F.col("_norm") > 0).select(
-        F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"),
-        (F.col(value) / F.col("_norm")).alias("v")).filter(F.col("v") != 0)
-    entries = unit.rdd.map(lambda r: MatrixEntry(r.u, r.i, r.v))
-    a = CoordinateMatrix(entries).toBlockMatrix(block_size, block_size)
-    product = a.transpose().multiply(a)
-    candidates = product.blocks.flatMap(_block_top_k(k, block_size))
-    spark = matrix.sparkSession
-    cand = spark.createDataFrame(candidates, NEIGHBOUR_SCHEMA)
+    entries = matrix.filter(F.col(value) != 0).select(
+        F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("v"),
+    ).rdd.map(lambda r: MatrixEntry(r.u, r.i, r.v))
+    pairs = CoordinateMatrix(entries).toRowMatrix().columnSimilarities().entries.map(lambda e: (e.i, e.j, e.value))
+    one_way = matrix.sparkSession.createDataFrame(pairs, NEIGHBOUR_SCHEMA).filter("similarity > 0")
+    both = one_way.unionByName(one_way.select(
+        F.col("similar").alias("item"), F.col("item").alias("similar"), "similarity"))
     w = Window.partitionBy("item").orderBy(F.desc(F.round("similarity", RANK_DIGITS)), F.asc("similar"))
-    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("item"), F.col("rank").cast("int"), "similar", "similarity"))
+    return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("item", F.col("rank").cast("int"), "similar", "similarity"))
 
 
 def recommend_unseen(seen: DataFrame, neighbours: DataFrame, user: str, item: str, k: int) -> DataFrame:

@@ -19,7 +19,7 @@ def validate_required(df: DataFrame, rules: Sequence[tuple[str, str]], ok: str =
     """``status`` and ``reason`` from required columns: NULL or blank fails with the rule's message."""
     reason = F.lit(None).cast("string")
     for col, message in reversed(list(rules)):
-        missing = F.col(col).isNull() | (F.trim(F.col(col)) == "")
+        missing = F.col(col).isNull() | ~F.col(col).rlike(r"\S")
         reason = F.when(missing, F.lit(message)).otherwise(reason)
     return df.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(ok)).otherwise(F.lit(error)))

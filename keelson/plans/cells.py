@@ -215,22 +215,23 @@ def cell_check_and_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_mutation_batch(store: CellStore, batch: DataFrame) -> None:
     """Apply one batch of mixed requests to the store.
 
-    Checks see the table before the batch. Deletes (plain and checked) are
-    applied first, then puts (plain and checked), then increments.
+    Checks see the table before the batch. A delete (plain or checked) removes
+    stored cells and what earlier requests of the batch wrote, by ``mutation_id``;
+    increments add to what is left.
     """
     requests = batch.dropDuplicates(["mutation_id"]).persist()
     before = store.read_buckets_of(requests).persist()
     checks = MU.checked(requests.filter(F.col("op").isin("check_and_put", "check_and_delete")),
                         before).persist()
-    row_deletes = requests.filter(F.col("op") == "delete_row").select("row_key").unionByName(
-        checks.filter((F.col("op") == "check_and_delete") & F.col("applied")).select("row_key"))
-    scoped = requests.filter(F.col("op").isin("delete_family", "delete_column", "delete_version"))
-    remaining = MU.delete_scoped(MU.delete_rows(before, row_deletes), scoped)
-    puts = MU.put_cells(requests.filter(F.col("op") == "put").unionByName(
-        checks.filter((F.col("op") == "check_and_put") & F.col("applied")).drop("applied")))
-    counters = MU.counter_cells(MU.increment_counters(
-        remaining.unionByName(puts), requests.filter(F.col("op") == "increment")))
-    store.rewrite(requests, remaining.unionByName(puts).unionByName(counters))
+    passed = checks.filter("applied").drop("applied")
+    deletes = requests.filter(F.col("op").isin("delete_row", "delete_family", "delete_column", "delete_version")) \
+        .unionByName(passed.filter("op = 'check_and_delete'").withColumn("op", F.lit("delete_row")))
+    puts = requests.filter("op = 'put'").unionByName(passed.filter("op = 'check_and_put'"))
+    remaining = MU.delete_earlier(MU.put_cells(puts, "mutation_id").unionByName(
+        before.withColumn("mutation_id", F.lit(None).cast("bigint"))), deletes).select(*C.CELL_COLUMNS).dropDuplicates()
+    increments = MU.delete_earlier(requests.filter("op = 'increment'"), deletes)
+    counters = MU.counter_cells(MU.increment_counters(remaining, increments))
+    store.rewrite(requests, remaining.unionByName(counters))
     for df in (requests, before, checks):
         df.unpersist()
 

@@ -178,26 +178,14 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("part_id", "msg_offset").alias("n_messages"))
 
 
-def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.05,
-                              exact_below: int = 200) -> DataFrame:
+def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct keys per topic and day from a HyperLogLog++ sketch (relative error ``rsd``).
 
-    Sketches keep a fixed few hundred bytes per group however many keys it
-    has. For groups whose estimate is under ``exact_below`` the sketch's
-    collision error is a large share of the count, so those few groups are
-    counted exactly in a second, cheap pass (their keys are bounded by the
-    threshold); every other group keeps the estimate.
+    Sketches have a fixed size per group however many keys it has.
     """
     _, msgs = _messages(spark, data_dir)
-    keyed = msgs.filter(F.col("msg_key").isNotNull()).select(
-        "topic", F.to_date("log_ts").alias("day"), "msg_key")
-    estimate = keyed.groupBy("topic", "day").agg(
-        F.approx_count_distinct("msg_key", rsd).cast("bigint").alias("estimate"))
-    small = estimate.filter(F.col("estimate") < exact_below).select("topic", "day")
-    exact = keyed.join(small, ["topic", "day"], "left_semi").groupBy("topic", "day").agg(
-        F.count_distinct("msg_key").alias("exact"))
-    return estimate.join(exact, ["topic", "day"], "left").select(
-        "topic", "day", F.coalesce("exact", "estimate").alias("n_users_approx"))
+    return msgs.filter(F.col("msg_key").isNotNull()).groupBy("topic", F.to_date("log_ts").alias("day")).agg(
+        F.approx_count_distinct("msg_key", rsd).cast("bigint").alias("n_users_approx"))
 
 
 def topic_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

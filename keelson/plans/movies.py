@@ -183,7 +183,7 @@ def stream_recommend(spark: SparkSession, data_dir: str, neighbours_k: int = 20)
 
     stream = file_stream(spark, tables.path("ratings"))
     run_available(stream, os.path.join(out_dir, "_checkpoint"), upsert)
-    current = latest_by_key(store.read(spark), ["user_id"], ["batch_id", "rated_at", "movie_id"], ["movie_id"])
+    current = latest_by_key(store.read(spark), ["user_id"], ["rated_at", "movie_id"], ["movie_id"])
     return current.join(table.withColumnRenamed("item", "movie_id"), "movie_id").select(
         "user_id", "rank", F.col("similar").alias("movie_id"), "similarity")
 

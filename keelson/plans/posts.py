@@ -58,10 +58,9 @@ REQUIRED = [("text", "Text field should not be empty"), ("date", "Date field sho
 
 def validate_and_label(posts: DataFrame) -> DataFrame:
     """Status and reason from the required fields; valid records get a sentiment."""
+    validate_fields(posts, POST_COLUMNS)
     checked = validate_required(posts, REQUIRED)
-    labelled = checked.withColumn("sentiment", F.when(F.col("status") == "ok", lexicon_sentiment("text")))
-    validate_fields(labelled.drop("status", "reason"), list(posts.columns) + ["sentiment"])
-    return labelled
+    return checked.withColumn("sentiment", F.when(F.col("status") == "ok", lexicon_sentiment("text")))
 
 
 def post_validation_sentiment_from(spark: SparkSession, posts: DataFrame) -> DataFrame:

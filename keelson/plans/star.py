@@ -197,11 +197,10 @@ WHERE c_custkey IN (SELECT o_custkey FROM orders WHERE o_orderpriority = '1-URGE
 def join_theta_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nations whose region key is below some region's key (a semi-join on an inequality).
 
-    The region dimension is broadcast to the nested-loop join after a size check.
+    Some key is greater exactly if the greatest is, so one value takes the place of a join.
     """
     t = _t(spark, data_dir)
-    return join_small_dimension(t["nation"], t["region"], F.col("n_regionkey") < F.col("r_regionkey"),
-                                "left_semi")
+    return t["nation"].where(F.col("n_regionkey") < t["region"].select(F.max("r_regionkey")).scalar())
 
 
 EXPECTED_JOIN_THETA_SEMI_SQL = """

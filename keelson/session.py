@@ -60,12 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach.
-    Only when it is unset (a local session, a test) does this pick a folder
-    of its own and record it on the session, so later calls agree.
+    Without it a local session gets a folder of its own, recorded on the
+    session so that later calls agree; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or _chosen_roots.get(sc.applicationId)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="keelson-checkpoints-")
         _chosen_roots[sc.applicationId] = root
         try:

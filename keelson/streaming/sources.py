@@ -57,18 +57,13 @@ def message_stream(
     return df
 
 
-def dedupe_positions(stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Drop re-delivered copies of a log position across micro-batches.
+def dedupe_positions(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a log position, however much later they arrive.
 
-    The watermark runs on the time each micro-batch was processed, not on the
-    log time: a partition that lags behind others (or a backfill) is never
-    "late" and nothing is dropped, while the state of a seen position is
-    evicted ``delay`` after it was first seen, so it stays bounded.
+    The state store keeps every position that was read, on disk, so a message
+    never counts twice.
     """
-    return (stream.withColumn("_seen_at", F.current_timestamp())
-            .withWatermark("_seen_at", delay)
-            .dropDuplicatesWithinWatermark(["topic", "part_id", "msg_offset"])
-            .drop("_seen_at"))
+    return stream.dropDuplicates(["topic", "part_id", "msg_offset"])
 
 
 def kafka_stream(

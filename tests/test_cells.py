@@ -138,16 +138,19 @@ def test_mixed_request_batch_order(spark):
               "cell_value binary, delta bigint, expected binary, submitted_at timestamp")
     batch = spark.createDataFrame([
         (1, "delete_row", "r2", None, None, None, None, None, None, at),
-        (2, "put", "r2", "info", "name", 20, b"bo", None, None, at),          # deletes run first
+        (2, "put", "r2", "info", "name", 20, b"bo", None, None, at),          # after the delete
         (3, "check_and_put", "r1", "info", "name", 30, b"anna", None, b"ann", at),
         (4, "check_and_delete", "r3", "info", "name", None, None, None, b"nope", at),
         (5, "increment", "r1", "stats", "visits", None, None, 3, None, at),
         (5, "increment", "r1", "stats", "visits", None, None, 3, None, at),     # a retried request
-        (6, "delete_column", "r1", "info", "name", None, None, None, None, at),  # deletes the old name only
+        (0, "delete_column", "r1", "info", "name", None, None, None, None, at),  # before the new name
+        (7, "put", "r4", "info", "name", 20, b"di", None, None, at),
+        (8, "delete_row", "r4", None, None, None, None, None, None, at),
     ], schema)
     apply_mutation_batch(store, batch)
     cur = {(r.row_key, r.family, r.qualifier): bytes(r.cell_value)
            for r in C.current_cells(store.read()).collect()}
+    assert ("r4", "info", "name") not in cur
     assert cur[("r2", "info", "name")] == b"bo"
     assert cur[("r1", "info", "name")] == b"anna"
     assert cur[("r3", "info", "name")] == b"cy"
