@@ -27,8 +27,13 @@ CELL_COLUMNS = COORD + ["version", "cell_value"]
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
-    """The current cell of every coordinate."""
-    newest = F.max(F.struct("version", "cell_value")).alias("_c")
+    """The current cell of every coordinate.
+
+    Where cells carry the ``request_id`` that wrote them, the later request wins
+    at equal versions, and any request wins over a cell without one.
+    """
+    order = ["version", "request_id", "cell_value"] if "request_id" in cells.columns else ["version", "cell_value"]
+    newest = F.max(F.struct(*order)).alias("_c")
     return cells.groupBy(*COORD).agg(newest).select(
         *COORD, F.col("_c.version").alias("version"), F.col("_c.cell_value").alias("cell_value"))
 

@@ -29,6 +29,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def overwrite_day(df: DataFrame, path: str, day: dt.date) -> None:
+    """Replace the partition of one day, also where ``df`` has no rows."""
+    df.drop("day").write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day.isoformat()}")
+
+
 def dated_load(
     raw: DataFrame,
     day_of: Callable[[DataFrame], DataFrame],
@@ -44,8 +49,8 @@ def dated_load(
     """
     day = day or yesterday()
     todays = day_of(raw).filter(F.col("day") == F.lit(day))
-    overwrite_partitions(todays, archive, "day")
-    overwrite_partitions(clean(todays), target, "day")
+    overwrite_day(todays, archive, day)
+    overwrite_day(clean(todays), target, day)
     spark = raw.sparkSession
     return spark.read.parquet(target).filter(F.col("day") == F.lit(day))
 

@@ -7,7 +7,7 @@ delivers the same position again, while a producer retry writes the same key
 and value at a new offset and is a distinct message.
 
 Every parser here is a column expression evaluated by the JVM (JSON goes
-through ``try_parse_json`` / ``json_tuple``), so a bad payload never fails a
+through ``from_json`` / ``try_parse_json``), so a bad payload never fails a
 job: it yields NULLs that the callers route to a rejects output.
 """
 
@@ -54,35 +54,30 @@ def parse_events(msgs: DataFrame) -> DataFrame:
 
     Adds ``msg_type``, ``name``, ``location``, ``event_ts``, ``folder``, and for
     rejects ``error_type`` and ``reason`` (both NULL on good rows). A payload
-    that is not a JSON object is a TRANSFORMATION_ERROR; an object whose ``ts``
-    is missing, not text, or not ``yyyy-MM-dd HH:mm:ss`` is a
-    PARTITION_TIMESTAMP_ERROR.
+    that is not one JSON object is a TRANSFORMATION_ERROR; an object whose ``ts``
+    is missing or not ``yyyy-MM-dd HH:mm:ss`` is a PARTITION_TIMESTAMP_ERROR. Of
+    repeated keys the last one counts.
     """
-    v = F.col("_v")
-    # The parser tolerates text after a complete value, so also require the
-    # payload to end where the object ends.
-    closes = F.rtrim(value_text()).endswith("}")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & closes, F.lit(False))
-    ts_kind = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
-    ts_text = F.when(ts_kind == "STRING", F.try_variant_get(v, "$.ts", "string"))
-    raw_type = F.try_variant_get(v, "$.type", "string")
-    with_v = msgs.withColumn("_v", F.try_parse_json(value_text()))
-    parsed = _parsed_once(with_v, [
-        is_object.alias("_is_object"),
+    # In an array, text behind the payload's first value is a fault or a further element.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), value_text(), F.lit(",true]")), "array<string>", strict)
+    fields = F.from_json(F.get("_values", F.lit(0)), "type string, name string, location string, ts string")
+    is_object = value_text().rlike(r"^\s*\{") & (F.size("_values") == 2) & (F.get("_values", F.lit(1)) == "true")
+    event = msgs.withColumn("_values", values).withColumn("_event", fields)
+    raw_type = F.col("_event.type")
+    parsed = _parsed_once(event, [
+        F.coalesce(is_object, F.lit(False)).alias("_is_object"),
         F.when(raw_type.isin(*EVENT_TYPES), raw_type).otherwise(F.lit(DEFAULT_EVENT_TYPE)).alias("msg_type"),
-        F.try_variant_get(v, "$.name", "string").alias("name"),
-        F.try_variant_get(v, "$.location", "string").alias("location"),
-        F.try_to_timestamp(ts_text, F.lit(EVENT_TS_FORMAT)).alias("event_ts"),
-        ts_kind.alias("_ts_kind"),
-        ts_text.alias("_ts_text"),
-    ]).drop("_v")
+        F.col("_event.name").alias("name"),
+        F.col("_event.location").alias("location"),
+        F.try_to_timestamp("_event.ts", F.lit(EVENT_TS_FORMAT)).alias("event_ts"),
+        F.col("_event.ts").alias("_ts_text"),
+    ]).drop("_values", "_event")
     error_type = (F.when(~F.col("_is_object"), F.lit(TRANSFORMATION_ERROR))
                   .when(F.col("event_ts").isNull(), F.lit(PARTITION_TIMESTAMP_ERROR)))
     reason = (F.when(F.col("msg_value").isNull(), F.lit("payload is null"))
               .when(~F.col("_is_object"), F.lit("payload is not a JSON object"))
-              .when(F.col("_ts_kind").isNull(), F.lit("field ts is missing"))
-              .when(F.col("_ts_kind") != "STRING",
-                    F.concat(F.lit("field ts is not text but "), F.col("_ts_kind")))
+              .when(F.col("_ts_text").isNull(), F.lit("field ts is missing"))
               .when(F.col("event_ts").isNull(),
                     F.concat(F.lit(f"field ts does not match {EVENT_TS_FORMAT}: "), F.col("_ts_text"))))
     folder = F.concat_ws("/", F.col("msg_type"), F.date_format("event_ts", FOLDER_TIME_FORMAT))
@@ -90,7 +85,7 @@ def parse_events(msgs: DataFrame) -> DataFrame:
             .withColumn("error_type", error_type)
             .withColumn("reason", reason)
             .withColumn("folder", F.when(F.col("error_type").isNull(), folder))
-            .drop("_is_object", "_ts_kind", "_ts_text"))
+            .drop("_is_object", "_ts_text"))
 
 
 GOOD_EVENT_COLUMNS = POSITION + ["msg_type", "name", "location", "event_ts", "folder"]

@@ -156,20 +156,27 @@ def _store(spark: SparkSession, cells: DataFrame, name: str) -> CellStore:
     return CellStore(spark, os.path.join(scratch_path(spark, name), "table")).load(cells)
 
 
+def _kept(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    """A result as written to a folder of its own, for uses before and after the store changes."""
+    path = scratch_path(spark, name)
+    result.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the put requests; returns the current cell of every coordinate."""
     tables = Tables(spark, data_dir)
-    cells, puts = tables["cells"], MU.requests_of(tables["cell_mutations"], "put")
-    store = _store(spark, cells, "cell_upsert")
-    store.append(MU.put_cells(puts))
-    return MU.upsert_current(cells, puts)
+    store = _store(spark, tables["cells"], "cell_upsert")
+    store.append(MU.put_cells(MU.requests_of(tables["cell_mutations"], "put")))
+    return C.current_cells(store.read())
 
 
 def counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the increment requests to 64-bit counters; one row per touched counter."""
     tables = Tables(spark, data_dir)
     cells = tables["cells"]
-    counters = MU.increment_counters(cells, MU.requests_of(tables["cell_mutations"], "increment")).persist()
+    counters = _kept(spark, MU.increment_counters(cells, MU.requests_of(tables["cell_mutations"], "increment")),
+                     "counters")
     _store(spark, cells, "counter_increments").append(MU.counter_cells(counters))
     return counters.select("row_key", "qualifier", "counter")
 
@@ -178,7 +185,7 @@ def cell_check_and_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditional puts checked against the table before the batch."""
     tables = Tables(spark, data_dir)
     cells = tables["cells"]
-    result = MU.checked(MU.requests_of(tables["cell_mutations"], "check_and_put"), cells).persist()
+    result = _kept(spark, MU.checked(MU.requests_of(tables["cell_mutations"], "check_and_put"), cells), "checked_puts")
     _store(spark, cells, "cell_check_and_put").append(MU.put_cells(result.filter("applied")))
     return result.select("mutation_id", "applied")
 
@@ -189,7 +196,7 @@ def cell_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = MU.requests_of(tables["cell_mutations"], "delete_row").select("row_key")
     store = _store(spark, tables["cells"], "cell_delete_rows")
     store.rewrite(keys, MU.delete_rows(store.read_buckets_of(keys), keys))
-    return store.read()
+    return store.read().select(*C.CELL_COLUMNS)
 
 
 def cell_delete_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,14 +205,15 @@ def cell_delete_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = MU.requests_of(tables["cell_mutations"], "delete_family", "delete_column", "delete_version")
     store = _store(spark, tables["cells"], "cell_delete_scoped")
     store.rewrite(requests, MU.delete_scoped(store.read_buckets_of(requests), requests))
-    return store.read()
+    return store.read().select(*C.CELL_COLUMNS)
 
 
 def cell_check_and_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete whole rows whose checked cell holds the expected value."""
     tables = Tables(spark, data_dir)
     cells = tables["cells"]
-    result = MU.checked(MU.requests_of(tables["cell_mutations"], "check_and_delete"), cells).persist()
+    result = _kept(spark, MU.checked(MU.requests_of(tables["cell_mutations"], "check_and_delete"), cells),
+                   "checked_deletes")
     keys = result.filter("applied").select("row_key")
     store = _store(spark, cells, "cell_check_and_delete")
     store.rewrite(keys, MU.delete_rows(store.read_buckets_of(keys), keys))
@@ -217,9 +225,10 @@ def apply_mutation_batch(store: CellStore, batch: DataFrame) -> None:
 
     Checks see the table before the batch. A delete (plain or checked) removes
     stored cells and what earlier requests of the batch wrote, by ``mutation_id``;
-    increments add to what is left.
+    increments add to what is left. Requests that the store has applied before
+    are left out, so a batch may be replayed and a request sent again.
     """
-    requests = batch.dropDuplicates(["mutation_id"]).persist()
+    requests = store.not_applied(batch.dropDuplicates(["mutation_id"])).persist()
     before = store.read_buckets_of(requests).persist()
     checks = MU.checked(requests.filter(F.col("op").isin("check_and_put", "check_and_delete")),
                         before).persist()
@@ -228,10 +237,10 @@ def apply_mutation_batch(store: CellStore, batch: DataFrame) -> None:
         .unionByName(passed.filter("op = 'check_and_delete'").withColumn("op", F.lit("delete_row")))
     puts = requests.filter("op = 'put'").unionByName(passed.filter("op = 'check_and_put'"))
     remaining = MU.delete_earlier(MU.put_cells(puts, "mutation_id").unionByName(
-        before.withColumn("mutation_id", F.lit(None).cast("bigint"))), deletes).select(*C.CELL_COLUMNS).dropDuplicates()
+        before.withColumn("mutation_id", F.lit(None).cast("bigint"))), deletes).drop("mutation_id").dropDuplicates()
     increments = MU.delete_earlier(requests.filter("op = 'increment'"), deletes)
     counters = MU.counter_cells(MU.increment_counters(remaining, increments))
-    store.rewrite(requests, remaining.unionByName(counters))
+    store.rewrite(requests, remaining.unionByName(counters, allowMissingColumns=True))
     for df in (requests, before, checks):
         df.unpersist()
 

@@ -108,9 +108,12 @@ def event_ingest_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every events message the ingest rejected, with bytes, error type and cause."""
+    """Every events message that the ingest rejects, with bytes, error type and cause."""
     tables = Tables(spark, data_dir)
-    return EventIngest(spark, scratch_path(spark, "event_ingest")).run(tables.path("messages")).rejects()
+    errors = BatchFolders(scratch_path(spark, "event_dead_letters"))
+    stream = dedupe_positions(message_stream(spark, tables.path("messages"), topics=["events"]))
+    run_available(M.dead_letters(M.parse_events(stream)), os.path.join(errors.path, "_checkpoint"), errors.write)
+    return errors.read(spark).select(*M.DEAD_LETTER_COLUMNS)
 
 
 def event_json_export(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
@@ -191,22 +194,25 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 def topic_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, payload bytes and keyless messages per topic and log hour."""
     _, msgs = _messages(spark, data_dir)
-    distinct = M.distinct_positions(msgs)
-    return distinct.groupBy("topic", F.date_trunc("hour", "log_ts").alias("hour")).agg(
+    # Payloads are measured before the shuffle that finds repeated positions.
+    distinct = M.distinct_positions(msgs.select(
+        *M.POSITION, F.date_trunc("hour", "log_ts").alias("hour"), F.length("msg_value").alias("n_bytes"),
+        F.col("msg_key").isNull().alias("no_key")))
+    return distinct.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum(F.length("msg_value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.count_if(F.col("msg_key").isNull()).alias("n_null_keys"))
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count_if("no_key").alias("n_null_keys"))
 
 
 def producer_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same topic, key and value written at several offsets: producer retries.
 
-    Groups on the value's SHA-256 rather than the value itself, so payloads of
-    several KB never travel through the shuffle.
+    Values are hashed before the first shuffle, so payloads of several KB never
+    travel through one.
     """
     _, msgs = _messages(spark, data_dir)
-    distinct = M.distinct_positions(msgs).select(
-        "topic", "msg_key", F.sha2("msg_value", 256).alias("value_sha256"), "msg_offset")
+    distinct = M.distinct_positions(msgs.select(
+        *M.POSITION, "msg_key", F.sha2("msg_value", 256).alias("value_sha256")))
     return (distinct.groupBy("topic", "msg_key", "value_sha256")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("msg_offset").alias("first_offset"),

@@ -71,7 +71,10 @@ def run_increment(
     run_id = (offsets.runs() or [-1])[-1] + 1
     committed = offsets.latest()
     ranges = plan_ranges(log, committed, topics).persist()
-    batch = log.join(F.broadcast(ranges), ["topic", "part_id"]).filter(
+    # Filters that reach the scan; the exact range of each partition follows in the join.
+    lowest = ranges.agg(F.min("start")).first()[0]
+    unread = log.filter(F.col("topic").isin(*topics) & (F.col("msg_offset") >= F.lit(lowest)))
+    batch = unread.join(F.broadcast(ranges), ["topic", "part_id"]).filter(
         (F.col("msg_offset") >= F.col("start")) & (F.col("msg_offset") <= F.col("end"))
     ).drop("start", "end")
     write_output(batch, run_id)

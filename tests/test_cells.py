@@ -107,6 +107,23 @@ def test_store_rewrite_replaces_only_touched_buckets_even_when_emptied(spark):
     assert remaining == {f"r{i}" for i in range(20)} - emptied
 
 
+def test_put_at_the_stored_version_wins_in_the_written_table(spark):
+    from keelson.operators.mutations import put_cells
+    # Made-up cell and requests, all at version 10.
+    cells = spark.createDataFrame([("r1", "info", "name", 10, b"zoe")],
+                                  "row_key string, family string, qualifier string, version bigint, cell_value binary")
+    path = os.path.join(scratch_path(spark, "ties"), "t")
+    CellStore(spark, path).load(cells)
+    reopened = CellStore(spark, path)
+    assert reopened.buckets == 16
+    for mutation_id, value in ((2, b"bea"), (1, b"kim")):
+        reopened.append(put_cells(spark.createDataFrame(
+            [(mutation_id, "r1", "info", "name", 10, value, None)],
+            "mutation_id bigint, row_key string, family string, qualifier string, version bigint, cell_value binary, "
+            "submitted_at timestamp")))
+    assert [bytes(r.cell_value) for r in C.current_cells(reopened.read()).collect()] == [b"bea"]
+
+
 def test_avro_profile_columns_round_trip(spark, odd):
     from keelson.operators.avro_records import decode_record, encode_record
     kinds = [k for _, k in P.PROFILE_AVRO_FIELDS]
@@ -148,6 +165,7 @@ def test_mixed_request_batch_order(spark):
         (8, "delete_row", "r4", None, None, None, None, None, None, at),
     ], schema)
     apply_mutation_batch(store, batch)
+    apply_mutation_batch(store, batch)  # a replay changes nothing
     cur = {(r.row_key, r.family, r.qualifier): bytes(r.cell_value)
            for r in C.current_cells(store.read()).collect()}
     assert ("r4", "info", "name") not in cur

@@ -40,6 +40,37 @@ def test_ingest_splits_every_event_into_good_or_dead_letter(spark, odd):
     assert good.count() + bad.count() == n[0][0]
 
 
+def test_only_single_json_objects_are_events(spark):
+    from keelson.operators.messages import TRANSFORMATION_ERROR, parse_events
+    # Made-up payloads, some of them broken on purpose.
+    ts = '"ts": "2025-03-01 10:00:00"'
+    payloads = {
+        '{"type": "login", "name": 7, %s}\n' % ts: (None, "7"),
+        '{"name": "a", "name": "b", %s}' % ts: (None, "b"),
+        '{%s} {%s}' % (ts, ts): (TRANSFORMATION_ERROR, None),
+        '{%s}, {%s}' % (ts, ts): (TRANSFORMATION_ERROR, None),
+        '{%s} x' % ts: (TRANSFORMATION_ERROR, None),
+        '{%s' % ts: (TRANSFORMATION_ERROR, None),
+        '[{%s}]' % ts: (TRANSFORMATION_ERROR, None),
+        '"{}"': (TRANSFORMATION_ERROR, None),
+        "": (TRANSFORMATION_ERROR, None),
+        "{}": ("PARTITION_TIMESTAMP_ERROR", None),
+        '{"ts": 20250301}': ("PARTITION_TIMESTAMP_ERROR", None),
+    }
+    msgs = spark.createDataFrame([(p.encode(),) for p in payloads], "msg_value binary")
+    for row in parse_events(msgs).collect():
+        error, name = payloads[bytes(row.msg_value).decode()]
+        assert row.error_type == error, row
+        assert error or row.name == name
+
+
+def test_payloads_stay_out_of_the_report_shuffles(spark, sf):
+    for report in (P.topic_hourly_traffic, P.producer_retry_report):
+        plan = report(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+        first_aggregate = plan.rindex("Aggregate [")
+        assert "msg_value" not in plan[:first_aggregate] + plan[first_aggregate:].split("\n")[0]
+
+
 def test_json_export_round_trips_event_fields(spark, sf):
     out = P.event_json_export(spark, sf)
     good = P.event_ingest_by_type(spark, sf)

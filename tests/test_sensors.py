@@ -56,6 +56,20 @@ def test_dated_load_rerun_is_idempotent_and_leaves_other_days(spark, sf):
     assert total == first + again
 
 
+def test_dated_load_of_a_day_that_became_empty_clears_it(spark):
+    from keelson.operators.dated import dated_load
+    # Made-up rows of two days; the second extract lacks the first day.
+    root, day = scratch_path(spark, "emptied"), dt.date(2025, 3, 1)
+    rows = spark.createDataFrame([(1, day), (2, dt.date(2025, 3, 2))], "v int, day date")
+
+    def load(raw, of):
+        return dated_load(raw, lambda r: r, lambda r: r, f"{root}/clean", f"{root}/raw", of).count()
+
+    assert load(rows, day) == 1 and load(rows, dt.date(2025, 3, 2)) == 1
+    assert load(rows.filter("v = 2"), day) == 0
+    assert [r.v for r in spark.read.parquet(f"{root}/clean").collect()] == [2]
+
+
 def test_binary_rowkeys_sort_and_round_trip(spark, odd):
     rows = P.sensor_binary_rowkeys(spark, odd).collect()
     by_key = sorted(rows, key=lambda r: bytes(r.row_key))
