@@ -499,6 +499,7 @@ def sensor_chisq_select(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("label", F.when(F.col("psi") < LOW_PSI, 1.0).otherwise(0.0))
     assembled = assemble(rows, CHISQ_FEATURES).persist()
     test = ChiSquareTest.test(assembled, "features", "label").first()
+    assembled.unpersist()
     p_values = list(test.pValues)
     best = min(range(len(p_values)), key=lambda i: (p_values[i] if not math.isnan(p_values[i]) else 2.0, i))
     name = CHISQ_FEATURES[best]

@@ -81,3 +81,20 @@ def test_approx_distinct_within_bounds(spark, sf):
     approx = {r.l_returnflag: r.parts_approx for r in P.approx_distinct(spark, sf).collect()}
     for flag, n in exact:
         assert abs(approx[flag] - n) <= 0.15 * n
+
+
+def test_sorted_jobs_keep_their_order(spark, sf):
+    rows = [(r.o_orderpriority, -r.o_totalprice) for r in P.order_by(spark, sf).collect()]
+    assert rows == sorted(rows)
+    rows = [(-r.n_orders, r.o_custkey) for r in P.agg_having(spark, sf).collect()]
+    assert rows == sorted(rows)
+
+
+def test_lines_are_sorted_within_partitions(spark, sf):
+    from pyspark.sql import functions as F
+    parts = {}
+    for r in P.sort_within(spark, sf).withColumn("part", F.spark_partition_id()).collect():
+        parts.setdefault(r.part, []).append((r.l_orderkey, r.l_linenumber))
+    assert all(rows == sorted(rows) for rows in parts.values())
+    orders = [{key for key, _ in rows} for rows in parts.values()]
+    assert sum(map(len, orders)) == len(set().union(*orders))
