@@ -3,8 +3,9 @@
 Three patterns find assignments such as ``token = ...``, access keys and long
 hexadecimal strings. Beyond these, two character Markov models decide whether a
 long token is a random string or an ordinary identifier, by the log-likelihood
-ratio of its character pairs. The samples that train them come from the texts:
-what the patterns found is labelled random, tokens of letters alone ordinary.
+ratio of its character pairs. They learn from fixed tokens of both labels and from
+the texts: what the patterns found is labelled random, tokens of letters alone
+ordinary.
 
 All of it is built from Spark's own functions; only the counts of character
 pairs, at most one for every two ASCII characters and label, reach the driver.
@@ -13,10 +14,13 @@ pairs, at most one for every two ASCII characters and label, reach the driver.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.token_samples import ordinary_tokens, random_tokens
 from keelson.session import scratch_path
 from keelson.sources.tables import load_table
 
@@ -34,7 +38,7 @@ LEAST_RATIO = 12.0
 PLACEHOLDER = "[secret]"
 
 _CODES = 128
-#: Pairs whose weight the overall frequency of characters has.
+#: Pairs that every model has seen after each character beforehand, spread evenly.
 _WEIGHT = 10
 _SPAN = "struct<start:int,end:int,value:string>"
 
@@ -87,8 +91,9 @@ def _pairs(token: Column) -> Column:
 def train_models(scanned: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random string against identifier.
 
-    After a character that a model has rarely seen, the next one is as likely as
-    it is overall. Without samples of one label all pairs of it are equally likely.
+    The texts count for no more than the fixed tokens of a label, so that an
+    alphabet which prevails in them does not make the others unlikely. Both models
+    start from the same few pairs, which cover all characters.
     """
     samples = scanned.select(F.explode(F.concat(
         F.transform("_secret", lambda s: F.struct(s["value"].alias("token"), F.lit(1).alias("label"))),
@@ -97,18 +102,16 @@ def train_models(scanned: DataFrame) -> list[float]:
     counts = samples.select("label", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("label", "pair").count()
     seen = {(r["label"], r["pair"]): r["count"] for r in counts.collect()}
     alphabet = [c for c in range(_CODES) if chr(c).isalnum() or chr(c) in "+/_=-"]
-    logs = []
-    for label in (0, 1):
-        after = {b: sum(seen.get((label, a * _CODES + b), 0) for a in alphabet) + 1 for b in alphabet}
-        everything = sum(after.values())
+    ratios = [0.0] * _CODES * _CODES
+    for label, sign, tokens in ((0, -1, ordinary_tokens()), (1, 1, random_tokens())):
+        fixed = Counter(ord(a) * _CODES + ord(b) for token in tokens for a, b in pairwise(token))
+        own = {a * _CODES + b: seen.get((label, a * _CODES + b), 0) for a in alphabet for b in alphabet}
+        share = min(1.0, fixed.total() / max(1, sum(own.values())))
         for a in alphabet:
-            pairs = {b: seen.get((label, a * _CODES + b), 0) for b in alphabet}
+            pairs = {a * _CODES + b: fixed[a * _CODES + b] + share * own[a * _CODES + b] for b in alphabet}
             total = sum(pairs.values()) + _WEIGHT
-            logs.append({a * _CODES + b: math.log((n + _WEIGHT * after[b] / everything) / total) for b, n in pairs.items()})
-    ratios = [0.0] * _CODES * _CODES
-    for ordinary, random in zip(logs[:len(alphabet)], logs[len(alphabet):]):
-        for pair, value in ordinary.items():
-            ratios[pair] = random[pair] - value
+            for pair, n in pairs.items():
+                ratios[pair] += sign * math.log((n + _WEIGHT / len(alphabet)) / total)
     return ratios
 
 

@@ -110,6 +110,22 @@ def test_secrets_are_found_and_redacted(spark):
     assert found[3003] == [(0, 1, 16), (17, 2, 49)]
 
 
+def test_random_tokens_are_found_where_known_secrets_are_hexadecimal(spark):
+    # Made-up credentials: none of them opens anything.
+    rng = random.Random(8)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [lower + lower.upper() + digits + "+/", lower + lower.upper() + digits, lower + digits, lower.upper() + digits]
+    made = lambda alphabet, n: "".join(rng.choice(alphabet) for _ in range(n))
+    rows = [(i, f"see {made('0123456789abcdef', 40)} there") for i in range(3000)]
+    rows += [(10000 + i, made(alphabets[i % 4], 20 + i % 45)) for i in range(400)]
+    ordinary = ["Donaudampfschifffahrtsgesellschaft", "org/apache/spark/sql/functions", "test_reads_after_restart_2",
+                "AbstractSingletonProxyFactoryBean", "MAX_RETRIES_PER_CONNECTION", "-" * 60, "2024-01-15_12-30-00_log"]
+    rows += [(20000 + i, text) for i, text in enumerate(ordinary)]
+    found = {r["doc_id"]: r["secrets"] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(len(found[10000 + i]) == 1 for i in range(400)) >= 390
+    assert [text for i, text in enumerate(ordinary) if found[20000 + i]] == []
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, 'a token = "abcdefgh12" b', 24), (2, None, None), (3, "clean", 5)]  # a made-up credential
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
