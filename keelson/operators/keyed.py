@@ -41,13 +41,14 @@ def combine_yearly_files(spark, path_glob: str, year_pattern: str = r"(\d{4})",
                          header: str | None = None) -> DataFrame:
     """Combine per-year CSV files into one table tagged with the year from each file's path.
 
+    Rows of a file whose path names no year have a null year.
     Every file repeats the header; lines equal to the header are dropped, '*'
     marks are stripped, and empty fields are filled with ``fill`` after
     parsing (so adjacent empty fields are filled too). Without ``header`` the
     first line read is taken as the header.
     """
     raw = spark.read.text(path_glob).select(
-        "value", F.regexp_extract(F.col("_metadata.file_path"), year_pattern, 1).cast("int").alias("year"))
+        "value", F.nullif(F.regexp_extract(F.col("_metadata.file_path"), year_pattern, 1), F.lit("")).cast("int").alias("year"))
     header = header if header is not None else raw.first()[0]
     names = [h.strip() for h in header.split(",")]
     lines = raw.filter(F.col("value") != header).filter(F.trim("value") != "")
