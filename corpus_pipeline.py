@@ -28,12 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the least ``doc_id`` of each group whose five-word shingles are 80 per cent alike.
+    """One row of each group whose five-word shingles are 80 per cent alike, that of the least ``doc_id``.
 
-    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    Rows are told apart by a number of their own, so ids may repeat or be null;
+    a row without an id stays only if its group has no other. The numbers are
+    written once, as a repeated task could deal them out differently.
     """
-    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    folder = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    groups.where("_row != _group").write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
+    members = copies.unionAll(copies.select(F.col("_group").alias("_row"), "_group").distinct()).join(
+        rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(members.join(first, "_row", "left_anti"), "_row", "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
