@@ -64,7 +64,11 @@ def match_spans(text: Column, pattern: str, matches: Column) -> Column:
 
 
 def scan_patterns(documents: DataFrame) -> DataFrame:
-    """Add a column of spans for each kind; those of ``random`` are candidates still."""
+    """Add a column of spans for each kind; those of ``random`` are candidates still.
+
+    Of a long token that the other kinds cover in part, the rest is a candidate,
+    each piece by itself.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     scanned = documents.select("*", text.alias("_text")).select("*", *(
         F.regexp_extract_all("_text", F.lit(p), F.lit(0)).alias(f"_{kind}") for kind, p in KINDS.items()))
@@ -74,13 +78,30 @@ def scan_patterns(documents: DataFrame) -> DataFrame:
     found = scanned.select(*(scanned[c] for c in documents.columns), *(s.alias(f"_{kind}") for kind, s in spans.items()))
     known = F.concat("_assign", "_access", "_hex")
     return found.withColumn("_secret", F.filter("_random", lambda c: F.exists(known, lambda s: _overlap(c, s)))) \
-        .withColumn("_random", F.filter("_random", lambda c: ~F.exists(known, lambda s: _overlap(c, s))))
+        .withColumn("_random", F.flatten(F.transform("_random", lambda c: F.when(
+            F.exists(known, lambda s: _overlap(c, s)), _uncovered(c, known)).otherwise(F.array(c)))))
 
 
 def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _uncovered(token: Column, spans: Column) -> Column:
+    """The pieces of a token that no span covers."""
+    def piece(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"),
+                        F.substring(token["value"], start - token["start"] + 1, end - start).alias("value"))
+
+    def add(done: Column, span: Column) -> Column:
+        pieces = F.when(span["start"] > done["at"], F.concat(done["pieces"], F.array(piece(done["at"], span["start"])))) \
+            .otherwise(done["pieces"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), pieces.alias("pieces"))
+
+    start = F.struct(token["start"].alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("pieces"))
+    return F.aggregate(F.array_sort(F.filter(spans, lambda s: _overlap(token, s))), start, add, lambda done: F.when(
+        done["at"] < token["end"], F.concat(done["pieces"], F.array(piece(done["at"], token["end"])))).otherwise(done["pieces"]))
+
+
 def _pairs(token: Column) -> Column:
     """Numbers of a token's character pairs."""
     codes = F.transform(F.split(token, ""), lambda c: F.ascii(c))

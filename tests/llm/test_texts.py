@@ -126,6 +126,17 @@ def test_random_tokens_are_found_where_known_secrets_are_hexadecimal(spark):
     assert [text for i, text in enumerate(ordinary) if found[20000 + i]] == []
 
 
+def test_rest_of_a_token_beside_a_known_secret_is_judged(spark):
+    # Made-up credentials: none of them opens anything.
+    key, rest = "AKIA" + "Q7" * 8, "wJx4rXUtnFEMI/K7MDqENG+bPxRfiCYzQ9vLk2Tp"
+    rows = [(1, f"é {key}/{rest} end"), (2, f"{key}/read_the_file_name"), (3, f"{rest}/{key}/{rest}"), (4, f"/{key}=")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in secrets.find_secrets(documents).collect()}
+    assert found == {1: [(2, 1, 22), (22, 3, 63)], 2: [(0, 1, 20)], 3: [(0, 3, 41), (41, 1, 61), (61, 3, 102)], 4: [(1, 1, 21)]}
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents).collect()}
+    assert clean[1] == "é [secret][secret] end"
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, 'a token = "abcdefgh12" b', 24), (2, None, None), (3, "clean", 5)]  # a made-up credential
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
