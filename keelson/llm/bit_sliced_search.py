@@ -24,8 +24,7 @@ from keelson.sources.tables import load_table
 BLOCK_ROWS = 1 << 15
 QUERY_GROUP = 256
 SCALE = 256
-#: Quantised components beyond this could overflow a score.
-MAX_COMPONENT = 1 << 24
+_LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def add_slices(terms: dict[int, list[np.ndarray]], n_words: int) -> np.ndarray:
@@ -90,9 +89,10 @@ class SliceIndex:
         Negative factors multiply the complement of a component, so that every
         term is positive.
         """
-        base = int(np.dot(query, self.least))
+        base = 0
         terms: dict[int, list[np.ndarray]] = {}
-        for factor, slices in zip(query.tolist(), self.slices):
+        for factor, least, slices in zip(query.tolist(), self.least.tolist(), self.slices):
+            base += factor * least
             if factor < 0:
                 base += factor * ((1 << len(slices)) - 1)
                 factor, slices = -factor, ~slices
@@ -122,9 +122,11 @@ class SliceIndex:
                     break
         rows = _rows_of(sure)
         rows = np.concatenate([rows, _first(left, k - len(rows))]).astype(np.int64)
-        weights = 1 << np.arange(len(slices), dtype=np.int64)
         digits = slices[:, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
-        return self.ids[rows], weights @ digits.astype(np.int64) + base
+        scores = [base + sum(1 << weight for weight in np.flatnonzero(row).tolist()) for row in digits.T]
+        if scores and not _LEAST <= min(scores) <= max(scores) <= _MOST:
+            raise ValueError(f"a score of query {own_id} does not fit into 64 bits")
+        return self.ids[rows], np.array(scores, dtype=np.int64)
 
 
 def quantised(vectors: Column) -> Column:
@@ -138,8 +140,8 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width), dtype=np.int64)
     for row, vector in zip(out, vectors):
         row[:len(vector)] = vector
-    if len(out) and np.abs(out).max() > MAX_COMPONENT:
-        raise ValueError(f"components beyond {MAX_COMPONENT / SCALE:.0f} are not supported")
+    if ((out == _LEAST) | (out == _MOST)).any():  # where Spark's floor() ends
+        raise ValueError(f"components beyond {_MOST / SCALE:.1e} are not supported")
     return out
 
 
@@ -151,7 +153,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     a query's own id is no result. Rows without an id, and vectors that are
     null or hold null or non-finite components, take no part. Of rows that
     repeat an id the least vector counts. Shorter vectors count as filled up
-    with zeros. Other columns are left out.
+    with zeros. Other columns are left out. Scores are exact at any size; one
+    among the best that does not fit into 64 bits is an error.
     """
     spark = vectors.sparkSession
 

@@ -3,6 +3,7 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
 
 from keelson.llm import bit_sliced_search, warc_archives
 from keelson.session import scratch_path
@@ -34,6 +35,16 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     assert bit_sliced_search.search(vectors.limit(0), vectors).count() == 0
 
 
+def test_search_takes_large_components(spark):
+    rows = [(i, [float(i % 7 - 3), i / 3, -1.0]) for i in range(1, 60)]
+    rows += [(100, [1e8, -2.5, 3.0]), (101, [1e5, 0.0, -7e4]), (150, [-65537.0, 1e5, 0.25]), (102, [-1e5])]
+    search = lambda rows: bit_sliced_search.search(
+        *(spark.createDataFrame(part, "vec_id long, embedding array<double>") for part in (rows, [r for r in rows if r[0] % 50 == 0])))
+    assert set(map(tuple, search(rows).collect())) == brute_top(rows, 5)
+    with pytest.raises(Exception, match="64 bits"):
+        search([(50, [1e8]), (51, [1e8])]).collect()
+
+
 def test_archives_give_back_payloads_and_originals(spark):
     # Made-up pages whose payloads hold line ends and record headers.
     texts = ["", "a", "hot", "x\r\n", "x\r\n\r\n", "\r\n\r\n\r\nWARC/1.1\r\n", "é\r", "\n"]
