@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.binary import decode_long_be, java_bytes_hash
+from keelson.functions.binary import decode_long_be, encode_long_be, java_bytes_hash
 
 COORD = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = COORD + ["version", "cell_value"]
@@ -75,6 +75,30 @@ def key_range(cells: DataFrame, start: str | None = None, stop: str | None = Non
     return cells.filter(cond)
 
 
+def composite_key_range(df: DataFrame, keys: Sequence[str], start: Sequence = (), stop: Sequence = ()) -> DataFrame:
+    """Rows with start <= (keys...) < stop, compared column by column in the order of ``keys``.
+
+    A bound may name fewer values than there are keys: it then stands before
+    all rows that begin with these values. An empty bound is none. The
+    comparisons push down to Parquet.
+    """
+    if max(len(start), len(stop)) > len(keys):
+        raise ValueError(f"a bound has more values than the {len(keys)} keys")
+
+    def side(bound: Sequence, above: bool) -> Column:
+        cond = F.lit(above)
+        for key, value in reversed(list(zip(keys, bound))):
+            beyond = F.col(key) > value if above else F.col(key) < value
+            cond = beyond | ((F.col(key) == value) & cond)
+        return cond
+
+    if start:
+        df = df.filter((F.col(keys[0]) >= start[0]) & side(start, True))
+    if stop:
+        df = df.filter((F.col(keys[0]) <= stop[0]) & side(stop, False))
+    return df
+
+
 # --------------------------------------------------------------------------
 # Typed views.
 # --------------------------------------------------------------------------
@@ -143,6 +167,18 @@ def typed_cells(cur: DataFrame, text_families: Sequence[str], long_families: Seq
     )
 
 
+def encoded_cells(typed: DataFrame, text_families: Sequence[str], long_families: Sequence[str],
+                  text_long_families: Sequence[str]) -> DataFrame:
+    """The inverse of ``typed_cells``: cells with their values as bytes; NULL stays NULL."""
+    fam = F.col("family")
+    return typed.select(
+        *COORD, "version",
+        F.when(fam.isin(*text_families), F.col("text_value").cast("binary"))
+         .when(fam.isin(*long_families), encode_long_be("long_value"))
+         .when(fam.isin(*text_long_families), F.col("long_value").cast("string").cast("binary")).alias("cell_value"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Writing rows as cells.
 # --------------------------------------------------------------------------

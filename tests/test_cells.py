@@ -173,3 +173,25 @@ def test_mixed_request_batch_order(spark):
     assert cur[("r1", "info", "name")] == b"anna"
     assert cur[("r3", "info", "name")] == b"cy"
     assert struct.unpack(">q", cur[("r1", "stats", "visits")])[0] == 8
+
+
+def test_typed_cells_encode_back_to_the_same_bytes(spark, data_root):
+    families = ["info"], ["stats"], ["pref"]
+    cells = C.current_cells(spark.read.parquet(os.path.join(data_root, "odd", "cells.parquet")))
+    typed = C.typed_cells(cells, *families)
+    readable = typed.where("text_value is not null or long_value is not null")
+    back = C.encoded_cells(readable, *families)
+    assert {r["family"] for r in back.select("family").distinct().collect()} == {"info", "stats", "pref"}
+    assert back.count() > 0 and back.exceptAll(cells).count() == 0
+    assert C.encoded_cells(typed.where("text_value is null and long_value is null"), *families).where(
+        "cell_value is not null").count() == 0
+
+
+def test_composite_key_ranges(spark):
+    rows = [(a, b, c) for a in "xyz" for b in range(3) for c in range(3)]
+    df = spark.createDataFrame(rows, "a string, b int, c int")
+    for start, stop in [((), ()), (("x", 1, 2), ("z", 0, 1)), (("y",), ("z",)), (("x", 2), ("y", 1)), (("y", 1, 1), ()), ((), ("x", 0, 0))]:
+        want = [r for r in rows if r >= start and (not stop or r < stop)]
+        assert sorted(map(tuple, C.composite_key_range(df, ["a", "b", "c"], start, stop).collect())) == want
+    with pytest.raises(ValueError):
+        C.composite_key_range(df, ["a"], ("x", 1))
