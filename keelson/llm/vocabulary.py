@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -18,6 +19,11 @@ import tiktoken
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                 r"|\s+(?!\S)|\s+")
 
+#: Runs of white space from this length on are encoded as one word, without the
+#: pattern: its look-ahead would need more steps than the matcher allows.
+LONG_SPACE = 100_000
+_SPACE_RUN = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_SPACE},}}")
+
 
 def default_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -31,6 +37,10 @@ def _bytes_of_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _parts(merge: str | list[str]) -> list[str]:
+    return merge.split(" ") if isinstance(merge, str) else merge
+
+
 class Vocabulary:
     """Ids and bytes of a vocabulary's pieces; special tokens keep their text."""
 
@@ -41,11 +51,32 @@ class Vocabulary:
         letters = _bytes_of_letters()
         self.ranks = {bytes(letters[c] for c in piece): i
                       for piece, i in spec["model"]["vocab"].items() if piece not in self.special}
-        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN,
-                                          mergeable_ranks=self.ranks, special_tokens=self.special)
+        self.path = path
+        self.encoding = self._encoding(WORD_PATTERN, self.special)
+        ids = spec["model"]["vocab"]
+        #: For each merge, in order of rank: the ids of its two parts and of the whole.
+        self.merges = [(ids[a], ids[b], ids[a + b]) for a, b in map(_parts, spec["model"]["merges"])]
+
+    def _encoding(self, pattern: str, special: dict[str, int]) -> tiktoken.Encoding:
+        return tiktoken.Encoding(os.path.basename(self.path), pat_str=pattern,
+                                 mergeable_ranks=self.ranks, special_tokens=special)
+
+    @cached_property
+    def _one_word(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s:.+)", {})
 
     def ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        """Ids of a text of any length, without added tokens."""
+        found, start = [], 0
+        for run in _SPACE_RUN.finditer(text) if len(text) >= LONG_SPACE else ():
+            # The last white space before a word goes with that word.
+            ends = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            stop = run.end() if ends else run.end() - 1
+            found.append(self.encoding.encode_to_numpy(text[start:run.start()], allowed_special="all"))
+            found.append(self._one_word.encode_to_numpy(text[run.start():stop]))
+            start = stop
+        last = self.encoding.encode_to_numpy(text[start:], allowed_special="all")
+        return np.concatenate([*found, last]) if found else last
 
     def pieces(self) -> list[bytes]:
         """The bytes of every id; ids that no piece has are empty."""
