@@ -33,8 +33,11 @@ ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
 @lru_cache(maxsize=1)
 def character_kinds() -> np.ndarray:
-    """Kind of every code point, by the Unicode tables of the ``tokenizers`` library."""
-    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])
+    """Kind of every code point, by the Unicode tables of the ``tokenizers`` library.
+
+    Unicode has no letters, numbers or white space from U+40000 on.
+    """
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x40000)])
     text = points.astype("<u4").tobytes().decode("utf-32-le")
     kinds = np.zeros(0x110000, dtype=np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
