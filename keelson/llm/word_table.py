@@ -1,9 +1,9 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""BPE encoding through tables of distinct words, and decoding through a table of pieces.
 
 BPE never merges across words, so equal words have equal ids. Spark splits the
 texts into words; each task keeps a table of the distinct words it has met,
-encodes a word the first time only, and joins the ids back by position. Ids
-turn into text again through a join with the table of all pieces.
+encodes a word the first time only, and puts the ids back by position. To
+decode, each task looks the ids up in the table of all pieces.
 """
 
 from __future__ import annotations
@@ -37,16 +37,16 @@ def split_words(text: Column, special: list[str]) -> Column:
     with characters that the JVM's Unicode tables lack stays one word, which the
     vocabulary can split as well.
     """
-    space, other = r"\p{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{L}\p{N}]"
-    ahead, first = r"\P{IsWhite_Space}", ""
+    space = r"\p{IsWhite_Space}"
+    pattern = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^\p{{IsWhite_Space}}\p{{L}}\p{{N}}]+"
+               rf"|{space}+(?!\P{{IsWhite_Space}})|{space}+")
+    words = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     if special:
         names = "|".join(map(_java_quoted, special))
-        ahead, first = rf"(?!{names})\P{{IsWhite_Space}}", f"{names}|"
-        other = f"(?:(?!{names}){other})"
-    pattern = (rf"{first}'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?{other}+"
-               rf"|{space}+(?!{ahead})|{space}+")
-    return F.when(text.rlike(r"\p{Cn}"), F.array(text)).otherwise(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+        parts = F.split(text, f"(?={names})|(?<={names})")
+        words = F.when(text.rlike(names), F.flatten(F.transform(parts, lambda part: F.when(
+            part.isin(special), F.array(part)).otherwise(F.regexp_extract_all(part, F.lit(pattern), F.lit(0)))))).otherwise(words)
+    return F.when(text.rlike(r"\p{Cn}"), F.array(text)).otherwise(words)
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

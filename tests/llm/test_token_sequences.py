@@ -11,6 +11,7 @@ from keelson.llm.word_table import decode_documents, encode_documents
 
 # Made-up texts with white space, markers and characters that are easy to split wrongly.
 ODD_TEXTS = [None, "", " ", "\n\n  a", "it's  'street' ''ll", "x <|endoftext|> y <|endof", "é中文٣½ 12　\u0085b",
+             "😀!" * 100_000, "<|endoftext|><|endoftext|>  \n", " " * 1_200_000 + "x",
              "a‍👩\U00031350's", "word " * 3000, "a" * 5000]
 
 
