@@ -8,11 +8,14 @@ per check. A check whose value is NULL counts as failed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 
 class QualityCheckError(RuntimeError):
     """Raised when at least one check fails; lists every failed check."""
@@ -87,3 +90,10 @@ def enforce(results: DataFrame) -> DataFrame:
     if failed:
         raise QualityCheckError(failed)
     return results
+
+
+def report(figures: DataFrame, path: str) -> None:
+    """Write a job's figures, a table of few rows, as JSON, and log them."""
+    figures.write.json(path)
+    for row in figures.sparkSession.read.schema(figures.schema).json(path).collect():
+        _log.info("%s: %s", path, row.asDict())

@@ -1,35 +1,23 @@
 """Item-to-item recommendation: cosine similarity, neighbour lists, recommendations.
 
-Similarities come from ``RowMatrix.columnSimilarities`` without a threshold, so
-they are exact: every task multiplies the ratings of its users, and sums per
-pair of items before anything is shuffled. The work of a user grows with the
-square of the titles that they rated, which the number of titles bounds.
+Similarities are exact sums over the users who rated both items. Spark pairs the
+ratings of each user with each other and sums per pair of items before the
+shuffle. A user with very many ratings is dealt out in pairs of blocks, so that
+no task holds all of them.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from keelson.operators.relational import join_small_dimension
 
-# Ship this module's functions with each task, so executors need not import the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Similarities are ranked on this many decimals, so values equal up to float
 # rounding tie-break on the smaller id whatever the summation order.
 RANK_DIGITS = 12
-
-NEIGHBOUR_SCHEMA = StructType([
-    StructField("item", LongType()),
-    StructField("similar", LongType()),
-    StructField("similarity", DoubleType()),
-])
+# Ratings of one user that are paired with each other in one go.
+BLOCK_RATINGS = 1000
 
 
 def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str) -> DataFrame:
@@ -38,21 +26,60 @@ def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str
         F.max(F.struct(F.col(at), F.col(value).alias("_v")))["_v"].alias(value))
 
 
-def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int) -> DataFrame:
-    """For every item, up to k other items with cosine similarity > 0, best first.
+def _dealt(matrix: DataFrame, user: str, block_ratings: int) -> DataFrame:
+    """Add ``low`` and ``high``: each pair of a user's blocks, so that any two ratings meet."""
+    sizes = matrix.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / block_ratings).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("i"), F.col("_blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
+        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    return join_small_dimension(matrix, sizes, user).select(
+        "*", own.alias("own"), F.explode(pairs).alias("_pair")).select("*", "_pair.low", "_pair.high").drop("_pair", "_blocks")
+
 
-    ``matrix`` holds one value per (user, item); ids must be non-negative
-    integers (they index the matrix directly). Returns item, rank, similar,
-    similarity; ties go to the smaller similar id. Every task multiplies the
-    rows of its users and sums per pair of items before the shuffle.
+def item_similarities(matrix: DataFrame, user: str, item: str, value: str, threshold: float = 0.0,
+                      block_ratings: int = BLOCK_RATINGS) -> DataFrame:
+    """Cosine similarity of every pair of items with a common user: ``item`` < ``similar``, ``similarity``.
+
+    ``matrix`` holds one value per (user, item); ids may be any integers. With a
+    ``threshold``, pairs whose similarity, rounded to 9 decimals, is below it are
+    left out. Most of them are never summed: no similarity exceeds one item's
+    greatest value times the other's sum of values, over both norms.
     """
     entries = matrix.filter(F.col(value) != 0).select(
-        F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("v"),
-    ).rdd.map(lambda r: MatrixEntry(r.u, r.i, r.v))
-    pairs = CoordinateMatrix(entries).toRowMatrix().columnSimilarities().entries.map(lambda e: (e.i, e.j, e.value))
-    one_way = matrix.sparkSession.createDataFrame(pairs, NEIGHBOUR_SCHEMA).filter("similarity > 0")
-    both = one_way.unionByName(one_way.select(
-        F.col("similar").alias("item"), F.col("item").alias("similar"), "similarity"))
+        F.col(user).alias("u"), F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("v"))
+    norms = entries.groupBy("i").agg(
+        F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"), F.max(F.abs("v")).alias("peak"), F.sum(F.abs("v")).alias("mass"))
+    if threshold > 0:
+        entries = join_small_dimension(entries, norms.select(
+            "i", (F.col("peak") / F.col("norm")).alias("peak"), (F.col("mass") / F.col("norm")).alias("mass")), "i")
+    dealt = _dealt(entries, "u", block_ratings)
+    a, b = dealt.alias("a"), dealt.alias("b")
+    meet = (F.col("a.i") < F.col("b.i")) & ((F.col("low") == F.col("high")) | (F.col("a.own") != F.col("b.own")))
+    if threshold > 0:
+        bound = F.least(F.col("a.peak") * F.col("b.mass"), F.col("b.peak") * F.col("a.mass"))
+        meet = meet & (bound > threshold - 1e-8)
+    dots = a.join(b, ["u", "low", "high"]).filter(meet).groupBy(
+        F.col("a.i").alias("item"), F.col("b.i").alias("similar")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("dot"))
+    for side in ("item", "similar"):
+        dots = join_small_dimension(dots, norms.select(F.col("i").alias(side), F.col("norm").alias(f"{side}_norm")), side)
+    similar = dots.select("item", "similar", (F.col("dot") / (F.col("item_norm") * F.col("similar_norm"))).alias("similarity"))
+    return similar.filter(F.round("similarity", 9) >= threshold) if threshold > 0 else similar
+
+
+def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int, digits: int | None = None,
+                    block_ratings: int = BLOCK_RATINGS) -> DataFrame:
+    """For every item, up to k other items with cosine similarity > 0, best first.
+
+    ``matrix`` holds one value per (user, item). Returns item, rank, similar,
+    similarity; ties go to the smaller similar id. With ``digits``, similarities
+    are rounded before they are ranked.
+    """
+    one_way = item_similarities(matrix, user, item, value, block_ratings=block_ratings)
+    if digits is not None:
+        one_way = one_way.withColumn("similarity", F.round("similarity", digits))
+    both = one_way.filter("similarity > 0").select(F.inline(F.array(
+        F.struct("item", "similar", "similarity"),
+        F.struct(F.col("similar").alias("item"), F.col("item").alias("similar"), "similarity"))))
     w = Window.partitionBy("item").orderBy(F.desc(F.round("similarity", RANK_DIGITS)), F.asc("similar"))
     return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("item", F.col("rank").cast("int"), "similar", "similarity"))

@@ -51,6 +51,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(w))
 
 
+def numbered_keys(df: DataFrame, key: str, number: str, parts: int = 64) -> DataFrame:
+    """The distinct values of ``key`` with small whole numbers from 0 on, some of which are left out.
+
+    Each of ``parts`` tasks numbers its own rows; the tasks' numbers take turns,
+    so they stay close together and nothing is gathered in one task. The result
+    must be written before it is used twice: a repeated run may number anew.
+    """
+    place = F.monotonically_increasing_id()
+    return df.select(key).distinct().repartition(parts, key).select(
+        key, (place.bitwiseAND((1 << 33) - 1) * parts + F.shiftright(place, 33)).alias(number))
+
+
 def sorted_list_from_counts(df: DataFrame, keys: Sequence[str], item: str,
                             list_col: str, count_col: str | None = None) -> DataFrame:
     """Per key, every ``item`` with repeats, sorted ascending.

@@ -11,13 +11,15 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.feature import OneHotEncoder, RFormula
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.times import period_end, period_label, period_start
 from keelson.operators.features import as_array, frequency_index
-from keelson.operators.recommend import item_neighbours, latest_ratings, recommend_unseen
-from keelson.operators.relational import join_small_dimension, latest_by_key, top_k, top_k_per_group
+from keelson.operators.quality import report
+from keelson.operators.recommend import item_neighbours, item_similarities, latest_ratings, recommend_unseen
+from keelson.operators.relational import join_small_dimension, latest_by_key, numbered_keys, top_k, top_k_per_group
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
 from keelson.streaming.runner import BatchFolders, run_available
@@ -40,12 +42,12 @@ def movie_audience_profile(spark: SparkSession, data_dir: str, movie_id: int = 1
 
 
 def segment_top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k most-rated titles within each rater age band."""
+    """The k most-rated known titles within each rater age band."""
     t = Tables(spark, data_dir)
     counts = join_small_dimension(t["ratings"], t["raters"].select("user_id", "age"), "user_id") \
         .groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    ranked = top_k_per_group(counts, ["age"], [F.desc("n_ratings"), F.asc("movie_id")], k)
-    return ranked.join(t["movies"].select("movie_id", "title"), "movie_id").select(
+    titled = join_small_dimension(counts, t["movies"].select("movie_id", "title"), "movie_id")
+    return top_k_per_group(titled, ["age"], [F.desc("n_ratings"), F.asc("movie_id")], k).select(
         "age", F.col("rank").cast("int"), "movie_id", "title", "n_ratings")
 
 
@@ -138,10 +140,20 @@ def rater_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
 # Similarity and recommendation.
 # --------------------------------------------------------------------------
 
-def movie_neighbours(ratings: DataFrame, k: int = 20) -> DataFrame:
+def rating_matrix(ratings: DataFrame) -> DataFrame:
+    """The latest rating of each (user, movie)."""
+    return latest_ratings(ratings, "user_id", "movie_id", "rating", "rated_at")
+
+
+def movie_neighbours(ratings: DataFrame, k: int = 20, digits: int | None = None) -> DataFrame:
     """Top-k cosine neighbours per movie over the latest rating of each (user, movie)."""
-    matrix = latest_ratings(ratings, "user_id", "movie_id", "rating", "rated_at")
-    return item_neighbours(matrix, "user_id", "movie_id", "rating", k)
+    return item_neighbours(rating_matrix(ratings), "user_id", "movie_id", "rating", k, digits)
+
+
+def movie_similarity_sampled(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Every pair of movies that are at least ``threshold`` alike, however many a movie has."""
+    pairs = item_similarities(rating_matrix(Tables(spark, data_dir)["ratings"]), "user_id", "movie_id", "rating", threshold)
+    return pairs.select(F.col("item").alias("movie_id"), F.col("similar").alias("similar_id"), "similarity")
 
 
 def movie_similarity(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -160,6 +172,77 @@ def recommend_movies(spark: SparkSession, data_dir: str, k: int = 10, neighbours
     return recommend_unseen(ratings, neighbours, "user_id", "movie_id", k)
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 10, neighbours_k: int = 20) -> DataFrame:
+    """Where the recommender ranks the movie that each user rated last, once that is hidden from it.
+
+    The hidden movie is that of the user's newest rating; users with one movie
+    keep it. The share of users whose hidden movie is recommended is written
+    beside the ranks and logged.
+    """
+    ratings = Tables(spark, data_dir)["ratings"]
+    newest = F.max(F.struct("rated_at", "movie_id"))["movie_id"]
+    hidden = ratings.groupBy("user_id").agg(
+        newest.alias("movie_id"), F.min("movie_id").alias("least"), F.max("movie_id").alias("greatest"),
+    ).filter("least < greatest").select("user_id", "movie_id")
+    known = ratings.join(hidden, ["user_id", "movie_id"], "left_anti")
+    offered = recommend_unseen(known, movie_neighbours(known, neighbours_k, digits=9), "user_id", "movie_id", k)
+    out = scratch_path(spark, "recommendation_hit_rate")
+    hidden.join(offered, ["user_id", "movie_id"], "left").select(
+        "user_id", "movie_id", F.col("rank").alias("hit_rank")).write.parquet(os.path.join(out, "ranks"))
+    ranks = spark.read.parquet(os.path.join(out, "ranks"))
+    report(ranks.agg(F.avg(F.col("hit_rank").isNotNull().cast("double")).alias("hit_share")), os.path.join(out, "report"))
+    return ranks
+
+
+def rating_prediction(spark: SparkSession, data_dir: str, rank: int = 8, regularisation: float = 0.3) -> DataFrame:
+    """Predict the rating that each user gave last from all ratings before.
+
+    A prediction is what user and movie usually get, plus what matrix
+    factorisation finds in the rest. Movies and users that no other rating
+    knows have no such rest, and their usual rating is the mean. The error on
+    the predicted ratings is written beside them and logged.
+    """
+    matrix = Tables(spark, data_dir)["ratings"].groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("rated_at", "rating")).alias("last")).select("user_id", "movie_id", "last.*")
+    out = scratch_path(spark, "rating_prediction")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(out, name))
+        return spark.read.parquet(os.path.join(out, name))
+
+    tested = stored(matrix.groupBy("user_id").agg(
+        F.max(F.struct("rated_at", "movie_id", "rating")).alias("t"), F.count(F.lit(1)).alias("n"),
+    ).filter("n > 1").select("user_id", "t.movie_id", "t.rating"), "tested")
+    training = stored(matrix.join(tested, ["user_id", "movie_id"], "left_anti"), "training")
+    mean = training.agg(F.avg("rating")).first()[0]
+    # Few ratings pull a user's or movie's usual rating less far from the mean.
+    usual = F.sum("rest") / (F.count(F.lit(1)) + 10)
+    rests = training.select("user_id", "movie_id", (F.col("rating") - F.lit(mean)).alias("rest"))
+    by_movie = stored(rests.groupBy("movie_id").agg(usual.alias("movie_usual")), "movies")
+    rests = rests.join(by_movie, "movie_id").withColumn("rest", F.col("rest") - F.col("movie_usual"))
+    by_user = stored(rests.groupBy("user_id").agg(usual.alias("user_usual")), "users")
+    rests = rests.join(by_user, "user_id").withColumn("rest", (F.col("rest") - F.col("user_usual")).cast("float"))
+    # The factorisation takes 32-bit ids only.
+    users = stored(numbered_keys(training, "user_id", "u"), "user-numbers")
+    items = stored(numbered_keys(training, "movie_id", "m"), "movie-numbers")
+
+    def numbered(df: DataFrame, how: str) -> DataFrame:
+        return df.join(users, "user_id", how).join(items, "movie_id", how).withColumns(
+            {"u": F.col("u").cast("int"), "m": F.col("m").cast("int")})
+
+    model = ALS(rank=rank, regParam=regularisation, maxIter=10, userCol="u", itemCol="m", ratingCol="rest", seed=1,
+                coldStartStrategy="nan").fit(numbered(rests, "inner"))
+    scored = model.transform(numbered(tested, "left").fillna(-1, ["u", "m"]))
+    usual_rating = F.lit(mean) + F.coalesce("movie_usual", F.lit(0.0)) + F.coalesce("user_usual", F.lit(0.0))
+    predictions = stored(scored.join(by_movie, "movie_id", "left").join(by_user, "user_id", "left").select(
+        "user_id", "movie_id", "rating",
+        (usual_rating + F.nanvl(F.col("prediction").cast("double"), F.lit(0.0))).alias("prediction")), "predictions")
+    error, constant = ((F.col("rating") - guess) ** 2 for guess in (F.col("prediction"), F.lit(mean)))
+    report(predictions.agg(F.sqrt(F.avg(error)).alias("rmse"), F.sqrt(F.avg(constant)).alias("rmse_of_mean")),
+           os.path.join(out, "report"))
+    return predictions
+
+
 def stream_recommend(spark: SparkSession, data_dir: str, neighbours_k: int = 20) -> DataFrame:
     """Keep each user's list current from the rating stream.
 
@@ -202,11 +285,10 @@ UNION ALL SELECT 'gender_age', gender, age, count(*) FROM j GROUP BY gender, age
 """
 
 EXPECTED_SEGMENT_TOP_MOVIES_SQL = """
-WITH c AS (SELECT x.age, r.movie_id, count(*) AS n_ratings FROM ratings r JOIN raters x USING (user_id)
-           GROUP BY ALL),
+WITH c AS (SELECT x.age, r.movie_id, m.title, count(*) AS n_ratings
+           FROM ratings r JOIN raters x USING (user_id) JOIN movies m USING (movie_id) GROUP BY ALL),
 k AS (SELECT *, row_number() OVER (PARTITION BY age ORDER BY n_ratings DESC, movie_id) AS rank FROM c)
-SELECT k.age, CAST(k.rank AS INT) AS rank, k.movie_id, m.title, k.n_ratings
-FROM k JOIN movies m USING (movie_id) WHERE k.rank <= 10
+SELECT age, CAST(rank AS INT) AS rank, movie_id, title, n_ratings FROM k WHERE rank <= 10
 """
 
 EXPECTED_MOVIE_RATING_LEADERS_SQL = """
@@ -299,6 +381,28 @@ SELECT user_id, CAST(rank AS INT) AS rank, movie_id, score FROM (
 WHERE rank <= 10
 """
 
+_DUCK_SIMILARITIES = _DUCK_NEIGHBOURS[:_DUCK_NEIGHBOURS.index("nb AS")].rstrip().rstrip(",")
+
+EXPECTED_MOVIE_SIMILARITY_SAMPLED_SQL = "WITH " + _DUCK_SIMILARITIES + """
+SELECT movie_id, similar_id, similarity FROM s WHERE movie_id < similar_id AND round(similarity, 9) >= 0.1
+"""
+
+EXPECTED_RECOMMENDATION_HIT_RATE_SQL = """
+WITH hidden AS (SELECT user_id, arg_max(movie_id, (rated_at, movie_id)) AS movie_id FROM ratings
+                GROUP BY user_id HAVING count(DISTINCT movie_id) > 1),
+known AS (SELECT * FROM ratings ANTI JOIN hidden USING (user_id, movie_id)),
+""" + _DUCK_SIMILARITIES.replace("FROM ratings", "FROM known") + """,
+nb AS (SELECT * FROM (SELECT movie_id, similar_id, round(similarity, 9) AS similarity,
+         row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank
+         FROM s WHERE round(similarity, 9) > 0) WHERE rank <= 20),
+cand AS (SELECT s.user_id, nb.similar_id AS movie_id, max(nb.similarity) AS score
+         FROM (SELECT DISTINCT user_id, movie_id FROM known) s JOIN nb USING (movie_id) GROUP BY ALL),
+offered AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank
+            FROM cand ANTI JOIN known USING (user_id, movie_id))
+SELECT h.user_id, h.movie_id, CAST(o.rank AS INT) AS hit_rank
+FROM hidden h LEFT JOIN offered o ON h.user_id = o.user_id AND h.movie_id = o.movie_id AND o.rank <= 10
+"""
+
 EXPECTED_STREAM_RECOMMEND_SQL = "WITH " + _DUCK_NEIGHBOURS + """
 , last AS (SELECT user_id, arg_max(movie_id, (rated_at, movie_id)) AS movie_id FROM ratings
            WHERE movie_id IN (SELECT movie_id FROM nb) GROUP BY user_id)

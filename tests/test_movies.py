@@ -1,5 +1,10 @@
+import itertools
+import math
+import random
+
 import pytest
 
+from keelson.operators.recommend import item_neighbours, item_similarities
 from keelson.plans import movies as P
 from keelson.sources.files import parse_delimited
 from oracle import assert_same_rows
@@ -17,6 +22,8 @@ EXACT = [
     ("rater_interaction", P.EXPECTED_RATER_INTERACTION_SQL),
     ("movie_similarity", P.EXPECTED_MOVIE_SIMILARITY_SQL),
     ("recommend_movies", P.EXPECTED_RECOMMEND_MOVIES_SQL),
+    ("movie_similarity_sampled", P.EXPECTED_MOVIE_SIMILARITY_SAMPLED_SQL),
+    ("recommendation_hit_rate", P.EXPECTED_RECOMMENDATION_HIT_RATE_SQL),
     ("stream_recommend", P.EXPECTED_STREAM_RECOMMEND_SQL),
 ]
 
@@ -35,13 +42,70 @@ def test_parse_delimited_drops_bad_lines(spark):
     assert sorted(tuple(r) for r in rows) == [(1, 2, 3, 4), (7, 8, 9, 10)]
 
 
-def test_small_blocks_give_the_same_neighbours(spark, sf):
-    from keelson.operators.recommend import item_neighbours, latest_ratings
-    ratings = spark.read.parquet(f"{sf}/ratings.parquet")
-    matrix = latest_ratings(ratings, "user_id", "movie_id", "rating", "rated_at")
-    small = item_neighbours(matrix, "user_id", "movie_id", "rating", 20, block_size=16)
-    big = item_neighbours(matrix, "user_id", "movie_id", "rating", 20)
-    def key(r):
-        return (r.item, r.rank, r.similar, round(r.similarity, 9))
+def cosines(rows):
+    """Similarity of each pair of items, for (user, item, value) rows."""
+    columns = {}
+    for user, item, value in rows:
+        columns.setdefault(item, {})[user] = value
+    norms = {i: math.sqrt(sum(v * v for v in c.values())) for i, c in columns.items()}
+    out = {}
+    for a, b in itertools.combinations(sorted(columns), 2):
+        dot = sum(v * columns[b].get(user, 0) for user, v in columns[a].items())
+        if dot:
+            out[a, b] = dot / (norms[a] * norms[b])
+    return out
+
+
+@pytest.fixture(scope="module")
+def wide_ratings():
+    """Made-up ratings with ids of up to 2^62, one user who rated everything, and some rare movies."""
+    draw = random.Random(5)
+    items = [0, -7, 3_000_000_000, *(draw.randrange(1 << 62) for _ in range(60))]
+    rows = [(1 << 61, item, draw.randint(1, 5)) for item in items]
+    rows += [(user, item, draw.randint(0, 5)) for user in range(40) for item in items[:50] if draw.random() < 0.6]
+    return rows
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.1, 0.5])
+def test_similarities_equal_a_comparison_of_all_pairs(spark, wide_ratings, threshold):
+    matrix = spark.createDataFrame(wide_ratings, "u long, m long, r int")
+    got = {(r.item, r.similar): r.similarity for r in item_similarities(matrix, "u", "m", "r", threshold, block_ratings=7).collect()}
+    expected = {pair: s for pair, s in cosines(wide_ratings).items() if round(s, 9) >= threshold}
+    assert got == pytest.approx(expected) and len(expected) > 100
+
+
+def test_neighbours_of_great_ids(spark, wide_ratings):
+    matrix = spark.createDataFrame(wide_ratings, "u long, m long, r int")
+    got = sorted((r.item, r["rank"], r.similar) for r in item_neighbours(matrix, "u", "m", "r", 5, digits=9, block_ratings=7).collect())
+    near = {}
+    for (a, b), s in cosines(wide_ratings).items():
+        near.setdefault(a, []).append((-round(s, 9), b))
+        near.setdefault(b, []).append((-round(s, 9), a))
+    assert got == sorted((a, rank, b) for a, found in near.items() for rank, (_, b) in enumerate(sorted(found)[:5], 1))
+
+
+def test_predictions_beat_the_bar_and_are_complete(spark, sf, odd, tmp_path):
+    for folder in (sf, odd):
+        got = P.rating_prediction(spark, folder).toPandas()
+        ratings = spark.read.parquet(f"{folder}/ratings.parquet").toPandas().sort_values(["rated_at", "rating"])
+        last = ratings.drop_duplicates(["user_id", "movie_id"], keep="last").sort_values(["rated_at", "movie_id"])
+        tested = last[last.duplicated("user_id", keep="first")].drop_duplicates("user_id", keep="last")
+        assert {*zip(got.user_id, got.movie_id, got.rating)} == {*zip(tested.user_id, tested.movie_id, tested.rating)}
+        training = last.drop(tested.index).rating.mean()
+        assert ((got.rating - got.prediction) ** 2).mean() ** 0.5 <= 1.1 * ((got.rating - training) ** 2).mean() ** 0.5
+
+
+def test_movies_without_earlier_ratings_have_a_prediction(spark, tmp_path):
+    # Made-up ratings: user 1's last movie was rated by nobody else, user 3 has no other rating to learn from.
+    rows = [(1, 10, 4, 1), (1, 1 << 50, 5, 2), (2, 10, 3, 1), (2, 11, 2, 2), (3, 11, 1, 1)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long").write.parquet(str(tmp_path / "ratings.parquet"))
+    got = {(r.user_id, r.movie_id): r.prediction for r in P.rating_prediction(spark, str(tmp_path)).collect()}
+    assert set(got) == {(1, 1 << 50), (2, 11)} and all(math.isfinite(p) for p in got.values())
+
 
-    assert sorted(map(key, small.collect())) == sorted(map(key, big.collect()))
+def test_unknown_movies_take_no_rank(spark, tmp_path):
+    tables = {"ratings": ([(1, 5, 3, 1), (1, 5, 3, 1), (1, 6, 3, 1)], "user_id long, movie_id long, rating int, rated_at long"),
+              "raters": ([(1, 25)], "user_id long, age int"), "movies": ([(6, "Known")], "movie_id long, title string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert [tuple(r) for r in P.segment_top_movies(spark, str(tmp_path)).collect()] == [(25, 1, 6, "Known", 1)]
