@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.relational import latest_by_key
+
 POSITION = ["topic", "part_id", "msg_offset"]
 
 # Message types that get their own ingest folder; anything else is filed as 'Default'.
@@ -49,6 +51,42 @@ def _parsed_once(df: DataFrame, fields: list[Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def one_json_object(value: Column) -> Column:
+    """The text of a payload that is exactly one JSON object, white space around it aside; else NULL.
+
+    The payload is read as the first element of an array with the payload's own
+    hash behind it. Only if the second element is that hash did nothing else
+    follow the object, nor did it close the array.
+    """
+    text = value.cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    mark = F.xxhash64(value).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == mark)
+    return F.when(text.rlike(r"^\s*\{") & F.is_valid_utf8(text) & alone, F.get(elements, F.lit(0)))
+
+
+EVENT_FIELDS = ["type", "name", "location", "ts"]
+
+
+def check_event_fields(msgs: DataFrame, expected: list[str] = EVENT_FIELDS) -> DataFrame:
+    """Compare each event's own top-level fields with the ``expected`` ones, whatever their values.
+
+    Adds ``status`` ('ok' or 'error'), ``missing_fields`` in the order of
+    ``expected``, ``extra_fields`` ascending, and a ``reason`` for errors.
+    Payloads that are not one JSON object have NULL lists.
+    """
+    names = F.array_distinct(F.json_object_keys(one_json_object(F.col("msg_value"))))
+    known = F.array(*map(F.lit, expected))
+    checked = _parsed_once(msgs, [names.alias("_names")]).select(
+        "*", F.array_except(known, "_names").alias("missing_fields"), F.array_sort(F.array_except("_names", known)).alias("extra_fields"))
+    reason = (F.when(F.col("_names").isNull(), F.lit("payload is not a JSON object"))
+              .when((F.size("missing_fields") > 0) | (F.size("extra_fields") > 0), F.concat(
+                  F.lit("missing: "), F.array_join("missing_fields", ", "), F.lit("; not expected: "), F.array_join("extra_fields", ", "))))
+    return checked.withColumn("reason", reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), "ok").otherwise("error")).drop("_names")
+
+
 def parse_events(msgs: DataFrame) -> DataFrame:
     """Type JSON event payloads and classify failures.
 
@@ -58,21 +96,17 @@ def parse_events(msgs: DataFrame) -> DataFrame:
     is missing or not ``yyyy-MM-dd HH:mm:ss`` is a PARTITION_TIMESTAMP_ERROR. Of
     repeated keys the last one counts.
     """
-    # In an array, text behind the payload's first value is a fault or a further element.
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.from_json(F.concat(F.lit("["), value_text(), F.lit(",true]")), "array<string>", strict)
-    fields = F.from_json(F.get("_values", F.lit(0)), "type string, name string, location string, ts string")
-    is_object = value_text().rlike(r"^\s*\{") & (F.size("_values") == 2) & (F.get("_values", F.lit(1)) == "true")
-    event = msgs.withColumn("_values", values).withColumn("_event", fields)
+    fields = F.from_json("_object", "type string, name string, location string, ts string")
+    event = msgs.withColumn("_object", one_json_object(F.col("msg_value"))).withColumn("_event", fields)
     raw_type = F.col("_event.type")
     parsed = _parsed_once(event, [
-        F.coalesce(is_object, F.lit(False)).alias("_is_object"),
+        F.col("_object").isNotNull().alias("_is_object"),
         F.when(raw_type.isin(*EVENT_TYPES), raw_type).otherwise(F.lit(DEFAULT_EVENT_TYPE)).alias("msg_type"),
         F.col("_event.name").alias("name"),
         F.col("_event.location").alias("location"),
         F.try_to_timestamp("_event.ts", F.lit(EVENT_TS_FORMAT)).alias("event_ts"),
         F.col("_event.ts").alias("_ts_text"),
-    ]).drop("_values", "_event")
+    ]).drop("_object", "_event")
     error_type = (F.when(~F.col("_is_object"), F.lit(TRANSFORMATION_ERROR))
                   .when(F.col("event_ts").isNull(), F.lit(PARTITION_TIMESTAMP_ERROR)))
     reason = (F.when(F.col("msg_value").isNull(), F.lit("payload is null"))
@@ -115,6 +149,8 @@ def event_json(parsed_good: DataFrame) -> Column:
 def parse_user_log(msgs: DataFrame) -> DataFrame:
     """Split ``user_id;time;event`` lines; ``valid`` marks three fields and a real time.
 
+    The event is stored with the word "event" behind it.
+
     The time is parsed strictly (no rollover of impossible dates or hours) as
     ``yyyy-MM-dd HH:mm:ss`` or else ``yyyy-MM-dd'T'HH:mm:ss``.
     """
@@ -127,7 +163,7 @@ def parse_user_log(msgs: DataFrame) -> DataFrame:
         "*",
         F.when(n_fields == 3, F.trim(parts.getItem(0))).alias("user_id"),
         F.when(n_fields == 3, time).alias("time"),
-        F.when(n_fields == 3, F.trim(parts.getItem(2))).alias("event"),
+        F.when(n_fields == 3, F.concat(F.trim(parts.getItem(2)), F.lit(" event"))).alias("event"),
         n_fields.alias("_n_fields"),
     )
     reason = (F.when(F.col("msg_value").isNull(), F.lit("line is null"))
@@ -138,6 +174,11 @@ def parse_user_log(msgs: DataFrame) -> DataFrame:
         "valid", F.col("reject_reason").isNull()).drop("_n_fields")
 
 
+def latest_log_lines(lines: DataFrame) -> DataFrame:
+    """The event of each user and time: that of the message logged last."""
+    return latest_by_key(lines, ["user_id", "time"], ["log_ts", "part_id", "msg_offset"], ["event"])
+
+
 WEB_HIT_COLUMNS = ["userid", "eventtype", "page_url", "page_title", "timestamp",
                    "user_timestamp", "domain", "date_id", "hour"]
 

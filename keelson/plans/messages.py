@@ -116,6 +116,19 @@ def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.read(spark).select(*M.DEAD_LETTER_COLUMNS)
 
 
+def event_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each event lacks, and which it has beside the expected ones.
+
+    Events with exactly the expected fields and those that fail, with the
+    reason, are written to folders of their own.
+    """
+    checked = M.check_event_fields(M.distinct_positions(M.of_topic(Tables(spark, data_dir)["messages"], "events")))
+    out = scratch_path(spark, "event_field_check")
+    checked.select("part_id", "msg_offset", "msg_value", "status", "missing_fields", "extra_fields", "reason").write.partitionBy(
+        "status").parquet(out)
+    return spark.read.parquet(out).select("part_id", "msg_offset", "status", "missing_fields", "extra_fields")
+
+
 def event_json_export(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
     """Publish each good event as a JSON message keyed by its user.
 
@@ -267,15 +280,16 @@ def radio_play_counts(spark: SparkSession, data_dir: str, artist: str = "The Qui
     return latest_by_key(table.read(spark), ["radio", "artist", "title"], ["batch_id"], ["n"])
 
 
-CLICK_FIELDS = {"uid": "string", "click_count": "double"}
+CLICK_FIELDS = {"uid": "string", "click_count": "variant"}
 
 
-def clicks(msgs: DataFrame) -> DataFrame:
-    """Valid click messages: JSON with a uid and a numeric click_count."""
-    parsed = M.parse_json_fields(msgs, {"uid": "string", "click_count": "variant"})
+def valid_clicks(msgs: DataFrame, further: dict[str, str] | None = None) -> DataFrame:
+    """Valid click messages: JSON with a uid and a numeric click_count, and ``further`` typed fields."""
+    further = further or {}
+    parsed = M.parse_json_fields(msgs, CLICK_FIELDS | further)
     count = F.when(M.is_json_number(F.col("click_count")),
                    F.col("click_count").cast("double")).alias("click_count")
-    return parsed.select(*msgs.columns, "uid", count) \
+    return parsed.select(*msgs.columns, "uid", count, *further) \
         .filter(F.col("uid").isNotNull() & F.col("click_count").isNotNull())
 
 
@@ -286,7 +300,7 @@ def click_totals(spark: SparkSession, data_dir: str, files_per_batch: int | None
     table = BatchFolders(os.path.join(root, "totals"))
     stream = dedupe_positions(message_stream(spark, tables.path("messages"), topics=["user.clicks"],
                                              max_files_per_trigger=files_per_batch))
-    totals = clicks(stream).groupBy("uid").agg(F.sum("click_count").alias("total_clicks"))
+    totals = valid_clicks(stream).groupBy("uid").agg(F.sum("click_count").alias("total_clicks"))
     run_available(totals, os.path.join(root, "_checkpoint"),
                   lambda batch, batch_id: table.write(batch, batch_id), output_mode="update")
     return latest_by_key(table.read(spark), ["uid"], ["batch_id"], ["total_clicks"])
@@ -299,7 +313,7 @@ def click_batch_sums(spark: SparkSession, data_dir: str, files_per_batch: int |
     table = BatchFolders(os.path.join(root, "sums"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = clicks(batch).groupBy("uid").agg(F.sum("click_count").alias("batch_clicks"))
+        sums = valid_clicks(batch).groupBy("uid").agg(F.sum("click_count").alias("batch_clicks"))
         table.write(sums, batch_id)
 
     stream = dedupe_positions(message_stream(spark, tables.path("messages"), topics=["user.clicks"],
@@ -350,7 +364,7 @@ def user_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = M.parse_user_log(batch).persist()
         store.write(parsed.filter("valid").select(
-            "user_id", "time", F.concat(F.col("event"), F.lit(" event")).alias("event"),
+            "user_id", "time", "event",
             "log_ts", "part_id", "msg_offset"), batch_id)
         rejects.write(parsed.filter(~F.col("valid")).select(
             *M.POSITION, "msg_value", F.col("reject_reason").alias("reason")), batch_id)
@@ -358,8 +372,7 @@ def user_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = dedupe_positions(message_stream(spark, tables.path("messages"), topics=["user.log"]))
     run_available(stream, os.path.join(root, "_checkpoint"), upsert)
-    return latest_by_key(store.read(spark), ["user_id", "time"], ["log_ts", "part_id", "msg_offset"],
-                         ["event"])
+    return M.latest_log_lines(store.read(spark))
 
 
 def web_hits_flatten_load(spark: SparkSession, data_dir: str) -> DataFrame:
