@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.binary import decode_long_be, encode_long_be, java_bytes_hash
+from keelson.functions.binary import decode_long_be, encode_long_be, from_bytes, java_bytes_hash, to_bytes
 
 COORD = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = COORD + ["version", "cell_value"]
@@ -62,6 +62,21 @@ def cells_as_of(cells: DataFrame, at: int | None = None, min_version: int | None
             .filter(F.col("_n") <= max_versions).drop("_n"))
 
 
+def changes_between(cells: DataFrame, start: int, end: int) -> DataFrame:
+    """What must be written over the table's state at ``start`` to give that at ``end``.
+
+    The state at a time has the newest cell below it. Coordinates without a cell
+    at ``start`` are inserts (I), those with another value updates (U); a newer
+    version of an equal value is no change.
+    """
+    newest = F.struct("version", "cell_value")
+    states = cells.filter(F.col("version") < end).groupBy(*COORD).agg(
+        F.max(F.when(F.col("version") < start, newest)).alias("old"), F.max(newest).alias("new"))
+    return states.filter(~F.col("old.cell_value").eqNullSafe(F.col("new.cell_value")) & (F.col("new.version") >= start)).select(
+        *COORD, F.when(F.col("old").isNull(), "I").otherwise("U").alias("change"), F.col("old.cell_value").alias("old_value"),
+        F.col("new.cell_value").alias("new_value"), F.col("new.version").alias("version"))
+
+
 def key_range(cells: DataFrame, start: str | None = None, stop: str | None = None,
               prefix: str | None = None) -> DataFrame:
     """Rows with start <= row_key < stop (and/or a key prefix); pushes down to Parquet."""
@@ -116,7 +131,7 @@ def be_long(value: Column) -> Column:
 def decimal_text_long(value: Column) -> Column:
     """A cell value holding an integer written as canonical decimal text; else NULL."""
     text = utf8(value)
-    return F.when(text.rlike(r"^-?(0|[1-9][0-9]*)$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^(0|-?[1-9][0-9]*)\z"), text.try_cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -183,6 +198,24 @@ def encoded_cells(typed: DataFrame, text_families: Sequence[str], long_families:
 # Writing rows as cells.
 # --------------------------------------------------------------------------
 
+def to_binary_cells(df: DataFrame, key: str, columns: Sequence[str], family: str, version: int) -> DataFrame:
+    """Typed rows to cells whose key and values are bytes, by the types of their columns.
+
+    A NULL has no cell, an empty text has an empty one.
+    """
+    types = dict(df.dtypes)
+    values = F.array(*(F.struct(F.lit(c).alias("qualifier"), to_bytes(F.col(c), types[c]).alias("cell_value")) for c in columns))
+    return df.select(to_bytes(F.col(key), types[key]).alias("row_key"), F.inline(values)).filter("cell_value IS NOT NULL").select(
+        "row_key", F.lit(family).alias("family"), "qualifier", F.lit(version).cast("bigint").alias("version"), "cell_value")
+
+
+def from_binary_cells(cells: DataFrame, key: str, types: dict[str, str]) -> DataFrame:
+    """The inverse of ``to_binary_cells``; ``types`` names the type of the key and of each column."""
+    found = cells.groupBy("row_key").agg(*(
+        F.max(F.when(F.col("qualifier") == c, F.struct("version", "cell_value")))["cell_value"].alias(c) for c in types if c != key))
+    return found.withColumnRenamed("row_key", key).select(*(from_bytes(F.col(c), t).alias(c) for c, t in types.items()))
+
+
 def to_cells(df: DataFrame, key: str, columns: Sequence[str], family: str, version: int | Column,
              value_name: str = "value") -> DataFrame:
     """Wide rows to cells: one cell per non-empty value, qualifier = column name.

@@ -2,8 +2,8 @@
 
 A pipeline registers each extract as a temp view, runs its SQL transforms in
 the declared order (each becomes a view the next can read), evaluates the
-quality checks attached to extracts and transforms, and only then writes the
-loads. Parameters are passed to ``spark.sql`` as named markers (``:run_date``),
+quality checks attached to extracts and transforms, and writes the loads only if
+all of them passed. Parameters are passed to ``spark.sql`` as named markers (``:run_date``),
 never spliced into the text. Everything stays lazy until a check or a load
 needs it, so transforms no load depends on are never computed.
 """
@@ -41,6 +41,7 @@ class PipelineResult:
     views: dict[str, DataFrame] = field(default_factory=dict)
     checks: dict[str, DataFrame] = field(default_factory=dict)
     loaded: dict[str, str] = field(default_factory=dict)
+    failed: list[str] = field(default_factory=list)
 
 
 def default_params(today: dt.date | None = None) -> dict[str, object]:
@@ -60,18 +61,16 @@ def _sql(spark: SparkSession, text: str, params: dict[str, object]) -> DataFrame
     return spark.sql(text, args=used) if used else spark.sql(text)
 
 
-def _gate(spark: SparkSession, named_checks: dict[str, DataFrame]) -> None:
-    """Evaluate several check tables in one job and raise on any failure."""
+def _failures(named_checks: dict[str, DataFrame]) -> list[str]:
+    """Evaluate several check tables in one job and name those that failed."""
     if not named_checks:
-        return
+        return []
     frames = list(named_checks.items())
     union = None
     for name, df in frames:
         tagged = df.selectExpr(f"'{name}' AS step", "check_name", "passed")
         union = tagged if union is None else union.unionByName(tagged)
-    failed = [f"{r.step}.{r.check_name}" for r in union.filter("NOT passed").collect()]
-    if failed:
-        raise QualityCheckError(failed)
+    return [f"{r.step}.{r.check_name}" for r in union.filter("NOT passed").collect()]
 
 
 def run_pipeline(
@@ -81,8 +80,13 @@ def run_pipeline(
     loads: list[Load],
     extract_checks: dict[str, list[Check]] | None = None,
     params: dict[str, object] | None = None,
+    raise_on_failure: bool = True,
 ) -> PipelineResult:
-    """Run a declared pipeline; a failed check stops it before any write."""
+    """Run a declared pipeline; after a failed check nothing is written.
+
+    The failed checks are raised, or with ``raise_on_failure=False`` only named
+    in the result, whose views then still hold all transforms.
+    """
     params = {**default_params(), **(params or {})}
     result = PipelineResult()
     for name, df in extracts.items():
@@ -90,8 +94,10 @@ def run_pipeline(
         result.views[name] = df
     pre = {name: run_checks(result.views[name], list(checks))
            for name, checks in (extract_checks or {}).items() if checks}
-    _gate(spark, pre)
     result.checks.update(pre)
+    result.failed += _failures(pre)
+    if result.failed and raise_on_failure:
+        raise QualityCheckError(result.failed)
 
     for step in transforms:
         df = _sql(spark, step.sql, params)
@@ -100,10 +106,12 @@ def run_pipeline(
         df.createOrReplaceTempView(step.name)
         result.views[step.name] = df
     post = {s.name: run_checks(result.views[s.name], list(s.checks)) for s in transforms if s.checks}
-    _gate(spark, post)
     result.checks.update(post)
+    result.failed += _failures(post)
+    if result.failed and raise_on_failure:
+        raise QualityCheckError(result.failed)
 
-    for load in loads:
+    for load in loads if not result.failed else []:
         writer = result.views[load.source].write.mode(load.mode).format(load.fmt)
         if load.partition_by:
             writer = writer.partitionBy(*load.partition_by)

@@ -60,3 +60,45 @@ def sessions(rows: DataFrame, key: str, at: str, gap_seconds: int, counted: Sequ
         *counted, *any_of)
     parts = _grouped_by_gap(points, [key, "_stretch"], gap_seconds, merged)
     return _grouped_by_gap(parts.drop("_stretch"), [key], gap_seconds, merged)
+
+
+def flagged_runs(rows: DataFrame, key: str, at: str, flag: str, value: str, stretch_seconds: int = 7 * 86_400) -> DataFrame:
+    """Longest runs of rows with a true ``flag`` that follow each other in the order of ``at`` within a ``key``.
+
+    ``at`` is unique within a key. Returns ``key``, the times ``start`` and
+    ``end`` of a run's first and last row, that of the ``next`` row behind it,
+    its number of rows ``n`` and the ``least`` value of ``value``.
+    """
+    part = Window.partitionBy(key, "stretch").orderBy(at)
+    changes = (F.col(flag) != F.lag(flag).over(part)).cast("int")
+    runs = rows.withColumn("stretch", F.floor(F.unix_seconds(at) / stretch_seconds)).withColumn("_new", F.coalesce(changes, F.lit(0))) \
+        .withColumn("run", F.sum("_new").over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .groupBy(key, "stretch", "run", flag).agg(
+            F.min(at).alias("start"), F.max(at).alias("end"), F.count(F.lit(1)).alias("n"), F.min(value).alias("least"))
+    runs = runs.withColumn("next", F.lead("start").over(Window.partitionBy(key, "stretch").orderBy("run")))
+    columns = [key, "start", "end", "next", "n", "least"]
+    inner = runs.filter((F.col("run") > 0) & F.col("next").isNotNull())
+    # Only the first and last run of a stretch may go on in another one.
+    along = Window.partitionBy(key).orderBy("start")
+    edges = runs.filter((F.col("run") == 0) | F.col("next").isNull())
+    goes_on = F.col(flag) & F.lag(flag).over(along) & (F.lag("stretch").over(along) != F.col("stretch"))
+    edges = edges.withColumns({"_new": (~F.coalesce(goes_on, F.lit(False))).cast("int"), "next": F.coalesce("next", F.lead("start").over(along))})
+    joined = edges.withColumn("_run", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .filter(flag).groupBy(key, "_run").agg(
+            F.max_by("next", "start").alias("next"), F.min("start").alias("start"), F.max("end").alias("end"),
+            F.sum("n").alias("n"), F.min("least").alias("least"))
+    return inner.filter(flag).select(*columns).unionByName(joined.select(*columns))
+
+
+def with_history(rows: DataFrame, key: str, at: str, seconds: int, measures: dict[str, Column]) -> DataFrame:
+    """Add aggregates over the rows of the same ``key`` in the ``seconds`` before each row, itself not included.
+
+    Each row also goes to the next stretch of that length, as history only, so a
+    key's rows are spread over as many tasks as it has stretches.
+    """
+    second = F.unix_seconds(at)
+    stretches = F.array(F.struct(F.floor(second / seconds).alias("_stretch"), F.lit(True).alias("_own")),
+                        F.struct((F.floor(second / seconds) + 1).alias("_stretch"), F.lit(False).alias("_own")))
+    before = Window.partitionBy(key, "_stretch").orderBy("_second").rangeBetween(-seconds, -1)
+    placed = rows.select("*", second.alias("_second"), F.inline(stretches))
+    return placed.withColumns({name: measure.over(before) for name, measure in measures.items()}).filter("_own").drop("_own", "_stretch", "_second")

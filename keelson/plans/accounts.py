@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.cdc import latest_per_key, parse_csv_lines, snapshot_diff
+from keelson.operators.cdc import latest_per_key, parse_csv_lines, snapshot_diff, snapshot_history
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
 
@@ -55,3 +55,17 @@ def account_cdc_import(spark: SparkSession, data_dir: str, old_day: dt.date = OL
     parsed.unpersist()
     schema = "customer_id string, name string, address string, cdc string"
     return spark.read.schema(schema).option("header", "true").option("nullValue", CSV_NULL).csv(changes_path)
+
+
+def account_history(spark: SparkSession, data_dir: str, old_day: dt.date = OLD_DAY, new_day: dt.date = NEW_DAY) -> DataFrame:
+    """Every version of each account's name and address with the dates between which it held.
+
+    The history is derived from both snapshots, so loading one again changes
+    nothing. Faulty lines go to a folder of their own.
+    """
+    parsed = parsed_lines(Tables(spark, data_dir)["account_snapshots"])
+    root = scratch_path(spark, "account_history")
+    history = snapshot_history(accounts_of(parsed, new_day), accounts_of(parsed, old_day), "customer_id", new_day, old_day)
+    history.write.parquet(os.path.join(root, "versions"))
+    quarantine(parsed).write.parquet(os.path.join(root, "faulty"))
+    return spark.read.parquet(os.path.join(root, "versions"))

@@ -53,6 +53,32 @@ def cells_time_travel(spark: SparkSession, data_dir: str, min_version: int = 174
     return C.cells_as_of(_cells(spark, data_dir), min_version=min_version, max_version=max_version)
 
 
+def cells_incremental_export(spark: SparkSession, data_dir: str, start: int = 1741478400000, end: int = 1742083200000) -> DataFrame:
+    """What changed between two times, written for a store that holds the earlier state."""
+    out = scratch_path(spark, "cells_incremental_export")
+    C.changes_between(_cells(spark, data_dir), start, end).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+CUSTOMER_COLUMNS = ["c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
+
+
+def customer_binary_cells(spark: SparkSession, data_dir: str, version: int = 1740787200000) -> DataFrame:
+    """The customers as binary cells, written sorted by key, read back and compared with the table."""
+    customers = Tables(spark, data_dir)["customer"].select("c_custkey", *CUSTOMER_COLUMNS)
+    out = scratch_path(spark, "customer_binary_cells")
+    C.bulk_load(C.to_binary_cells(customers, "c_custkey", CUSTOMER_COLUMNS, "info", version), out)
+    written = spark.read.parquet(out)
+    back = C.from_binary_cells(written, "c_custkey", dict(customers.dtypes)).alias("back")
+    same = F.lit(True)
+    for c in CUSTOMER_COLUMNS:
+        same = same & F.col(f"back.{c}").eqNullSafe(F.col(f"customers.{c}"))
+    changed = customers.alias("customers").join(back, "c_custkey", "left").filter(~same)
+    if not changed.isEmpty():
+        raise ValueError(f"cells under {out} do not give back every customer")
+    return written
+
+
 def cells_version_history(spark: SparkSession, data_dir: str, min_version: int = 1740787200000,
                           max_version: int = 1743465600000, max_versions: int = 3) -> DataFrame:
     """Up to the three newest distinct cells of each coordinate within a version range."""

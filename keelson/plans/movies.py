@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, RFormula
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.times import period_end, period_label, period_start
-from keelson.operators.features import as_array, frequency_index
+from keelson.operators.features import as_array, assemble, frequency_index
 from keelson.operators.quality import report
 from keelson.operators.recommend import item_neighbours, item_similarities, latest_ratings, recommend_unseen
 from keelson.operators.relational import join_small_dimension, latest_by_key, numbered_keys, top_k, top_k_per_group
@@ -243,6 +244,24 @@ def rating_prediction(spark: SparkSession, data_dir: str, rank: int = 8, regular
     return predictions
 
 
+def rater_taste_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Raters in ``k`` groups by the share of each genre among the movies they rated."""
+    t = Tables(spark, data_dir)
+    genres = t["movies"].select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+    counts = join_small_dimension(t["ratings"].select("user_id", "movie_id").distinct(), genres, "movie_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n"))
+    names = [r.genre for r in genres.select("genre").distinct().orderBy("genre").collect()]
+    columns = [f"g{i}" for i in range(len(names))]
+    tastes = counts.groupBy("user_id").agg(F.sum("n").alias("total"), *(
+        F.sum(F.when(F.col("genre") == name, F.col("n")).otherwise(0)).alias(c) for name, c in zip(names, columns)))
+    out = scratch_path(spark, "rater_taste_groups")
+    tastes.select("user_id", *((F.col(c) / F.col("total")).alias(c) for c in columns)).write.parquet(out)
+    rows = assemble(spark.read.parquet(out), columns)
+    # Groups are settled when their centres no longer move.
+    model = KMeans(k=k, seed=1, maxIter=200, tol=1e-9, predictionCol="taste_group").fit(rows)
+    return model.transform(rows).select("user_id", "taste_group")
+
+
 def stream_recommend(spark: SparkSession, data_dir: str, neighbours_k: int = 20) -> DataFrame:
     """Keep each user's list current from the rating stream.
 

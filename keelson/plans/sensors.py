@@ -21,11 +21,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
 from keelson.functions.binary import right_pad_bytes, sortable_long, unsortable_long
 from keelson.functions.times import sensor_date, sensor_timestamp
 from keelson.operators import dated
+from keelson.operators.cells import composite_key_range
 from keelson.operators.features import as_array, assemble, vector_stage
 from keelson.operators.quality import Check, enforce, run_checks
 from keelson.operators.relational import join_small_dimension, latest_by_key, latest_non_null_by_key
@@ -80,11 +81,17 @@ def read_pumps_csv(spark: SparkSession, path: str, null_value: str = CSV_NULL) -
     return spark.read.schema(PUMP_SCHEMA).option("header", "true").option("nullValue", null_value).csv(path)
 
 
-def read_sensor_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
+def read_sensor_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                           with_arrival: bool = False):
     """Watch a folder of sensor CSV files; each line parses to the sensor schema.
 
-    The arrival time is the file's modification time and its name is kept.
+    The arrival time is the file's modification time and its name is kept; in
+    files ``with_arrival``, both are the last two fields of each line.
     """
+    if with_arrival:
+        schema = StructType(SENSOR_CSV_SCHEMA.fields + [StructField("file_name", StringType()), StructField("arrived_at", TimestampType())])
+        return file_stream(spark, folder, fmt="csv", schema=schema, max_files_per_trigger=max_files_per_trigger,
+                           options={"nullValue": CSV_NULL})
     stream = file_stream(spark, folder, fmt="csv", schema=SENSOR_CSV_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
     return stream.select("*", F.col("_metadata.file_name").alias("file_name"),
@@ -176,9 +183,10 @@ def _ingest(spark: SparkSession, data_dir: str, name: str) -> SensorIngest:
     return SensorIngest(spark, scratch_path(spark, name)).run(stream)
 
 
-def sensor_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings streamed into the keyed store, one row per pump and minute."""
-    return _ingest(spark, data_dir, "sensor_stream_ingest").readings()
+def sensor_stream_ingest(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Lines of arriving CSV files streamed into the keyed store, one row per pump and minute."""
+    stream = read_sensor_csv_stream(spark, csv_folder, with_arrival=True)
+    return SensorIngest(spark, scratch_path(spark, "sensor_stream_ingest")).run(stream).readings()
 
 
 def sensor_psi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +293,14 @@ def sensor_quality_checks(spark: SparkSession, data_dir: str, fail_on_error: boo
     return report
 
 
+def sensor_key_range_scan(spark: SparkSession, data_dir: str, start: tuple[str, dt.datetime] = ("PMP00005", dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)),
+                          stop: tuple[str, dt.datetime] = ("PMP00008", dt.datetime(2025, 3, 11, tzinfo=dt.timezone.utc))) -> DataFrame:
+    """Pressure readings between two keys of pump and time, the first included, the last not."""
+    keyed = Tables(spark, data_dir)["sensor_readings"].select("resid", sensor_timestamp().alias("reading_ts"), "psi").filter(
+        F.col("reading_ts").isNotNull())
+    return composite_key_range(keyed, ["resid", "reading_ts"], start, stop)
+
+
 def binary_rowkeys(readings: DataFrame) -> DataFrame:
     """Sortable binary keys: resid padded to 10 bytes, then sign-flipped epoch seconds."""
     pairs = readings.select("resid", sensor_timestamp().alias("reading_ts")) \
@@ -467,9 +483,13 @@ def sensor_vector_index(spark: SparkSession, data_dir: str, max_categories: int
     rows = psi_bucket(_with_time_features(feature_rows(spark, data_dir)), "psi_bucket")
     assembled = assemble(rows, ["hz", "weekday", "psi_bucket"])
     model = VectorIndexer(maxCategories=max_categories, inputCol="features", outputCol="indexed").fit(assembled)
-    categorical = sorted(int(k) for k in model.categoryMaps.keys())
-    return model.transform(assembled).select(
-        "row_key", as_array("indexed").alias("indexed"),
+    # The model gives 0 the first index whatever its rank; here the values' order counts.
+    categories = {int(i): sorted(float(v) for v in values) for i, values in dict(model.categoryMaps).items()}
+    categorical = sorted(categories)
+    positions = [F.array_position(F.array(*map(F.lit, categories[i])), F.col("vector")[i]).cast("double") - 1
+                 if i in categories else F.col("vector")[i] for i in range(3)]
+    return assembled.select("row_key", as_array("features").alias("vector")).select(
+        "row_key", F.array(*positions).alias("indexed"),
         F.array(*[F.lit(i) for i in categorical]).cast("array<int>").alias("categorical"))
 
 
@@ -528,7 +548,7 @@ def pump_service_months(spark: SparkSession, data_dir: str, through: dt.date = d
     """One row per pump and month in service, from the month of ``dateinservice`` through ``through``."""
     pumps = Tables(spark, data_dir)["pumps"]
     first = F.trunc(F.try_to_date(F.col("dateinservice"), "M/d/yyyy"), "month")
-    months = pumps.select("resourceid", first.alias("first")).filter(F.col("first").isNotNull()) \
+    months = pumps.select("resourceid", first.alias("first")).filter(F.col("first") <= F.lit(through)) \
         .select("resourceid", "first",
                 F.explode(F.sequence("first", F.lit(through), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     return months.select("resourceid", "month_start", F.date_format("month_start", "yyyy-MM").alias("month_label"),
@@ -553,6 +573,13 @@ stored AS (
   FROM sensor_readings GROUP BY 1)
 """
 
+EXPECTED_SENSOR_KEY_RANGE_SCAN_SQL = """
+WITH r AS (SELECT resid, try_strptime(reading_date || ' ' || reading_time, '%m/%d/%y %H:%M') AS reading_ts, psi FROM sensor_readings)
+SELECT * FROM r WHERE reading_ts IS NOT NULL AND (
+    resid > 'PMP00005' AND resid < 'PMP00008' OR resid = 'PMP00005' AND reading_ts >= TIMESTAMP '2025-03-10'
+    OR resid = 'PMP00008' AND reading_ts < TIMESTAMP '2025-03-11')
+"""
+
 EXPECTED_SENSOR_STREAM_INGEST_SQL = "WITH " + _DUCK_STORED + " SELECT * FROM stored"
 
 _DUCK_ALERTS = f"""

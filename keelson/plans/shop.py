@@ -8,12 +8,15 @@ before multiplying, and sums are 64-bit.
 
 ``client_spending`` runs as a declared pipeline: the three extracts are
 checked for NULLs and negative values before the transform, the mart is
-checked before it is loaded, and the load is a Parquet write. Any failed check
-stops the run before anything is written.
+checked before it is loaded, and the load is a Parquet write. After a failed
+check the mart is still computed and returned, but not loaded.
 """
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from keelson.operators.quality import Check, enforce, not_negative, not_null, ru
 from keelson.session import scratch_path
 from keelson.sources.tables import Tables
 
+_log = logging.getLogger(__name__)
+
 INT_PRICE = "CAST(try_cast(price AS INT) AS BIGINT)"
 INT_QUANTITY = "CAST(try_cast(quantity AS INT) AS BIGINT)"
 
@@ -141,17 +146,24 @@ SELECT * FROM (VALUES
 
 def _mart(spark: SparkSession, data_dir: str, name: str, sql: str,
           result_checks: list[Check], params: dict | None = None) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    out = scratch_path(spark, name)
-    run_pipeline(
+    root = scratch_path(spark, name)
+    out, staged = os.path.join(root, "mart"), os.path.join(root, "transaction")
+    extracts = shop_extracts(Tables(spark, data_dir))
+    # Orders and lines are joined once; the checks and the mart read the result.
+    extracts["transaction"].write.parquet(staged)
+    result = run_pipeline(
         spark,
-        extracts=shop_extracts(tables),
+        extracts=extracts | {"transaction": spark.read.parquet(staged)},
         extract_checks=extract_checks(),
         # The mart is persisted: its checks and its load read one computation.
         transforms=[Transform(name, sql, checks=tuple(result_checks), persist=True)],
         loads=[Load(name, out)],
         params=params,
+        raise_on_failure=False,
     )
+    if result.failed:
+        _log.warning("%s is not loaded; failed checks: %s", name, ", ".join(result.failed))
+        return result.views[name]
     return spark.read.parquet(out)
 
 

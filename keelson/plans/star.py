@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from keelson.functions.random import normal, uniform
 from keelson.functions.times import parse_timestamp, period_end, period_label, period_start
 from keelson.operators.messages import of_topic, value_text
 from keelson.operators.relational import cogroup, join_small_dimension, top_k, top_k_per_group
@@ -620,6 +621,12 @@ SELECT l_orderkey, l_linenumber, -l_quantity AS neg_qty, abs(l_discount - 0.05)
 """
 
 
+def order_random_numbers(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFrame:
+    """A uniform and a normal random number for every order, the same in every run with this seed."""
+    return Tables(spark, data_dir)["orders"].select(
+        "o_orderkey", uniform(seed, "o_orderkey").alias("u"), normal(seed, "o_orderkey").alias("z"))
+
+
 def fn_bitwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bitwise and, or, xor and not on order keys."""
     o = _t(spark, data_dir)["orders"]

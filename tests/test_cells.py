@@ -1,8 +1,12 @@
+import math
 import os
+import struct
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from keelson.functions.binary import from_bytes, to_bytes
 from keelson.operators import cells as C
 from keelson.plans import cells as P
 from keelson.session import scratch_path
@@ -187,6 +191,51 @@ def test_typed_cells_encode_back_to_the_same_bytes(spark, data_root):
         "cell_value is not null").count() == 0
 
 
+def test_changes_give_the_later_state(spark, sf, odd):
+    for folder in (sf, odd):
+        start, end = 1741478400000, 1742083200000
+        table = spark.read.parquet(f"{folder}/cells.parquet")
+
+        def state(at):
+            return {tuple(r[:3]): bytes(r.cell_value) for r in C.current_cells(table.filter(f"version < {at}")).collect()}
+
+        before, after = state(start), state(end)
+        changes = P.cells_incremental_export(spark, folder).collect()
+        assert changes and after == before | {tuple(r[:3]): bytes(r.new_value) for r in changes}
+        for r in changes:
+            old = before.get(tuple(r[:3]))
+            assert (r.change, r.old_value) == (("I", None) if old is None else ("U", old)) and old != r.new_value
+        assert P.cells_incremental_export(spark, folder, end, end).count() == 0
+
+
+def test_typed_values_come_back_from_their_bytes(spark):
+    values = {
+        "tinyint": [-128, -1, 0, 127], "smallint": [-32768, -2, 3], "int": [-1 << 31, -1, (1 << 31) - 1], "bigint": [-1 << 63, -1, 5],
+        "double": [-0.0, 0.1, math.inf, math.nan, 5e-324], "float": [-0.0, 1.5, -math.inf], "boolean": [True, False], "string": ["", " É ", "x"],
+    }
+    for kind, found in values.items():
+        df = spark.createDataFrame([(v,) for v in [*found, None]], f"v {kind}").coalesce(1).withColumn("b", to_bytes(F.col("v"), kind))
+        rows = df.withColumn("back", from_bytes(F.col("b"), kind)).collect()
+        assert [repr(r.back) for r in rows] == [repr(r.v) for r in rows] and rows[-1].b is None
+        code = {"tinyint": "b", "smallint": "h", "int": "i", "bigint": "q", "double": "d", "float": "f", "boolean": "?"}.get(kind)
+        assert [bytes(r.b) for r in rows[:-1]] == [struct.pack(f">{code}", v) if code else v.encode() for v in found]
+
+
+def test_customers_come_back_from_binary_cells(spark, sf, odd):
+    for folder in (sf, odd):
+        customers = spark.read.parquet(f"{folder}/customer.parquet")
+        got = P.customer_binary_cells(spark, folder).collect()
+        filled = sum(customers.filter(f"{c} IS NOT NULL").count() for c in P.CUSTOMER_COLUMNS)
+        assert len(got) == filled
+        name = {struct.unpack(">q", r.row_key)[0]: bytes(r.cell_value).decode() for r in got if r.qualifier == "c_name"}
+        assert name == {r.c_custkey: r.c_name for r in customers.collect() if r.c_name is not None}
+
+
+@pytest.mark.parametrize("text,number", [("5", 5), ("-5", -5), ("0", 0), ("-0", None), ("5\n", None), ("05", None), ("", None)])
+def test_only_canonical_numbers_decode(spark, text, number):
+    assert spark.createDataFrame([(text.encode(),)], "v binary").select(C.decimal_text_long(F.col("v")).alias("n")).first().n == number
+
+
 def test_composite_key_ranges(spark):
     rows = [(a, b, c) for a in "xyz" for b in range(3) for c in range(3)]
     df = spark.createDataFrame(rows, "a string, b int, c int")

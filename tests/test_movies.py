@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from keelson.operators.recommend import item_neighbours, item_similarities
@@ -109,3 +110,20 @@ def test_unknown_movies_take_no_rank(spark, tmp_path):
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert [tuple(r) for r in P.segment_top_movies(spark, str(tmp_path)).collect()] == [(25, 1, 6, "Known", 1)]
+
+
+def test_taste_groups_are_near_their_centres(spark, sf):
+    genres = {r.movie_id: r.genres.split("|") for r in spark.read.parquet(f"{sf}/movies.parquet").collect()}
+    names = sorted({g for found in genres.values() for g in found})
+    tastes = {}
+    for r in spark.read.parquet(f"{sf}/ratings.parquet").select("user_id", "movie_id").distinct().collect():
+        for genre in genres.get(r.movie_id, []):
+            tastes.setdefault(r.user_id, np.zeros(len(names)))[names.index(genre)] += 1
+    group = {r.user_id: r.taste_group for r in P.rater_taste_groups(spark, sf).collect()}
+    assert set(group) == set(tastes) and set(group.values()) == set(range(5))
+    rows = np.array([tastes[u] / tastes[u].sum() for u in group])
+    own = np.array(list(group.values()))
+    centres = np.array([rows[own == g].mean(axis=0) for g in range(5)])
+    distances = ((rows[:, None] - centres) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) != own).mean() <= 0.02
+    assert distances[np.arange(len(own)), own].sum() <= 0.95 * ((rows - rows.mean(axis=0)) ** 2).sum()

@@ -1,15 +1,18 @@
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
 
+from keelson.plans import pressure
 from keelson.plans import sensors as P
+from keelson.operators.temporal import flagged_runs
 from keelson.session import scratch_path
+from keelson.sources import files
 from oracle import assert_same_rows, duckdb_rows
 
 EXACT = [
-    ("sensor_stream_ingest", P.EXPECTED_SENSOR_STREAM_INGEST_SQL),
     ("sensor_psi_alerts", P.EXPECTED_SENSOR_PSI_ALERTS_SQL),
     ("sensor_alert_dispatch", P.EXPECTED_SENSOR_ALERT_DISPATCH_SQL),
     ("sensor_daily_stats", P.EXPECTED_SENSOR_DAILY_STATS_SQL),
@@ -21,6 +24,12 @@ EXACT = [
     ("pump_type_index", P.EXPECTED_PUMP_TYPE_INDEX_SQL),
     ("sensor_psi_buckets", P.EXPECTED_SENSOR_PSI_BUCKETS_SQL),
     ("sensor_elementwise", P.EXPECTED_SENSOR_ELEMENTWISE_SQL),
+    ("sensor_key_range_scan", P.EXPECTED_SENSOR_KEY_RANGE_SCAN_SQL),
+]
+PRESSURE = [
+    ("sensor_pressure_incidents", pressure.EXPECTED_SENSOR_PRESSURE_INCIDENTS_SQL),
+    ("sensor_pressure_anomalies", pressure.EXPECTED_SENSOR_PRESSURE_ANOMALIES_SQL),
+    ("sensor_stats_restatement", pressure.EXPECTED_SENSOR_STATS_RESTATEMENT_SQL),
 ]
 
 
@@ -30,6 +39,41 @@ def test_sensor_job_matches_duckdb(spark, sf, odd, name, sql):
         assert_same_rows(getattr(P, name)(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize("name,sql", PRESSURE, ids=[n for n, _ in PRESSURE])
+def test_pressure_job_matches_duckdb(spark, sf, odd, name, sql):
+    for folder in (sf, odd):
+        # Figures that are rounded to six decimals may differ in the last one.
+        assert_same_rows(getattr(pressure, name)(spark, folder), folder, sql, digits=5 if "anomalies" in name else 8)
+
+
+@pytest.mark.parametrize("stretch", [60, 600, 10 ** 6])
+def test_runs_go_on_across_stretches(spark, stretch):
+    draw = random.Random(stretch)
+    flags = [draw.random() < 0.7 for _ in range(200)]
+    at = [dt.datetime(2025, 3, 1) + dt.timedelta(seconds=17 * i) for i in range(len(flags))]
+    rows = spark.createDataFrame([("p", t, f, float(i)) for i, (t, f) in enumerate(zip(at, flags))], "k string, at timestamp, f boolean, v double")
+    expected, start = [], None
+    for i, flag in enumerate([*flags, False]):
+        if flag and start is None:
+            start = i
+        if not flag and start is not None:
+            expected.append(("p", at[start], at[i - 1], at[i] if i < len(at) else None, i - start, float(start)))
+            start = None
+    assert sorted(map(tuple, flagged_runs(rows, "k", "at", "f", "v", stretch).collect())) == expected
+
+
+def test_ingest_from_csv_files(spark, sf, tmp_path):
+    readings = spark.read.parquet(f"{sf}/sensor_readings.parquet").select("resid", "reading_date", "reading_time", *P.MEASURES, "file_name", "arrived_at")
+    files.write_csv(readings, str(tmp_path / "csv"), header=False, null_value=P.CSV_NULL)
+    assert_same_rows(P.sensor_stream_ingest(spark, str(tmp_path / "csv")), sf, P.EXPECTED_SENSOR_STREAM_INGEST_SQL)
+
+
+def test_pumps_that_start_later_have_no_months(spark, tmp_path):
+    spark.createDataFrame([("a", "2/20/2025"), ("b", "4/1/2025"), ("c", "")], "resourceid string, dateinservice string").write.parquet(
+        str(tmp_path / "pumps.parquet"))
+    assert sorted((r.resourceid, r.month_label) for r in P.pump_service_months(spark, str(tmp_path)).collect()) == [("a", "2025-02"), ("a", "2025-03")]
+
+
 def test_enrich_with_pumps_read_from_csv(spark, odd, tmp_path):
     pumps_csv = str(tmp_path / "pumps")
     spark.read.parquet(f"{odd}/pumps.parquet").write.option("header", "true").option("nullValue", "\\N").csv(pumps_csv)
@@ -178,6 +222,15 @@ def test_vector_index_and_feature_slice(spark, sf):
         assert r.sliced == [r.assembled[0], r.assembled[4], r.assembled[7]]
 
 
+def test_categories_are_indexed_in_the_order_of_their_values(spark, sf, monkeypatch):
+    rows = spark.createDataFrame([(str(i), float(v), float(i), 0.0) for i, v in enumerate([-1, 0, 1, 0, 5, -7] * 2)], "row_key string, hz double, weekday double, psi_bucket double")
+    monkeypatch.setattr(P, "feature_rows", lambda spark, folder: rows)
+    monkeypatch.setattr(P, "_with_time_features", lambda df: df)
+    monkeypatch.setattr(P, "psi_bucket", lambda df, name: df)
+    got = {r.row_key: (r.indexed, r.categorical) for r in P.sensor_vector_index(spark, sf).collect()}
+    assert got == {str(i): ([v, float(i), 0.0], [0, 2]) for i, v in enumerate([1.0, 2.0, 3.0, 2.0, 4.0, 0.0] * 2)}
+
+
 def test_chisq_picks_a_feature_with_consistent_values(spark, sf):
     rows = P.sensor_chisq_select(spark, sf).collect()
     assert len({r.selected_feature for r in rows}) == 1

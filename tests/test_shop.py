@@ -27,5 +27,17 @@ def test_extract_checks_stop_the_load_on_odd_rows(spark, odd):
     report = shop.shop_extract_checks(spark, odd, fail_on_error=False)
     assert_same_rows(report, odd, shop.EXPECTED_SHOP_EXTRACT_CHECKS_SQL)
     with pytest.raises(QualityCheckError) as err:
-        shop.client_spending(spark, odd)
-    assert "client.client_name_not_null" in str(err.value)
+        shop.shop_extract_checks(spark, odd)
+    assert "client_name_not_null" in str(err.value)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("client_spending", shop.EXPECTED_CLIENT_SPENDING_SQL),
+    ("item_purchase", shop.EXPECTED_ITEM_PURCHASE_SQL),
+    ("segment_purchase", shop.EXPECTED_SEGMENT_PURCHASE_SQL),
+])
+def test_marts_are_whole_but_not_loaded_after_a_failed_check(spark, odd, caplog, monkeypatch, tmp_path, name, sql):
+    monkeypatch.setattr(shop, "scratch_path", lambda spark, name: str(tmp_path / name))
+    assert_same_rows(getattr(shop, name)(spark, odd), odd, sql)
+    assert "client.client_name_not_null" in caplog.text
+    assert not (tmp_path / name / "mart").exists()

@@ -78,3 +78,9 @@ def test_warehouse_dispositions(spark, tmp_path):
     assert _rows(spark.read.parquet(target).select("k", "day")) == [("c", d2), ("d", d1)]
     with pytest.raises(FileNotFoundError):
         warehouse_load(spark.createDataFrame([("e", d1)], schema), str(tmp_path / "none"), "day", create="never")
+
+
+def test_csv_keeps_outer_spaces(spark, tmp_path):
+    rows = [(" a ", 1), ("b  ", 2), ("  ", 3)]
+    files.write_csv(spark.createDataFrame(rows, "v string, n int"), str(tmp_path / "csv"))
+    assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "csv"), "v string, n int").collect()), key=lambda r: r[1]) == rows

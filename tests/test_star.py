@@ -1,5 +1,6 @@
 import pytest
 
+from keelson.functions.random import normal, uniform
 from keelson.plans import star as P
 from oracle import assert_same_rows
 
@@ -98,3 +99,14 @@ def test_lines_are_sorted_within_partitions(spark, sf):
     assert all(rows == sorted(rows) for rows in parts.values())
     orders = [{key for key, _ in rows} for rows in parts.values()]
     assert sum(map(len, orders)) == len(set().union(*orders))
+
+
+def test_random_numbers_depend_on_key_and_seed_alone(spark, sf):
+    first = P.order_random_numbers(spark, sf)
+    rows = first.toPandas()
+    n = len(rows)
+    assert abs(rows.u.mean() - 0.5) <= 1.5 / n ** 0.5 and rows.u.between(0, 1, inclusive="left").all()
+    assert abs(rows.z.mean()) <= 5 / n ** 0.5 and abs(rows.z.var() - 1) <= 8 / n ** 0.5 and abs(rows.u.corr(rows.z)) <= 5 / n ** 0.5
+    again = spark.read.parquet(f"{sf}/orders.parquet").repartition(13).select("o_orderkey", uniform(5, "o_orderkey").alias("u"), normal(5, "o_orderkey").alias("z"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    assert not set(rows.u) & set(P.order_random_numbers(spark, sf, seed=6).toPandas().u)
