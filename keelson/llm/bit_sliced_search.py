@@ -6,12 +6,14 @@ block come from adding these bitmaps with carry-save adders, which gives the
 scores in bit slices too. The top rows are selected from the most significant
 slice downward, and rows that still tie at the boundary go by the smaller id.
 
-A task joins one block with one group of queries, so it has the same size
-however many vectors or queries there are, or how many vectors are equal.
+A block is shuffled and indexed once, and the queries are sent to it; they are
+answered one after the other, so a task holds one block however many there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 from keelson.session import scratch_path
 from keelson.sources.tables import load_table
 
-#: Vectors in a block of the index, and queries that meet a block in one task.
+#: Vectors in a block of the index.
 BLOCK_ROWS = 1 << 15
-QUERY_GROUP = 256
 SCALE = 256
 _LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -139,12 +140,36 @@ def quantised(vectors: Column) -> Column:
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width), dtype=np.int64)
     for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
+        row[:len(vector)] = vector[:width]
     if ((out == _LEAST) | (out == _MOST)).any():  # where Spark's floor() ends
         raise ValueError(f"components beyond {_MOST / SCALE:.1e} are not supported")
     return out
 
 
+def _answers(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Read each block's vectors, index them, and answer the queries that follow."""
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, held, index, width = None, [], None, 0
+        for batch in batches:
+            for key, rows in batch.groupby(["block", "share", "asked"]):
+                if key[:2] != place:
+                    place, held, index = key[:2], [], None
+                if not key[2]:
+                    held.append(rows)
+                    continue
+                if index is None and held:
+                    block = pd.concat(held)
+                    width = max(map(len, block["v"]))
+                    index, held = SliceIndex(block["vec_id"].to_numpy(), _matrix(block["v"], width)), []
+                if index is not None:
+                    for query_id, query in zip(rows["vec_id"], _matrix(rows["v"], width)):
+                        ids, scores = index.top(query, k, query_id)
+                        yield pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores})
+
+    return answer
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the greatest inner product for each of ``queries``.
 
@@ -167,24 +192,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     prepared(queries).write.parquet(f"{folder}/queries")
     rows, asked = spark.read.parquet(f"{folder}/vectors"), spark.read.parquet(f"{folder}/queries")
     n_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    n_groups = max(1, -(-asked.count() // QUERY_GROUP))
-    block, group = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (n_blocks, n_groups))
-    blocks = rows.select("vec_id", "v", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group"))
-    groups = asked.select("vec_id", "v", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), group.alias("group"))
-
-    def match(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(block) and len(group):
-            width = max(map(len, [*block["v"], *group["v"]]))
-            block = block.sort_values("vec_id")
-            index = SliceIndex(block["vec_id"].to_numpy(), _matrix(block["v"], width))
-            for query_id, query in zip(group["vec_id"], _matrix(group["v"], width)):
-                ids, scores = index.top(query, k, query_id)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    tops = blocks.groupBy("block", "group").cogroup(groups.groupBy("block", "group")).applyInPandas(
-        match, "query_id bigint, vec_id bigint, score bigint")
+    # A few blocks are given to several tasks each, so that all cores have work.
+    n_shares = -(-spark.sparkContext.defaultParallelism // n_blocks)
+    places = {"block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"), "share": F.pmod(F.xxhash64("vec_id"), F.lit(n_shares)).cast("int")}
+    indexed = rows.select("vec_id", "v", places["block"].alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share"), F.lit(0).alias("asked"))
+    asking = asked.select("vec_id", "v", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), places["share"].alias("share"), F.lit(1).alias("asked"))
+    keys = ["block", "share"]
+    tops = indexed.unionByName(asking).repartition(n_blocks * n_shares, *keys).sortWithinPartitions(*keys, "asked", "vec_id").mapInPandas(
+        _answers(k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return tops.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

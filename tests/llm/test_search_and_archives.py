@@ -25,7 +25,6 @@ def brute_top(rows, k):
 
 def test_search_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(bit_sliced_search, "BLOCK_ROWS", 64)
-    monkeypatch.setattr(bit_sliced_search, "QUERY_GROUP", 3)
     random = np.random.default_rng(1)
     rows = [(i, [float(x) for x in random.integers(-2, 3, 3)]) for i in range(300)]
     rows += [(-100, [1.0]), (7, [0.0, 0.0, 9.0]), (None, [1.0]), (900, None), (901, [math.nan]), (902, [None, 1.0]), (950, [])]
