@@ -4,9 +4,11 @@
    words. Summing these lists gives the number of occurrences of every word.
 2. Words frequent enough to be part of a phrase get an id each, which is joined
    to the slices' lists; no task needs the whole vocabulary.
-3. Each task counts the n-grams of its slices in counting quotient filters. The
-   filters are split into shards by their quotients, and those of equal shards
-   merged: n-grams are spread evenly, however often one occurs.
+3. The n-grams of each slice are counted in counting quotient filters, two words
+   first, then longer ones. Filters are split into shards by their quotients, and
+   those of equal shards merged: n-grams are spread evenly, however often one
+   occurs. Each slice is told which of its n-grams are frequent and goes on with
+   the stretches that these cover, since only there longer phrases can be.
 4. What is frequent enough is scored against its parts with Spark's decimals.
 """
 
@@ -17,11 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm import quotient_filters as Q
+from keelson.llm.near_duplicates import gather
+from keelson.operators.relational import join_small_dimension
 from keelson.session import scratch_path
 from keelson.sources.tables import load_table
 
@@ -31,8 +36,7 @@ PHRASES = 2000
 
 #: Bytes of text in a slice; a piece of text without punctuation is never cut.
 SLICE = 1 << 22
-#: Words whose n-grams a task counts together, and those that fall to one shard of all filters.
-WINDOW = 1 << 21
+#: Words of the corpus for which there is one shard of the filters.
 SHARD = 1 << 20
 #: Tasks that number the frequent words.
 NUMBERED_PARTS = 64
@@ -45,6 +49,17 @@ _KIND[[0x20, 0x09]] = _BLANK
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Compress numbers: the lowest bytes of all, then the next ones, of which the highest are mostly equal."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(planes)
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    planes, size = zstandard.ZstdDecompressor().decompress(data), np.dtype(kind).itemsize
+    return np.frombuffer(planes, dtype=np.uint8).reshape(size, len(planes) // size).T.copy().view(kind).ravel()
+
+
 SLICE_SCHEMA = "slice bigint, codes binary, langs array<string>, words array<string>, counts array<bigint>"
 
 
@@ -59,14 +74,14 @@ def read_slice(data: np.ndarray, texts: np.ndarray, langs: np.ndarray) -> tuple[
     fresh = np.zeros(len(data), dtype=bool)
     fresh[texts[texts < len(data)]] = True
     starts = np.flatnonzero(inside & (fresh | ~np.concatenate([[False], inside[:-1]])))
-    offsets = np.cumsum(inside, dtype=np.int64)
-    offsets = np.append(offsets[starts] - 1, offsets[-1] if len(offsets) else 0)
+    places = np.cumsum(inside, dtype=np.int32 if len(data) < 1 << 31 else np.int64)
+    offsets = np.append(places[starts] - 1, places[-1:]).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), len(starts),
                                   [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])]).dictionary_encode()
     of_text = langs[np.searchsorted(texts, starts, side="right") - 1]
     size = max(1, len(words.dictionary))
     pairs, numbers, counts = np.unique(of_text * size + np.asarray(words.indices), return_inverse=True, return_counts=True)
-    pieces = np.cumsum(fresh | (kinds == _BREAK))[starts]
+    pieces = np.cumsum(fresh | (kinds == _BREAK), dtype=places.dtype)[starts]
     codes = np.insert(numbers.astype("<i4"), np.flatnonzero(np.diff(pieces)) + 1, -1)
     return codes, words.dictionary.take(pa.array(pairs % size)), pairs // size, counts
 
@@ -93,7 +108,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data[start:stop], np.maximum(offsets[first:last] - start, 0), of_text[first:last])
             if len(codes):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([codes.tobytes()], pa.binary()),
+                    [pa.array([number]), pa.array([to_planes(codes)], pa.binary()),
                      *(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in (
                          langs.dictionary.take(pa.array(of_word)).cast(pa.string()), words.cast(pa.string()), pa.array(counts)))],
                     ["slice", "codes", "langs", "words", "counts"])
@@ -101,62 +116,118 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = stop
 
 
-def _filters(bits: int, shard_bits: int, longest: int):
-    """Count the n-grams of slices, a filter for each length and shard."""
-
-    def count(ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        fits = ids >= 0
-        for n in range(2, longest + 1):
-            fits = fits[:-1] & (ids[n - 1:] >= 0)
-            starts = np.flatnonzero(fits)
-            grams = Q.Grams(n, bits)
-            columns, counts = Q.count_equal(grams.permute(grams.pack([ids[starts + i] for i in range(n)])))
-            used = min(shard_bits, grams.width)
-            shards = (columns[0] >> np.uint64(grams.width - used)).astype(np.int64)
-            heads = np.flatnonzero(np.diff(shards, prepend=-1))
-            rows = [{"n": n, "shard": int(shards[a])} | Q.store(grams, used, [c[a:b] for c in columns], counts[a:b])
-                    for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(shards)])]
-            for i in range(0, len(rows), 256):
-                yield pa.RecordBatch.from_pylist(rows[i:i + 256], schema=pa.schema(
-                    [("n", pa.int32()), ("shard", pa.int64()), *((c, pa.binary()) for c in _PARTS)]))
+_PARTS = ["runs", "remainders", "others", "counts", "large"]
+_FILTER_SCHEMA = "slice bigint, shard bigint, " + ", ".join(f"{part} binary" for part in _PARTS)
+
+
+def stretches(ids: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """What n-grams at the ascending ``starts`` cover, with -1 behind each run of them.
+
+    Runs of a single n-gram are left out, as no longer one lies within them.
+    """
+    heads = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+    sizes = np.diff(heads, append=len(starts))
+    heads, sizes = heads[sizes > 1], sizes[sizes > 1] + n
+    out = gather(np.append(ids, -1), starts[heads], sizes)
+    out[np.cumsum(sizes) - 1] = -1
+    return out
+
+
+class SliceGrams:
+    """The n-grams of a slice's ids, sorted as they stand in its filters."""
+
+    def __init__(self, ids: np.ndarray, grams: Q.Grams, shard_bits: int):
+        fits = ids[:max(0, len(ids) - grams.n + 1)] >= 0
+        for i in range(1, grams.n):
+            fits &= ids[i:len(fits) + i] >= 0
+        self.starts = np.flatnonzero(fits)
+        self.columns = grams.permute(grams.pack([ids[self.starts + i] for i in range(grams.n)]))
+        self.order, self.heads = Q.sort_equal(self.columns)
+        self.counts = np.diff(self.heads, append=len(self.order))
+        self.columns = [column[self.order[self.heads]] for column in self.columns]
+        shards = (self.columns[0] >> np.uint64(grams.width - shard_bits)).astype(np.int64)
+        self.cuts = np.flatnonzero(np.diff(shards, prepend=-1))
+        self.shards = shards[self.cuts]
+
+    def frequent_starts(self, answers: dict[int, bytes]) -> np.ndarray:
+        """Where the n-grams begin that the ``answers`` of the shards mark, a bit for each entry."""
+        sizes = np.diff(self.cuts, append=len(self.heads)).tolist()
+        marks = [np.unpackbits(np.frombuffer(answers[shard], dtype=np.uint8), count=size)
+                 for shard, size in zip(self.shards.tolist(), sizes)]
+        found = np.zeros(len(self.starts), dtype=bool)
+        if marks:
+            found[self.order] = np.repeat(np.concatenate(marks).astype(bool), self.counts)
+        return self.starts[found]
+
+
+def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices as stretches of the ids of frequent words."""
+    for batch in batches:
+        for number, codes, found in zip(*batch.columns):
+            codes = from_planes(codes.as_py(), "<i4")
+            pairs = np.asarray(found.values)  # an id in the upper half, its word's number in this slice in the lower
+            known, ids = pairs & 0xFFFFFFFF, pairs >> 32
+            id_of = np.full(int(codes.max(initial=-1)) + 2, -1, dtype=np.int64)
+            id_of[known] = ids
+            ids = id_of[codes]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number.as_py()]), pa.array([to_planes(stretches(ids, np.flatnonzero(ids >= 0), 1))], pa.binary())],
+                ["slice", "ids"])
+
+
+def _filters(grams: Q.Grams, shard_bits: int):
+    """Count the n-grams of each slice, a filter for each shard."""
+    schema = pa.schema([("slice", pa.int64()), ("shard", pa.int64()), *((part, pa.binary()) for part in _PARTS)])
 
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        size = 0
         for batch in batches:
-            for codes, found in zip(batch.column(0), batch.column(1)):
-                numbers = np.frombuffer(codes.as_py(), dtype="<i4")
-                known, ids = (np.asarray(found.values.field(i)) for i in range(2))
-                id_of = np.full(int(numbers.max(initial=-1)) + 2, -1, dtype=np.int64)
-                id_of[known] = ids
-                held += [id_of[numbers], np.array([-1])]
-                size += len(numbers)
-                if size >= WINDOW:
-                    yield from count(np.concatenate(held))
-                    held, size = [], 0
-        if held:
-            yield from count(np.concatenate(held))
+            for number, ids in zip(*batch.columns):
+                found = SliceGrams(from_planes(ids.as_py(), "<i8"), grams, shard_bits)
+                ends = [*found.cuts[1:].tolist(), len(found.heads)]
+                rows = [{"slice": number.as_py(), "shard": shard}
+                        | Q.store(grams, shard_bits, [c[a:b] for c in found.columns], found.counts[a:b])
+                        for shard, a, b in zip(found.shards.tolist(), found.cuts.tolist(), ends)]
+                for start in range(0, len(rows), 256):
+                    yield pa.RecordBatch.from_pylist(rows[start:start + 256], schema=schema)
 
     return filters
 
 
-_PARTS = ["runs", "remainders", "others", "counts", "large"]
-
+def _merge(grams: Q.Grams, shard_bits: int, least: int):
+    """Merge the filters of a shard: frequent phrases, and for each slice which of its entries are frequent."""
 
-def _merge(bits: int, shard_bits: int, least: int):
     def merge(key: tuple, filters: pa.Table) -> pa.Table:
-        n, shard = key[0].as_py(), key[1].as_py()
-        grams = Q.Grams(n, bits)
-        loaded = [Q.load(grams, min(shard_bits, grams.width), shard, row) for row in filters.select(_PARTS).to_pylist()]
-        columns, counts = Q.count_equal([np.concatenate(c) for c in zip(*(columns for columns, _ in loaded))],
-                                        np.concatenate([counts for _, counts in loaded]))
-        frequent = counts >= least
-        ids = np.stack(grams.unpack(grams.restore([c[frequent] for c in columns])), axis=1)
-        return pa.table({"ids": pa.array(list(ids), pa.list_(pa.int64())), "f": pa.array(counts[frequent], pa.int64())})
+        shard = key[0].as_py()
+        loaded = [Q.load(grams, shard_bits, shard, row) for row in filters.select(_PARTS).to_pylist()]
+        columns = [np.concatenate(c) for c in zip(*(columns for columns, _ in loaded))]
+        order, heads = Q.sort_equal(columns)
+        totals = np.add.reduceat(np.concatenate([counts for _, counts in loaded])[order], heads)
+        frequent = totals >= least
+        marks = np.zeros(len(order), dtype=bool)
+        marks[order] = np.repeat(frequent, np.diff(heads, append=len(order)))
+        ends = np.cumsum([len(counts) for _, counts in loaded]).tolist()
+        answers = [np.packbits(marks[a:b]).tobytes() for a, b in zip([0, *ends], ends)]
+        ids = grams.unpack(grams.restore([c[order[heads[frequent]]] for c in columns]))
+        phrases = pa.table({"ids": pa.array(list(np.stack(ids, axis=1)), pa.list_(pa.int64())), "f": pa.array(totals[frequent], pa.int64())})
+        told = pa.table({"slice": filters["slice"], "shard": pa.array([shard] * len(answers), pa.int64()), "frequent": pa.array(answers, pa.binary())})
+        return pa.concat_tables([phrases, told], promote_options="default").select(["ids", "f", "slice", "shard", "frequent"])
 
     return merge
 
 
+def _frequent_stretches(grams: Q.Grams, shard_bits: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, ids, answers in zip(*batch.columns):
+                ids = from_planes(ids.as_py(), "<i8")
+                told = {a["shard"]: a["frequent"] for a in answers.as_py()}
+                starts = SliceGrams(ids, grams, shard_bits).frequent_starts(told)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number.as_py()]), pa.array([to_planes(stretches(ids, starts, grams.n))], pa.binary())], ["slice", "ids"])
+
+    return keep
+
+
 def count_phrases(documents: DataFrame, longest: int, least: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Frequent words (``lang``, ``word``, ``id``, ``f``, and ``n``, all words of the language), and
     the phrases of two or more of them (``ids``, ``f``)."""
@@ -182,13 +253,24 @@ def count_phrases(documents: DataFrame, longest: int, least: int, folder: str) -
 
     bits = max(1, int(words.agg(F.max("id")).first()[0] or 0).bit_length())
     shard_bits = max(6, int((totals.agg(F.sum("n")).first()[0] or 0) // SHARD).bit_length())
-    known = lists.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("slice").agg(
-        F.collect_list(F.struct("code", "id")).alias("ids"))
-    coded = slices.select("slice", "codes").join(known, "slice").select("codes", "ids")
-    stored = ", ".join(f"{c} binary" for c in _PARTS)
-    coded.mapInArrow(_filters(bits, shard_bits, longest), f"n int, shard bigint, {stored}").groupBy("n", "shard").applyInArrow(
-        _merge(bits, shard_bits, least), "ids array<bigint>, f bigint").write.parquet(f"{folder}/phrases")
-    return words.join(totals, "lang"), spark.read.parquet(f"{folder}/phrases")
+    known = join_small_dimension(lists, words.select("lang", "word", "id"), ["lang", "word"]).groupBy("slice").agg(
+        F.collect_list(F.shiftleft("id", 32).bitwiseOR(F.col("code").cast("bigint"))).alias("ids"))
+    slices.select("slice", "codes").join(known, "slice").select("slice", "codes", "ids").mapInArrow(
+        _known_words, "slice bigint, ids binary").write.parquet(f"{folder}/stretches-1")
+    for n in range(2, longest + 1):
+        grams = Q.Grams(n, bits)
+        used = min(shard_bits, grams.width)
+        current = spark.read.parquet(f"{folder}/stretches-{n - 1}")
+        current.mapInArrow(_filters(grams, used), _FILTER_SCHEMA).groupBy("shard").applyInArrow(
+            _merge(grams, used, least), "ids array<bigint>, f bigint, slice bigint, shard bigint, frequent binary",
+        ).write.parquet(f"{folder}/counted-{n}")
+        if n < longest:
+            answers = spark.read.parquet(f"{folder}/counted-{n}").where("slice is not null").groupBy("slice").agg(
+                F.collect_list(F.struct("shard", "frequent")).alias("answers"))
+            current.join(answers, "slice").select("slice", "ids", "answers").mapInArrow(
+                _frequent_stretches(grams, used), "slice bigint, ids binary").write.parquet(f"{folder}/stretches-{n}")
+    phrases = spark.read.parquet(*(f"{folder}/counted-{n}" for n in range(2, longest + 1)))
+    return words.join(totals, "lang"), phrases.where("ids is not null").select("ids", "f")
 
 
 def score_phrases(words: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -84,20 +84,12 @@ class Grams:
         return [first, *others]
 
 
-def count_equal(columns: Columns, counts: np.ndarray | None = None) -> tuple[Columns, np.ndarray]:
-    """Distinct entries in ascending order, and the sum of their counts (1 each, if not given)."""
-    if not len(columns[0]):
-        return columns, np.zeros(0, dtype=np.int64)
-    if len(columns) == 1 and counts is None:
-        entries, counts = np.unique(columns[0], return_counts=True)
-        return [entries], counts
+def sort_equal(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal entries together, ascending, and where each distinct one begins in it."""
     order = np.argsort(columns[0], kind="stable") if len(columns) == 1 else np.lexsort(columns[::-1])
-    columns = [column[order] for column in columns]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    heads = np.flatnonzero(new)
-    total = np.diff(heads, append=len(order)) if counts is None else np.add.reduceat(counts[order], heads)
-    return [column[heads] for column in columns], total
+    new[1:] = np.any([column[order[1:]] != column[order[:-1]] for column in columns], axis=0)
+    return order, np.flatnonzero(new)
 
 
 def _cut(column: np.ndarray, bits: int) -> bytes:

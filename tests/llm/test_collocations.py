@@ -37,10 +37,9 @@ def brute_collocations(rows, longest, least, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("slice_bytes,window,k", [(1 << 22, 1 << 21, 2000), (200, 50, 20)])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, slice_bytes, window, k):
+@pytest.mark.parametrize("slice_bytes,k", [(1 << 22, 2000), (200, 20)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, slice_bytes, k):
     monkeypatch.setattr(collocations, "SLICE", slice_bytes)
-    monkeypatch.setattr(collocations, "WINDOW", window)
     # Made-up texts of few words, so that phrases repeat and overlap.
     draw = random.Random(3)
     parts = ["New", "new", "york", "a", "a", "ü", "Ü", "12", ", ", ".", "\n", "\t", "\x0b", "\x1c", "of", "the", "of the", "New York City"]
@@ -48,7 +47,8 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, slice_bytes, window, k)
     rows += [(None, None), ("en", ""), ("fr", "seldom"), ("en", "long line " * 3000)]
     documents = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n int").repartition(3)
     got = mine_collocations(documents, longest=4, least=10, k=k)
-    assert sorted(map(tuple, got.collect())) == brute_collocations(rows, 4, 10, k)
+    expected = brute_collocations(rows, 4, 10, k)
+    assert len(expected) >= 40 and sorted(map(tuple, got.collect())) == expected
 
 
 def test_an_empty_table_has_no_phrases(spark):
@@ -60,7 +60,9 @@ def test_filters_lose_nothing(n, bits):
     random_ids = np.random.default_rng(n)
     ids = [random_ids.integers(0, min(1 << bits, 40), 5000) for _ in range(n)]
     grams = Q.Grams(n, bits)
-    columns, counts = Q.count_equal(grams.permute(grams.pack(ids)))
+    columns = grams.permute(grams.pack(ids))
+    order, heads = Q.sort_equal(columns)
+    columns, counts = [c[order[heads]] for c in columns], np.diff(heads, append=len(order))
     counts[0] += 1 << 40
     expected = Counter(zip(*(i.tolist() for i in ids)))
     shard_bits = min(2, grams.width)
