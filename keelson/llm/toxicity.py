@@ -6,7 +6,8 @@ that unseen words with telling parts count too. The network reads windows of
 words in both directions, attention weighs the words of a window, and a text
 has the score of its worst window. Windows overlap and cover the whole text.
 
-Tables and weights are learned from labelled texts with numpy.
+Tables and weights are learned from labelled texts with numpy; Spark's tasks read
+the texts, and the driver trains the network on one short window of each.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from keelson.session import scratch_path
 from keelson.sources.tables import load_table
 
 #: Labelled texts that the model learns from, at most.
@@ -32,6 +35,8 @@ N_UNITS = 6
 PRIOR = 5.0
 _BUCKET_BITS = 18
 _PART = 1 << 22
+#: Tasks that read the labelled texts.
+_TRAINING_TASKS = 32
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -236,24 +241,33 @@ def worst_scores(network: Network, texts: Iterator[np.ndarray], n_texts: int) ->
     return scores
 
 
-def _count(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
-    """Texts of each label that have a bucket, by kind of input."""
-    counts = np.zeros((2, N_INPUTS, 1 << _BUCKET_BITS))
-    for text, label in zip(texts, labels):
+def count_buckets(texts: Iterator[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all kinds of input that occur, and in how many texts of each group they do."""
+    counts = np.zeros((4, N_INPUTS << _BUCKET_BITS), dtype=np.int32)
+    for text, group in texts:
         seen: list[list[np.ndarray]] = [[] for _ in range(N_INPUTS)]
         for _, kinds in word_features(text):
             for own, (buckets, _) in zip(seen, kinds):
-                own.append(buckets)
-        for i, own in enumerate(seen):
+                own.append(np.unique(buckets))
+        for kind, own in enumerate(seen):
             if own:
-                counts[label, i][np.unique(np.concatenate(own))] += 1
-    return counts
+                counts[group, (kind << _BUCKET_BITS) + np.unique(np.concatenate(own)).astype(np.int64)] += 1
+    found = np.flatnonzero(counts.any(axis=0))
+    return found, counts[:, found]
 
 
-def _weigh(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Log of how much likelier each bucket is in toxic texts than in others."""
-    toxic = labels.mean()
-    return np.log((counts[1] / toxic + PRIOR) / (counts[0] / (1 - toxic) + PRIOR)).astype(np.float32)
+def _weigh(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    """Log of how much likelier each bucket is in toxic texts than in others, from both labels' counts."""
+    clean, toxic = counts / (n_texts / n_texts.sum())[:, None] + PRIOR
+    return np.log(toxic / clean).astype(np.float32).reshape(N_INPUTS, -1)
+
+
+def worst_window(words: np.ndarray) -> np.ndarray:
+    """The inputs of a text's most suspicious window, by the sum of its words' squared weights."""
+    firsts = _windows(len(words))
+    sums = np.concatenate([[0], np.cumsum(np.maximum(words, 0).max(axis=1) ** 2)])
+    first = firsts[np.argmax(sums[np.minimum(firsts + WINDOW, len(words))] - sums[firsts])]
+    return words[first:first + WINDOW]
 
 
 def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
@@ -266,39 +280,66 @@ def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(edges[cut] + edges[cut + 1]) / 2
 
 
-def fit(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
-    """Learn from texts and their labels, 1 for toxic.
+def held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
-    The network trains on each text's most suspicious window, with weights from
-    the other half of the texts, so that it does not trust words seen once. Its
-    output is then shifted so that a score of 0.5 parts the texts best.
-    Without texts of both labels in each half the model scores everything 0.
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Write the texts to learn from, each with its ``part``: twice its half, plus its label.
+
+    They are dealt to the halves in turn, those of each label by themselves. Of
+    several texts with one ``doc_id`` the least counts.
     """
-    halves = [np.arange(half, len(texts), 2) for half in (0, 1)]
-    if any(len(set(labels[half].tolist())) < 2 for half in halves):
-        return ToxicityModel(np.zeros((N_INPUTS, 1 << _BUCKET_BITS), dtype=np.float32), None)
-    counts = [_count([texts[i] for i in half], labels[half]) for half in halves]
-    tables = [_weigh(seen, labels[half]) for seen, half in zip(counts, halves)]
-    words, targets = [], []
-    for half, other in zip(halves, tables[::-1]):
-        found = [(word_inputs(texts[i], other), labels[i]) for i in half]
-        words += [w for w, _ in found if len(w)]
-        targets += [label for w, label in found if len(w)]
-    windows = []
-    for own in words:
-        firsts = _windows(len(own))
-        sums = np.concatenate([[0], np.cumsum(np.maximum(own, 0).max(axis=1) ** 2)])
-        worst = firsts[np.argmax(sums[np.minimum(firsts + WINDOW, len(own))] - sums[firsts])]
-        windows.append(_arrange(own, np.array([worst]), np.array([len(own)])))
-    network, known = Network(), np.array(targets)
-    network.train(*(np.concatenate(part, axis=1) for part in zip(*windows)), known)
-    network.weights["bias"] -= np.float32(_best_cut(worst_scores(network, iter(words), len(words)), known))
-    return ToxicityModel((tables[0] + tables[1]) / 2, network)
+    usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    half = F.row_number().over(Window.partitionBy("toxic").orderBy("doc_id")) % 2
+    parts = chosen.select("doc_id", (2 * half + F.col("toxic")).cast("int").alias("part"))
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null").join(
+        F.broadcast(parts), "doc_id").repartition(_TRAINING_TASKS, "doc_id").groupBy("doc_id", "part").agg(F.min("text").alias("text"))
+    path = scratch_path(documents.sparkSession, "labelled-texts")
+    texts.write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
 
 
-def held_out(doc_id: Column) -> Column:
-    """A fifth of all documents, whose labels are never learned from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+def learn_tables(texts: DataFrame, n_texts: np.ndarray) -> np.ndarray:
+    """A table of weights for each kind of input, from either half of the texts.
+
+    The buckets are few, so that their sums fit the driver whatever the texts hold.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, counts = count_buckets(
+            (text.as_buffer(), part) for batch in batches for part, text in zip(batch.column(0).to_pylist(), batch.column(1)))
+        columns = [pa.array(found, pa.int32()), *(pa.array(own, pa.int32()) for own in counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "n0", "n1", "n2", "n3"])
+
+    counted = texts.select("part", "text").mapInArrow(count, "bucket int, n0 int, n1 int, n2 int, n3 int")
+    sums = counted.groupBy("bucket").agg(*(F.sum(f"n{part}").alias(f"n{part}") for part in range(4))).toPandas()
+    counts = np.zeros((4, N_INPUTS << _BUCKET_BITS))
+    counts[:, sums["bucket"]] = sums.drop(columns="bucket").to_numpy().T
+    return np.stack([_weigh(counts[2 * half:2 * half + 2], n_texts[2 * half:2 * half + 2]) for half in (0, 1)])
+
+
+def _inputs_by_other_half(texts: DataFrame, tables: np.ndarray, network: Network | None) -> pd.DataFrame:
+    """For each text with words its label, its worst window, and the network's score if there is one."""
+    shared = texts.sparkSession.sparkContext.broadcast((tables, network))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, network = shared.value
+        for batch in batches:
+            rows = []
+            for doc_id, part, text in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2)):
+                words = word_inputs(text.as_buffer(), tables[1 - part // 2])
+                if len(words):
+                    score = float(worst_scores(network, iter([words]), 1)[0]) if network else None
+                    rows.append((str(doc_id), part % 2, None if network else worst_window(words).tobytes(), score))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, (
+                    pa.string(), pa.int32(), pa.binary(), pa.float64()))], ["doc_id", "label", "window", "score"])
+
+    found = texts.select("doc_id", "part", "text").mapInArrow(read, "doc_id string, label int, window binary, score double")
+    return found.toPandas().sort_values("doc_id")
 
 
 def train_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> ToxicityModel:
@@ -306,12 +347,32 @@ def train_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_T
 
     They are those with the least hashes of their ``doc_id``. Held-out
     documents, null labels and null texts take no part.
+
+    The network trains on each text's most suspicious window, with weights from
+    the other half of the texts, so that it does not trust words seen once. Its
+    output is then shifted so that a score of 0.5 parts the texts best.
+    Without texts of both labels in each half the model scores everything 0.
+
+    Texts are read in tasks only; a window, a score and the counts of a fixed
+    number of buckets are all that reaches the driver, however long they are.
     """
-    usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null").join(
-        F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").toPandas().sort_values(["doc_id", "text"])
-    return fit([bytes(text) for text in rows["text"]], rows["toxic"].to_numpy(dtype=np.int64))
+    texts = labelled_texts(documents, labels, limit)
+    n_texts = np.zeros(4)
+    for part, n in texts.groupBy("part").count().collect():
+        n_texts[part] = n
+    if not n_texts.all():
+        return ToxicityModel(np.zeros((N_INPUTS, 1 << _BUCKET_BITS), dtype=np.float32), None)
+    tables = learn_tables(texts, n_texts)
+    found = _inputs_by_other_half(texts, tables, None)
+    if found["label"].nunique() < 2:
+        return ToxicityModel(tables.mean(axis=0), None)
+    windows = [np.frombuffer(w, dtype=np.float32).reshape(-1, N_INPUTS) for w in found["window"]]
+    arranged = [_arrange(w, np.array([0]), np.array([len(w)])) for w in windows]
+    network = Network()
+    network.train(*(np.concatenate(part, axis=1) for part in zip(*arranged)), found["label"].to_numpy())
+    scored = _inputs_by_other_half(texts, tables, network)
+    network.weights["bias"] -= np.float32(_best_cut(scored["score"].to_numpy(), scored["label"].to_numpy()))
+    return ToxicityModel(tables.mean(axis=0), network)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
