@@ -65,14 +65,13 @@ def brute_groups(rows, n_words):
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[i] = {tuple(words[j:j + n_words]) for j in range(max(1, len(words) - n_words + 1))} if words else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if group[a] > group[b] and x and 100 * len(x & y) >= 80 * len(x | y):
-                    old = group[a]
-                    group = {k: group[b] if g == old else g for k, g in group.items()}
-        return {i: (len(sets[i]), group[i]) for i in sets}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if a > b and x and 100 * len(x & y) >= 80 * len(x | y)]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i]) for i in sets}
 
 
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
@@ -110,6 +109,24 @@ def test_secrets_are_found_and_redacted(spark):
     assert found[3003] == [(0, 1, 16), (17, 2, 49)]
 
 
+def test_known_forms_equal_plain_patterns(spark):
+    # Made-up pieces of credentials: none of them opens anything.
+    rng = random.Random(9)
+    parts = ["token", "PassWord", "passwd", "api_key", "APIKEY", "secret", '"', "'", " ", "  ", ":", "=", "AKIA", "AKIAA1B2C3D4E5F",
+             "A1B2C3D4E5F6", "0f" * 16, "0f" * 15, "0F", "é", "😀", "\u017f", "\u212a", "abcdefgh", "abcdefg", "\n", "_", ".", "/", "-"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1500)]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    expected = {}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        expected[i] = sorted(spans)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["secrets"] if s["kind"] < 3] for r in secrets.find_secrets(documents).collect()}
+    assert found == expected and all(any(k == kind for spans in expected.values() for _, k, _ in spans) for kind in range(3))
+
+
 def test_random_tokens_are_found_where_known_secrets_are_hexadecimal(spark):
     # Made-up credentials: none of them opens anything.
     rng = random.Random(8)

@@ -50,8 +50,15 @@ def test_every_id_lies_in_one_piece(documents, pack):
     assert used == size and max(size.values()) <= 64
 
 
-def test_an_empty_table_gives_no_sequence(documents):
-    assert pack_documents(documents.limit(0)).count() == 0
+@pytest.mark.parametrize("pack", [pack_documents, pack_balanced])
+def test_positions_start_again_with_each_piece(documents, pack):
+    for row in pack(documents.where("length(text) < 100000"), capacity=64).collect():
+        lengths = np.diff(row["cu_seqlens"])
+        ids, positions = (np.frombuffer(row[name], "<u4") for name in ("input_ids", "position_ids"))
+        assert row["cu_seqlens"][0] == 0 and lengths.min() > 0 and lengths.sum() == row["n_ids"]
+        assert len(ids) == len(positions) == (row["n_ids"] if row["n_ids"].bit_count() == 1 else 64)
+        assert positions[:row["n_ids"]].tolist() == [i for length in lengths for i in range(length)]
+        assert not positions[row["n_ids"]:].any() and not ids[row["n_ids"]:].any()
 
 
 def test_best_fit_takes_the_fullest_sequence_with_room():
@@ -66,6 +73,28 @@ def test_best_fit_takes_the_fullest_sequence_with_room():
     assert sorted(32 - lengths[s].sum() for s in packed) == sorted(free)
 
 
+def brute_balance(lengths, capacity):
+    """The longest piece that waits goes to the cheapest sequence with room, and what does not fit waits again."""
+    waiting = [(min(capacity, n - start), document, start) for document, n in enumerate(lengths) for start in range(0, n, capacity)]
+    sequences = [[] for _ in range(-(-sum(lengths) // capacity))]
+    while waiting:
+        piece = length, document, start = min(waiting, key=lambda p: (-p[0], p[1], p[2]))
+        waiting.remove(piece)
+        free = [capacity - sum(n for _, _, n in s) for s in sequences]
+        chosen = min((i for i in range(len(sequences)) if free[i]), key=lambda i: (sum(cost(n) for _, _, n in sequences[i]), i))
+        taken = min(length, free[chosen])
+        sequences[chosen].append((document, start, taken))
+        if taken < length:
+            waiting.append((length - taken, document, start + taken))
+    return sequences
+
+
+@pytest.mark.parametrize("longest", [1, 20, 64, 300])
+def test_balancing_equals_a_plain_search(longest):
+    lengths = np.random.default_rng(longest).integers(1, longest + 1, 120).tolist()
+    assert balance_window([np.zeros(n, "<u4") for n in lengths], 64) == brute_balance(lengths, 64)
+
+
 def test_balanced_sequences_cost_about_the_same():
     documents = [np.zeros(n, "<u4") for n in np.random.default_rng(1).integers(1, 900, 800)]
 
