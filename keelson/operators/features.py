@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.relational import join_small_dimension
+
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Concatenate numeric columns (and vectors) into one vector column."""
@@ -42,10 +44,9 @@ def frequency_index(df: DataFrame, col: str, out: str) -> DataFrame:
     """Index values by descending frequency, ties by the smaller value, from 0.
 
     Counting runs as one distributed aggregation; the ranking then runs over
-    the distinct values only, which is joined back (broadcast: one row per
-    distinct value of a categorical column).
+    the distinct values only, which is joined back (broadcast if there are few).
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     ranked = counts.withColumn(out, (F.row_number().over(Window.orderBy(F.desc("_n"), F.asc(col))) - 1)
                                .cast("double")).drop("_n")
-    return df.join(F.broadcast(ranked), col, "left")
+    return join_small_dimension(df, ranked, col, "left")
