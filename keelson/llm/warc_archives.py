@@ -93,8 +93,12 @@ def record_text(kind: str, written_at: str) -> Column:
                     _header("Content-Length", length.cast("string")), F.lit("\r\n"), *block)
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
-    """Write a record for each row of ``pages`` into gzipped WARC files in a new folder.
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, compression: str = "none") -> None:
+    """Write a record for each row of ``pages`` into WARC files in a new folder.
+
+    Plain files suit any WARC reader. With ``compression="gzip"`` they take less
+    space, but each file is one gzip stream, while many readers
+    expect one for each record; ``read_archives`` takes both.
 
     Rows that repeat a page with the same payload are written alike. URLs and
     HTML may be null or empty, other columns are left out; of an empty table
@@ -111,7 +115,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     same = known["page_id"].eqNullSafe(headers["page_id"]) & (known["digest"] == headers["digest"])
     responses = headers.join(known, same, "left_anti").select(record_text("response", written_at).alias("value"))
     records = responses.unionAll(revisits.select(record_text("revisit", written_at).alias("value")))
-    records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    records.write.option("lineSep", RECORD_END).option("compression", compression).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:

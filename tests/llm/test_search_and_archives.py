@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 import math
 
@@ -44,6 +45,34 @@ def test_search_takes_large_components(spark):
         search([(50, [1e8]), (51, [1e8])]).collect()
 
 
+def plain_records(data):
+    """Record types of a WARC file and the bytes of their blocks, by nothing but the lengths in their heads."""
+    found = []
+    while data:
+        head, _, data = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        length = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and data[length:length + 4] == b"\r\n\r\n"
+        found.append((fields["WARC-Type"], data[:length]))
+        data = data[length + 4:]
+    return found
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_archives_are_plain_sequences_of_records(spark, compression):
+    # Made-up pages, one with what looks like a record's end and another's head.
+    pages = [(1, "http://a/1", "x\r\n\r\nWARC/1.1\r\n"), (2, "http://a/2", "é"), (3, None, "é"), (4, "http://a/4", None)]
+    path = scratch_path(spark, "plain-archives")
+    warc_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path, compression=compression)
+    files = [bytes(r["content"]) for r in spark.read.format("binaryFile").load(path).collect()]
+    records = [r for data in files for r in plain_records(gzip.decompress(data) if compression == "gzip" else data)]
+    assert sorted(kind for kind, _ in records) == ["response"] * 3 + ["revisit"]
+    assert sorted(block.partition(b"\r\n\r\n")[2] for kind, block in records if kind == "response") == sorted(
+        [b"", "é".encode(), pages[0][2].encode()])
+    assert warc_archives.read_archives(spark, path).count() == 4
+
+
 def test_archives_give_back_payloads_and_originals(spark):
     # Made-up pages whose payloads hold line ends and record headers.
     texts = ["", "a", "hot", "x\r\n", "x\r\n\r\n", "\r\n\r\n\r\nWARC/1.1\r\n", "é\r", "\n"]
