@@ -93,12 +93,12 @@ def record_text(kind: str, written_at: str) -> Column:
                     _header("Content-Length", length.cast("string")), F.lit("\r\n"), *block)
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, compression: str = "none") -> None:
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, compression: str = "gzip") -> None:
     """Write a record for each row of ``pages`` into WARC files in a new folder.
 
-    Plain files suit any WARC reader. With ``compression="gzip"`` they take less
-    space, but each file is one gzip stream, while many readers
-    expect one for each record; ``read_archives`` takes both.
+    Each file is one gzip stream, as ``read_archives`` needs it. Many other
+    readers expect a stream for each record; for them, write plain files with
+    ``compression="none"``.
 
     Rows that repeat a page with the same payload are written alike. URLs and
     HTML may be null or empty, other columns are left out; of an empty table
@@ -162,7 +162,11 @@ def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the archives that ``write_archives`` left in a folder; revisits have no payload."""
+    """Records of the gzipped archives that ``write_archives`` left in a folder; revisits have no payload.
+
+    Plain files are refused: Spark would cut them into parts, and only the start
+    of a file is sure to be the start of a record.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema([("record_type", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
@@ -180,6 +184,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
 
     lines = spark.read.option("lineSep", RECORD_END).text(path)
+    if not all(name.endswith(".gz") for name in lines.inputFiles()):
+        raise ValueError(f"not all archives in {path} are gzipped")
     return lines.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD_SCHEMA)
 
 

@@ -70,7 +70,11 @@ def test_archives_are_plain_sequences_of_records(spark, compression):
     assert sorted(kind for kind, _ in records) == ["response"] * 3 + ["revisit"]
     assert sorted(block.partition(b"\r\n\r\n")[2] for kind, block in records if kind == "response") == sorted(
         [b"", "é".encode(), pages[0][2].encode()])
-    assert warc_archives.read_archives(spark, path).count() == 4
+    if compression == "gzip":
+        assert warc_archives.read_archives(spark, path).count() == 4
+    else:
+        with pytest.raises(ValueError, match="gzipped"):
+            warc_archives.read_archives(spark, path)
 
 
 def test_archives_give_back_payloads_and_originals(spark):
