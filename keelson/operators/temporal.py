@@ -90,15 +90,34 @@ def flagged_runs(rows: DataFrame, key: str, at: str, flag: str, value: str, stre
     return inner.filter(flag).select(*columns).unionByName(joined.select(*columns))
 
 
-def with_history(rows: DataFrame, key: str, at: str, seconds: int, measures: dict[str, Column]) -> DataFrame:
-    """Add aggregates over the rows of the same ``key`` in the ``seconds`` before each row, itself not included.
-
-    Each row also goes to the next stretch of that length, as history only, so a
-    key's rows are spread over as many tasks as it has stretches.
+def with_history(rows: DataFrame, key: str, at: str, seconds: int, value: str) -> DataFrame:
+    """Add what ``value`` was in rows of the same ``key`` in the ``seconds`` before each row, itself not included.
+
+    ``history_n``, ``history_avg`` and ``history_sd`` are the number of values,
+    their mean and their sample standard deviation. Each row also goes to the
+    next stretch of that length, as history only, so a key's rows are spread over
+    as many tasks as it has stretches. The time before a row is then the end of
+    one stretch and the start of the next: both are running figures that take up
+    each row once, however many rows the time holds.
     """
     second = F.unix_seconds(at)
-    stretches = F.array(F.struct(F.floor(second / seconds).alias("_stretch"), F.lit(True).alias("_own")),
-                        F.struct((F.floor(second / seconds) + 1).alias("_stretch"), F.lit(False).alias("_own")))
-    before = Window.partitionBy(key, "_stretch").orderBy("_second").rangeBetween(-seconds, -1)
-    placed = rows.select("*", second.alias("_second"), F.inline(stretches))
-    return placed.withColumns({name: measure.over(before) for name, measure in measures.items()}).filter("_own").drop("_own", "_stretch", "_second")
+    stretches = F.array(F.struct(F.floor(second / seconds).alias("_stretch"), second.alias("_second"), F.lit(True).alias("_own")),
+                        F.struct((F.floor(second / seconds) + 1).alias("_stretch"), (second + seconds).alias("_second"), F.lit(False).alias("_own")))
+    part = Window.partitionBy(key, "_stretch")
+    # Rows of the stretch before stand where they leave the history.
+    later = part.orderBy(F.desc("_second")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = part.orderBy("_second").rangeBetween(Window.unboundedPreceding, -1)
+
+    def figures(own: bool, frame: Window) -> Column:
+        found = F.when(F.col("_own") == own, F.col(value))
+        return F.struct(F.count(found).over(frame).alias("n"), F.coalesce(F.sum(found).over(frame), F.lit(0.0)).alias("total"),
+                        F.coalesce(F.var_pop(found).over(frame), F.lit(0.0)).alias("variance"))
+
+    placed = rows.select("*", F.inline(stretches)).withColumn("_old", figures(False, later)).withColumn("_new", figures(True, earlier))
+    n = F.col("_old.n") + F.col("_new.n")
+    apart = F.when((F.col("_old.n") > 0) & (F.col("_new.n") > 0), F.col("_old.total") / F.col("_old.n") - F.col("_new.total") / F.col("_new.n"))
+    squares = F.col("_old.n") * F.col("_old.variance") + F.col("_new.n") * F.col("_new.variance") + F.coalesce(
+        apart * apart * F.col("_old.n") * F.col("_new.n") / n, F.lit(0.0))
+    return placed.filter("_own").withColumns({
+        "history_n": n, "history_avg": F.when(n > 0, (F.col("_old.total") + F.col("_new.total")) / n),
+        "history_sd": F.when(n > 1, F.sqrt(squares / (n - 1)))}).drop("_own", "_stretch", "_second", "_old", "_new")

@@ -29,12 +29,11 @@ def sensor_pressure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_pressure_anomalies(spark: SparkSession, data_dir: str, days: int = 7, least_readings: int = 10,
                               deviations: float = 3.0) -> DataFrame:
     """Pressures far from what the same pump showed in the ``days`` before."""
-    found = with_history(pressures(Tables(spark, data_dir)["sensor_readings"]), "resid", "reading_ts", days * 86_400, {
-        "baseline_n": F.count("psi"), "baseline_avg": F.avg("psi"), "baseline_sd": F.stddev_samp("psi")})
-    rounded = found.withColumns({c: F.round(c, 6) for c in ("baseline_avg", "baseline_sd")})
+    found = with_history(pressures(Tables(spark, data_dir)["sensor_readings"]), "resid", "reading_ts", days * 86_400, "psi")
+    rounded = found.select("resid", "reading_ts", "psi", F.col("history_n").alias("baseline_n"), *(
+        F.round(f"history_{c}", 6).alias(f"baseline_{c}") for c in ("avg", "sd")))
     return rounded.filter((F.col("baseline_n") >= least_readings) & (
-        F.abs(F.col("psi") - F.col("baseline_avg")) > deviations * F.col("baseline_sd"))).select(
-        "resid", "reading_ts", "psi", "baseline_n", "baseline_avg", "baseline_sd")
+        F.abs(F.col("psi") - F.col("baseline_avg")) > deviations * F.col("baseline_sd")))
 
 
 def sensor_stats_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

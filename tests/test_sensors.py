@@ -7,7 +7,7 @@ import pytest
 
 from keelson.plans import pressure
 from keelson.plans import sensors as P
-from keelson.operators.temporal import flagged_runs
+from keelson.operators.temporal import flagged_runs, with_history
 from keelson.session import scratch_path
 from keelson.sources import files
 from oracle import assert_same_rows, duckdb_rows
@@ -62,6 +62,26 @@ def test_runs_go_on_across_stretches(spark, stretch):
     assert sorted(map(tuple, flagged_runs(rows, "k", "at", "f", "v", stretch).collect())) == expected
 
 
+def test_history_equals_a_comparison_with_all_rows(spark):
+    draw = random.Random(3)
+    rows = [(key, draw.randrange(2000), 1e6 + draw.randrange(500) / 100) for key in "aab" for _ in range(150)] + [("c", 5, 1.0)]
+    start = dt.datetime(2025, 3, 1)
+    table = spark.createDataFrame([(k, start + dt.timedelta(seconds=at), v) for k, at, v in rows], "k string, at timestamp, v double")
+    found = with_history(table, "k", "at", 300, "v")
+    # A frame that moves at both ends would be summed anew for each row.
+    plan = found._jdf.queryExecution().executedPlan().toString().lower()
+    assert plan.count("specifiedwindowframe") == plan.count("unboundedpreceding") > 0
+    expected = []
+    for key, at, value in rows:
+        before = [v for k, t, v in rows if k == key and at - 300 <= t < at]
+        expected.append((key, start + dt.timedelta(seconds=at), value, len(before), round(np.mean(before), 6) if before else -1,
+                         round(np.std(before, ddof=1), 6) if len(before) > 1 else -1))
+    got = [(*r[:4], *(-1 if x is None else round(x, 6) for x in r[4:])) for r in found.collect()]
+    assert len(got) == len(rows)
+    for a, b in zip(sorted(got), sorted(expected)):
+        assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:], abs=2e-6)
+
+
 def test_ingest_from_csv_files(spark, sf, tmp_path):
     readings = spark.read.parquet(f"{sf}/sensor_readings.parquet").select("resid", "reading_date", "reading_time", *P.MEASURES, "file_name", "arrived_at")
     files.write_csv(readings, str(tmp_path / "csv"), header=False, null_value=P.CSV_NULL)
