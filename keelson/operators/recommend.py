@@ -1,23 +1,36 @@
 """Item-to-item recommendation: cosine similarity, neighbour lists, recommendations.
 
-Similarities are exact sums over the users who rated both items. Spark pairs the
-ratings of each user with each other and sums per pair of items before the
-shuffle. A user with very many ratings is dealt out in pairs of blocks, so that
-no task holds all of them.
+Similarities are exact sums over the users who rated both items. Spark deals the
+items into blocks and gives each pair of blocks to a task, which sums a few rows
+of the block's products at a time and passes on only the similarities that are
+asked for. The sums of all pairs of items are never stored or shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.relational import join_small_dimension
+from keelson.session import scratch_path
 
 # Similarities are ranked on this many decimals, so values equal up to float
 # rounding tie-break on the smaller id whatever the summation order.
 RANK_DIGITS = 12
-# Ratings of one user that are paired with each other in one go.
-BLOCK_RATINGS = 1000
+# Ratings in a block of items, about, and blocks that there are at least, so that all cores have work.
+BLOCK_RATINGS = 4_000_000
+LEAST_BLOCKS = 8
+MOST_TASKS = 1000
+# Sums that a task has in memory at a time, and products that it adds to them in one go.
+SUMS = 1 << 19
+PRODUCTS = 1 << 20
+# A product of single ratings takes as long as this many within a product of dense matrices.
+DENSE_GAIN = 150
+DENSE_CELLS = 1 << 24
 
 
 def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str) -> DataFrame:
@@ -26,14 +39,115 @@ def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str
         F.max(F.struct(F.col(at), F.col(value).alias("_v")))["_v"].alias(value))
 
 
-def _dealt(matrix: DataFrame, user: str, block_ratings: int) -> DataFrame:
-    """Add ``low`` and ``high``: each pair of a user's blocks, so that any two ratings meet."""
-    sizes = matrix.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / block_ratings).cast("int").alias("_blocks"))
-    own = F.pmod(F.xxhash64("i"), F.col("_blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
-        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    return join_small_dimension(matrix, sizes, user).select(
-        "*", own.alias("own"), F.explode(pairs).alias("_pair")).select("*", "_pair.low", "_pair.high").drop("_pair", "_blocks")
+class Block:
+    """The ratings of some items, sorted by user; items are numbered in the order of their ids."""
+
+    def __init__(self, row: dict):
+        self.items, self.norms = (np.array(row[c]) for c in ("items", "norms"))
+        ratings = pa.ipc.open_stream(row["ratings"]).read_all()
+        self.users = np.cumsum(ratings["user"].to_numpy())
+        self.places, self.values = ratings["place"].to_numpy(), ratings["value"].to_numpy()
+
+
+def _packed(key: tuple, ratings: pa.Table) -> pa.Table:
+    """A block as one row, with its ratings compressed."""
+    items, places = np.unique(ratings["i"].to_numpy(), return_inverse=True)
+    values = ratings["v"].to_numpy()
+    norms = np.sqrt(np.bincount(places, values * values))
+    # Ratings of unknown users count for the norm only.
+    known = np.flatnonzero(ratings["u"].is_valid().to_numpy())
+    users = ratings["u"].take(pa.array(known)).to_numpy()
+    order = np.argsort(users, kind="stable")
+    table = pa.table({"user": np.diff(users[order], prepend=users.dtype.type(0)), "place": places[known][order].astype(np.int32),
+                      "value": values[known][order]})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return pa.table({"block": [key[0].as_py()], "items": [items], "norms": [norms], "ratings": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def products(left: Block, right: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """Sums over common users for a few ``left`` items at a time: the first one's number, and a row for each."""
+    users, starts, sizes = np.unique(right.users, return_index=True, return_counts=True)
+    at = np.searchsorted(users, left.users)
+    common = np.flatnonzero(np.append(users, 0)[at] == left.users) if len(users) else np.zeros(0, dtype=np.int64)
+    common = common[at[common] < len(users)]
+    at, places, values = at[common], left.places[common], left.values[common]
+    n_left, n_right = len(left.items), len(right.items)
+    # Users who rated much of both blocks are multiplied as dense matrices.
+    work = np.bincount(at, minlength=len(users)) * sizes
+    busy = np.argsort(-work)[:DENSE_CELLS // (n_left + n_right)]
+    busy = busy[work[busy] * DENSE_GAIN > n_left * n_right]
+    row_of = np.full(len(users), -1)
+    row_of[busy] = np.arange(len(busy))
+    dense_left, dense_right = np.zeros((len(busy), n_left)), np.zeros((len(busy), n_right))
+    dense = row_of[at] >= 0
+    dense_left[row_of[at[dense]], places[dense]] = values[dense]
+    rows = np.repeat(row_of, sizes)
+    dense_right[rows[rows >= 0], right.places[rows >= 0]] = right.values[rows >= 0]
+
+    order = np.flatnonzero(~dense)
+    order = order[np.argsort(places[order], kind="stable")]
+    at, places, values = at[order], places[order], values[order]
+    height = max(1, SUMS // max(1, n_right))
+    for first in range(0, n_left, height):
+        last = min(first + height, n_left)
+        sums = dense_left[:, first:last].T @ dense_right
+        start, stop = np.searchsorted(places, [first, last])
+        ends = np.cumsum(sizes[at[start:stop]])
+        cuts = np.searchsorted(ends, np.arange(PRODUCTS, ends[-1] if len(ends) else 0, PRODUCTS)) + start
+        for a, b in zip([start, *cuts], [*cuts, stop]):
+            n = sizes[at[a:b]]
+            theirs = np.arange(n.sum()) + np.repeat(starts[at[a:b]] - np.cumsum(n) + n, n)
+            cells = np.repeat((places[a:b] - first).astype(np.int64) * n_right, n) + right.places[theirs]
+            sums += np.bincount(cells, np.repeat(values[a:b], n) * right.values[theirs], minlength=sums.size).reshape(sums.shape)
+        yield first, sums
+
+
+def _rounded(x, digits: int):
+    return np.floor(x * 10.0 ** digits + 0.5) / 10.0 ** digits
+
+
+_PAIRS = "item bigint, similar bigint, similarity double"
+
+
+def _similar_pairs(matrix: DataFrame, user: str, item: str, value: str, block_ratings: int, both_ways: bool, choose) -> DataFrame:
+    """What ``choose`` keeps of the similarities of all pairs of blocks, each pair once or ``both_ways``.
+
+    It gets rows of similarities and the ids of their items and of the columns',
+    and returns the numbers of rows and columns and the similarities to keep.
+    """
+    folder = scratch_path(matrix.sparkSession, "similarities")
+    matrix.filter((F.col(value) != 0) & F.col(item).isNotNull()).select(
+        F.col(user).alias("u"), F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("v")).write.parquet(folder)
+    entries = matrix.sparkSession.read.parquet(folder)
+    ratings, items = entries.agg(F.count("i"), F.count_distinct("i")).first()
+    n = max(1, min(items, max(LEAST_BLOCKS, -(-ratings // block_ratings))))
+    blocks = entries.groupBy(F.pmod(F.xxhash64("i"), F.lit(n)).alias("block")).applyInArrow(
+        _packed, "block bigint, items array<bigint>, norms array<double>, ratings binary")
+    other = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    met = blocks.select("*", other.alias("other"))
+    pairs = met.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "items", "norms", "ratings")
+    if both_ways:
+        pairs = pairs.select(F.explode(F.when(F.col("low") == F.col("high"), F.array(F.lit(False))).otherwise(
+            F.array(F.lit(False), F.lit(True)))).alias("turned"), "*")
+    else:
+        pairs = pairs.select(F.lit(False).alias("turned"), "*")
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high, turned = (k.as_py() for k in key)
+        found = {row["block"]: row for batch in batches for row in batch.to_pylist()}
+        if low not in found or high not in found:
+            return
+        left, right = (Block(found[b]) for b in ((high, low) if turned else (low, high)))
+        for first, sums in products(left, right):
+            sums /= left.norms[first:first + len(sums), None] * right.norms
+            ids = left.items[first:first + len(sums)]
+            rows, columns, similarities = choose(sums, ids, right.items, low == high)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(right.items[columns]), pa.array(similarities)],
+                                             ["item", "similar", "similarity"])
+
+    return pairs.repartition(min(n * n, MOST_TASKS), "low", "high", "turned").groupBy("low", "high", "turned").applyInArrow(compare, _PAIRS)
 
 
 def item_similarities(matrix: DataFrame, user: str, item: str, value: str, threshold: float = 0.0,
@@ -42,28 +156,19 @@ def item_similarities(matrix: DataFrame, user: str, item: str, value: str, thres
 
     ``matrix`` holds one value per (user, item); ids may be any integers. With a
     ``threshold``, pairs whose similarity, rounded to 9 decimals, is below it are
-    left out. Most of them are never summed: no similarity exceeds one item's
-    greatest value times the other's sum of values, over both norms.
+    left out; those with a similarity of 0 always are.
     """
-    entries = matrix.filter(F.col(value) != 0).select(
-        F.col(user).alias("u"), F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("v"))
-    norms = entries.groupBy("i").agg(
-        F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"), F.max(F.abs("v")).alias("peak"), F.sum(F.abs("v")).alias("mass"))
-    if threshold > 0:
-        entries = join_small_dimension(entries, norms.select(
-            "i", (F.col("peak") / F.col("norm")).alias("peak"), (F.col("mass") / F.col("norm")).alias("mass")), "i")
-    dealt = _dealt(entries, "u", block_ratings)
-    a, b = dealt.alias("a"), dealt.alias("b")
-    meet = (F.col("a.i") < F.col("b.i")) & ((F.col("low") == F.col("high")) | (F.col("a.own") != F.col("b.own")))
-    if threshold > 0:
-        bound = F.least(F.col("a.peak") * F.col("b.mass"), F.col("b.peak") * F.col("a.mass"))
-        meet = meet & (bound > threshold - 1e-8)
-    dots = a.join(b, ["u", "low", "high"]).filter(meet).groupBy(
-        F.col("a.i").alias("item"), F.col("b.i").alias("similar")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("dot"))
-    for side in ("item", "similar"):
-        dots = join_small_dimension(dots, norms.select(F.col("i").alias(side), F.col("norm").alias(f"{side}_norm")), side)
-    similar = dots.select("item", "similar", (F.col("dot") / (F.col("item_norm") * F.col("similar_norm"))).alias("similarity"))
-    return similar.filter(F.round("similarity", 9) >= threshold) if threshold > 0 else similar
+    def choose(near: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool):
+        kept = near != 0
+        if threshold > 0:
+            kept &= _rounded(near, 9) >= threshold
+        if same:
+            kept &= ids[:, None] < others
+        rows, columns = np.nonzero(kept)
+        return rows, columns, near[rows, columns]
+
+    found = _similar_pairs(matrix, user, item, value, block_ratings, False, choose)
+    return found.select(F.least("item", "similar").alias("item"), F.greatest("item", "similar").alias("similar"), "similarity")
 
 
 def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int, digits: int | None = None,
@@ -72,33 +177,49 @@ def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int,
 
     ``matrix`` holds one value per (user, item). Returns item, rank, similar,
     similarity; ties go to the smaller similar id. With ``digits``, similarities
-    are rounded before they are ranked.
+    are rounded before they are ranked. Each pair of blocks passes on k
+    neighbours of an item at most.
     """
-    one_way = item_similarities(matrix, user, item, value, block_ratings=block_ratings)
-    if digits is not None:
-        one_way = one_way.withColumn("similarity", F.round("similarity", digits))
-    both = one_way.filter("similarity > 0").select(F.inline(F.array(
-        F.struct("item", "similar", "similarity"),
-        F.struct(F.col("similar").alias("item"), F.col("item").alias("similar"), "similarity"))))
-    w = Window.partitionBy("item").orderBy(F.desc(F.round("similarity", RANK_DIGITS)), F.asc("similar"))
-    return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    def choose(near: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool):
+        if same:
+            near[ids[:, None] == others] = 0
+        # Rounding moves a similarity by less than this.
+        slack = 10.0 ** -min(RANK_DIGITS, digits or RANK_DIGITS)
+        least = np.partition(near, -k, axis=1)[:, -k, None] - 2 * slack if near.shape[1] > k else 0
+        rows, columns = np.nonzero((near >= least) & (near > 0))
+        found = near[rows, columns]
+        if digits is not None:
+            found = _rounded(found, digits)
+        order = np.lexsort((columns, -_rounded(found, RANK_DIGITS), rows))
+        order = order[found[order] > 0]
+        rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        order = order[rank < k]
+        return rows[order], columns[order], found[order]
+
+    found = _similar_pairs(matrix, user, item, value, block_ratings, True, choose)
+    w = Window.partitionBy("item").orderBy(F.desc(F.floor(F.col("similarity") * 10.0 ** RANK_DIGITS + 0.5)), F.asc("similar"))
+    return (found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("item", F.col("rank").cast("int"), "similar", "similarity"))
 
 
 def recommend_unseen(seen: DataFrame, neighbours: DataFrame, user: str, item: str, k: int) -> DataFrame:
     """Per user, the k best items among neighbours of seen items, minus seen items.
 
-    A candidate's score is its highest similarity to any seen item. Candidate
-    rows are at most k-neighbours per seen item, aggregated per (user, item)
-    before ranking.
+    A candidate's score is its highest similarity to any seen item. Ratings are
+    dealt by user once; what follows, at most k-neighbours and the item itself for
+    each seen item, stays where the user is.
     """
-    pairs = seen.select(user, item).distinct()
-    # The neighbour table holds at most k rows per item, so it is broadcast when
-    # its checked size allows; a movie everyone rated then costs no hot join partition.
-    lists = neighbours.select(F.col("item").alias(item), "similar", "similarity")
-    cand = join_small_dimension(pairs, lists, item) \
-        .groupBy(user, F.col("similar").alias("candidate")).agg(F.max("similarity").alias("score"))
-    unseen = cand.join(pairs.select(user, F.col(item).alias("candidate")), [user, "candidate"], "left_anti")
+    # The neighbour table holds one row per item, so it is broadcast when its
+    # checked size allows; a movie everyone rated then costs no hot join partition.
+    stored = scratch_path(neighbours.sparkSession, "neighbours")
+    neighbours.groupBy(F.col("item").alias(item)).agg(F.collect_list(F.struct(
+        F.col("similar").alias("candidate"), F.col("similarity").alias("score"), F.lit(False).alias("seen"))).alias("near")).write.parquet(stored)
+    lists = neighbours.sparkSession.read.parquet(stored)
+    pairs = seen.select(user, item).repartition(user).distinct()
+    itself = F.array(F.struct(F.col(item).cast("long").alias("candidate"), F.lit(None).cast("double").alias("score"), F.lit(True).alias("seen")))
+    offered = join_small_dimension(pairs, lists, item, "left").select(
+        user, F.inline(F.concat(F.coalesce("near", F.array()), itself)))
+    unseen = offered.groupBy(user, "candidate").agg(F.max("score").alias("score"), F.bool_or("seen").alias("seen")).filter("NOT seen")
     w = Window.partitionBy(user).orderBy(F.desc(F.round("score", RANK_DIGITS)), F.asc("candidate"))
     return (unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select(user, F.col("rank").cast("int"), F.col("candidate").alias(item), "score"))
