@@ -24,7 +24,7 @@ RANK_DIGITS = 12
 # Ratings in a block of items, about, and blocks that there are at least, so that all cores have work.
 BLOCK_RATINGS = 4_000_000
 LEAST_BLOCKS = 8
-MOST_TASKS = 1000
+MOST_TASKS = 500
 # Sums that a task has in memory at a time, and products that it adds to them in one go.
 SUMS = 1 << 19
 PRODUCTS = 1 << 20
