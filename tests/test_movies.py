@@ -85,6 +85,43 @@ def test_neighbours_of_great_ids(spark, wide_ratings):
     assert got == sorted((a, rank, b) for a, found in near.items() for rank, (_, b) in enumerate(sorted(found)[:5], 1))
 
 
+def test_ties_beyond_k_go_to_the_smaller_id(spark):
+    # Made-up ratings: all movies are equally alike, and one rating of an unknown user changes a norm only.
+    rows = [(1, movie, 3) for movie in range(100, 0, -1)] + [(None, 7, 4)]
+    matrix = spark.createDataFrame(rows, "u long, m long, r int")
+    got = {}
+    for r in item_neighbours(matrix, "u", "m", "r", 3).collect():
+        got.setdefault(r.item, []).append((r["rank"], r.similar, round(r.similarity, 6)))
+    assert {i: sorted(n) for i, n in got.items()} == {
+        i: [(rank, j, 0.6 if i == 7 else 1.0) for rank, j in enumerate([j for j in range(1, 101) if j != i and (j != 7 or i == 7)][:3], 1)]
+        for i in range(1, 101)}
+
+
+def most_rows(df):
+    """The rows of a query, and the most that any of its operators passed on."""
+    found = len(df.collect())
+    most, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif plan.getClass().getSimpleName().endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        rows = plan.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found, most
+
+
+def test_pairs_of_movies_are_not_passed_on(spark):
+    # Made-up ratings: three users who rated everything make 720,000 products of 240,000 pairs.
+    matrix = spark.range(3 * 700).selectExpr("id % 3 AS u", "id div 3 AS m", "cast(1 + id * 7 % 5 AS int) AS r")
+    found, most = most_rows(item_neighbours(matrix, "u", "m", "r", 2))
+    assert found == 1400 <= most <= 8 * 1400
+    found, most = most_rows(item_similarities(matrix, "u", "m", "r", 0.9999999))
+    assert found == 700 * 139 // 2 and most <= max(found, 2100)
+
+
 def test_predictions_beat_the_bar_and_are_complete(spark, sf, odd, tmp_path):
     for folder in (sf, odd):
         got = P.rating_prediction(spark, folder).toPandas()
