@@ -29,8 +29,11 @@ MOST_TASKS = 500
 SUMS = 1 << 19
 PRODUCTS = 1 << 20
 # A product of single ratings takes as long as this many within a product of dense matrices.
-DENSE_GAIN = 150
-DENSE_CELLS = 1 << 24
+DENSE_GAIN = 400
+DENSE_CELLS = 1 << 25
+DENSE_ROWS = 1024
+# Similarities in single precision are off by less than this.
+SLACK = 1e-6
 
 
 def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str) -> DataFrame:
@@ -68,6 +71,10 @@ def _packed(key: tuple, ratings: pa.Table) -> pa.Table:
 
 def products(left: Block, right: Block) -> Iterator[tuple[int, np.ndarray]]:
     """Sums over common users for a few ``left`` items at a time: the first one's number, and a row for each."""
+    # No sum is greater than the product of two norms. Single precision holds whole numbers up to 2^24 exactly.
+    whole = all(np.array_equal(b.values, np.rint(b.values)) for b in (left, right))
+    exact = whole and left.norms.max(initial=0) * right.norms.max(initial=0) < 1 << 24
+    kind = np.float32 if exact else np.float64
     users, starts, sizes = np.unique(right.users, return_index=True, return_counts=True)
     at = np.searchsorted(users, left.users)
     common = np.flatnonzero(np.append(users, 0)[at] == left.users) if len(users) else np.zeros(0, dtype=np.int64)
@@ -80,7 +87,7 @@ def products(left: Block, right: Block) -> Iterator[tuple[int, np.ndarray]]:
     busy = busy[work[busy] * DENSE_GAIN > n_left * n_right]
     row_of = np.full(len(users), -1)
     row_of[busy] = np.arange(len(busy))
-    dense_left, dense_right = np.zeros((len(busy), n_left)), np.zeros((len(busy), n_right))
+    dense_left, dense_right = (np.zeros((len(busy), n), dtype=kind) for n in (n_left, n_right))
     dense = row_of[at] >= 0
     dense_left[row_of[at[dense]], places[dense]] = values[dense]
     rows = np.repeat(row_of, sizes)
@@ -90,32 +97,37 @@ def products(left: Block, right: Block) -> Iterator[tuple[int, np.ndarray]]:
     order = order[np.argsort(places[order], kind="stable")]
     at, places, values = at[order], places[order], values[order]
     height = max(1, SUMS // max(1, n_right))
-    for first in range(0, n_left, height):
-        last = min(first + height, n_left)
-        sums = dense_left[:, first:last].T @ dense_right
-        start, stop = np.searchsorted(places, [first, last])
-        ends = np.cumsum(sizes[at[start:stop]])
-        cuts = np.searchsorted(ends, np.arange(PRODUCTS, ends[-1] if len(ends) else 0, PRODUCTS)) + start
-        for a, b in zip([start, *cuts], [*cuts, stop]):
-            n = sizes[at[a:b]]
-            theirs = np.arange(n.sum()) + np.repeat(starts[at[a:b]] - np.cumsum(n) + n, n)
-            cells = np.repeat((places[a:b] - first).astype(np.int64) * n_right, n) + right.places[theirs]
-            sums += np.bincount(cells, np.repeat(values[a:b], n) * right.values[theirs], minlength=sums.size).reshape(sums.shape)
-        yield first, sums
+    for top in range(0, n_left, DENSE_ROWS):
+        slab = dense_left[:, top:top + DENSE_ROWS].T @ dense_right
+        for first in range(top, top + len(slab), height):
+            sums = slab[first - top:first - top + height]
+            start, stop = np.searchsorted(places, [first, first + len(sums)])
+            ends = np.cumsum(sizes[at[start:stop]])
+            cuts = np.searchsorted(ends, np.arange(PRODUCTS, ends[-1] if len(ends) else 0, PRODUCTS)) + start
+            for a, b in zip([start, *cuts], [*cuts, stop]):
+                n = sizes[at[a:b]]
+                theirs = np.arange(n.sum()) + np.repeat(starts[at[a:b]] - np.cumsum(n) + n, n)
+                cells = np.repeat((places[a:b] - first).astype(np.int64) * n_right, n) + right.places[theirs]
+                sums += np.bincount(cells, np.repeat(values[a:b], n) * right.values[theirs], minlength=sums.size).reshape(sums.shape)
+            yield first, sums
 
 
 def _rounded(x, digits: int):
     return np.floor(x * 10.0 ** digits + 0.5) / 10.0 ** digits
 
 
+def _cosines(sums: np.ndarray, norms: np.ndarray, other_norms: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return sums[rows, columns].astype(np.float64) / (norms[rows] * other_norms[columns])
+
+
 _PAIRS = "item bigint, similar bigint, similarity double"
 
 
 def _similar_pairs(matrix: DataFrame, user: str, item: str, value: str, block_ratings: int, both_ways: bool, choose) -> DataFrame:
     """What ``choose`` keeps of the similarities of all pairs of blocks, each pair once or ``both_ways``.
 
-    It gets rows of similarities and the ids of their items and of the columns',
-    and returns the numbers of rows and columns and the similarities to keep.
+    It gets rows of sums, the norms of their items and of the columns', and the
+    ids of both, and returns the numbers of rows and columns and the similarities to keep.
     """
     folder = scratch_path(matrix.sparkSession, "similarities")
     matrix.filter((F.col(value) != 0) & F.col(item).isNotNull()).select(
@@ -141,9 +153,8 @@ def _similar_pairs(matrix: DataFrame, user: str, item: str, value: str, block_ra
             return
         left, right = (Block(found[b]) for b in ((high, low) if turned else (low, high)))
         for first, sums in products(left, right):
-            sums /= left.norms[first:first + len(sums), None] * right.norms
-            ids = left.items[first:first + len(sums)]
-            rows, columns, similarities = choose(sums, ids, right.items, low == high)
+            ids, norms = (a[first:first + len(sums)] for a in (left.items, left.norms))
+            rows, columns, similarities = choose(sums, norms, right.norms, ids, right.items, low == high)
             yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(right.items[columns]), pa.array(similarities)],
                                              ["item", "similar", "similarity"])
 
@@ -158,14 +169,15 @@ def item_similarities(matrix: DataFrame, user: str, item: str, value: str, thres
     ``threshold``, pairs whose similarity, rounded to 9 decimals, is below it are
     left out; those with a similarity of 0 always are.
     """
-    def choose(near: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool):
-        kept = near != 0
-        if threshold > 0:
-            kept &= _rounded(near, 9) >= threshold
+    def choose(sums: np.ndarray, norms: np.ndarray, other_norms: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool):
+        # A quick comparison leaves out most pairs, and the exact one decides on the others.
+        kept = sums >= np.outer(norms * (threshold - SLACK), other_norms).astype(sums.dtype) if threshold > SLACK else sums != 0
         if same:
             kept &= ids[:, None] < others
-        rows, columns = np.nonzero(kept)
-        return rows, columns, near[rows, columns]
+        rows, columns = np.divmod(np.flatnonzero(kept), len(others))
+        near = _cosines(sums, norms, other_norms, rows, columns)
+        kept = (near != 0) & (_rounded(near, 9) >= threshold) if threshold > 0 else near != 0
+        return rows[kept], columns[kept], near[kept]
 
     found = _similar_pairs(matrix, user, item, value, block_ratings, False, choose)
     return found.select(F.least("item", "similar").alias("item"), F.greatest("item", "similar").alias("similar"), "similarity")
@@ -180,14 +192,16 @@ def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int,
     are rounded before they are ranked. Each pair of blocks passes on k
     neighbours of an item at most.
     """
-    def choose(near: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool):
+    def choose(sums: np.ndarray, norms: np.ndarray, other_norms: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool):
         if same:
-            near[ids[:, None] == others] = 0
+            sums[ids[:, None] == others] = 0
+        near = sums * (1 / other_norms).astype(sums.dtype)
+        near *= (1 / norms).astype(sums.dtype)[:, None]
         # Rounding moves a similarity by less than this.
-        slack = 10.0 ** -min(RANK_DIGITS, digits or RANK_DIGITS)
-        least = np.partition(near, -k, axis=1)[:, -k, None] - 2 * slack if near.shape[1] > k else 0
-        rows, columns = np.nonzero((near >= least) & (near > 0))
-        found = near[rows, columns]
+        slack = max(SLACK, 2 * 10.0 ** -min(RANK_DIGITS, digits or RANK_DIGITS))
+        least = np.partition(near, -k, axis=1)[:, -k, None] - near.dtype.type(slack) if near.shape[1] > k else 0
+        rows, columns = np.divmod(np.flatnonzero((near >= least) & (near > 0)), len(others))
+        found = _cosines(sums, norms, other_norms, rows, columns)
         if digits is not None:
             found = _rounded(found, digits)
         order = np.lexsort((columns, -_rounded(found, RANK_DIGITS), rows))

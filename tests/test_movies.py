@@ -3,9 +3,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from keelson.operators.recommend import item_neighbours, item_similarities
+from keelson.operators.recommend import Block, _packed, item_neighbours, item_similarities, products
 from keelson.plans import movies as P
 from keelson.sources.files import parse_delimited
 from oracle import assert_same_rows
@@ -122,6 +123,21 @@ def test_pairs_of_movies_are_not_passed_on(spark):
     assert found == 700 * 139 // 2 and most <= max(found, 2100)
 
 
+@pytest.mark.parametrize("factor,kind", [(1, np.float32), (0.5, np.float64), (1000, np.float64)])
+def test_sums_are_exact_and_in_single_precision_where_that_holds_them(factor, kind):
+    # Made-up ratings of 30 users, a few of whom rated every item.
+    draw = np.random.default_rng(2)
+    ratings = draw.integers(1, 6, (30, 80)) * (draw.random((30, 80)) < np.linspace(0.02, 1.2, 30)[:, None]) * factor
+    blocks = []
+    for part in (ratings[:, :50], ratings[:, 50:]):
+        users, items = np.nonzero(part)
+        table = pa.table({"u": users, "i": items, "v": part[users, items].astype(float)})
+        blocks.append(Block(_packed((pa.scalar(0),), table).to_pylist()[0]))
+    rows = [sums.copy() for _, sums in products(*blocks)]
+    assert {r.dtype for r in rows} == {np.dtype(kind)}
+    assert np.array_equal(np.concatenate(rows), (ratings[:, :50].T @ ratings[:, 50:])[np.ix_(blocks[0].items, blocks[1].items)])
+
+
 def test_predictions_beat_the_bar_and_are_complete(spark, sf, odd, tmp_path):
     for folder in (sf, odd):
         got = P.rating_prediction(spark, folder).toPandas()
