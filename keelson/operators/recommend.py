@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keelson.operators.relational import join_small_dimension
+from keelson.operators.relational import estimated_bytes, join_small_dimension
 from keelson.session import scratch_path
 
 # Similarities are ranked on this many decimals, so values equal up to float
@@ -34,6 +35,9 @@ DENSE_CELLS = 1 << 25
 DENSE_ROWS = 1024
 # Similarities in single precision are off by less than this.
 SLACK = 1e-6
+# Users are recommended to in so many groups, in tasks for about so many bytes of ratings.
+USER_GROUPS = 1 << 14
+TASK_BYTES = 1 << 21
 
 
 def latest_ratings(ratings: DataFrame, user: str, item: str, value: str, at: str) -> DataFrame:
@@ -216,24 +220,54 @@ def item_neighbours(matrix: DataFrame, user: str, item: str, value: str, k: int,
             .select("item", F.col("rank").cast("int"), "similar", "similarity"))
 
 
+def _best_unseen(near: np.ndarray, scores: np.ndarray, seen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best of a user's candidates that are not ``seen``, each with its highest score."""
+    size = 8 * k
+    while True:
+        # Mostly the first few scores suffice. Those that round like the least of them are looked at, too.
+        least = np.partition(scores, -size)[-size] if size < len(scores) else -np.inf
+        kept = np.flatnonzero(scores >= least - 2 * 10.0 ** -RANK_DIGITS)
+        kept = kept[np.lexsort((-scores[kept], near[kept]))]
+        kept = kept[np.diff(near[kept], prepend=near[kept[:1]] - 1) != 0]
+        kept = kept[~np.isin(near[kept], seen)]
+        kept = kept[np.lexsort((near[kept], -_rounded(scores[kept], RANK_DIGITS)))][:k]
+        if size >= len(scores) or len(kept) == k and scores[kept[-1]] >= least:
+            return near[kept], scores[kept]
+        size *= 8
+
+
 def recommend_unseen(seen: DataFrame, neighbours: DataFrame, user: str, item: str, k: int) -> DataFrame:
     """Per user, the k best items among neighbours of seen items, minus seen items.
 
     A candidate's score is its highest similarity to any seen item. Ratings are
-    dealt by user once; what follows, at most k-neighbours and the item itself for
-    each seen item, stays where the user is.
+    dealt by user once, and the lists of neighbours are ranked where the user is;
+    candidates are no rows of their own.
     """
     # The neighbour table holds one row per item, so it is broadcast when its
     # checked size allows; a movie everyone rated then costs no hot join partition.
     stored = scratch_path(neighbours.sparkSession, "neighbours")
-    neighbours.groupBy(F.col("item").alias(item)).agg(F.collect_list(F.struct(
-        F.col("similar").alias("candidate"), F.col("similarity").alias("score"), F.lit(False).alias("seen"))).alias("near")).write.parquet(stored)
+    neighbours.groupBy(F.col("item").alias(item)).agg(F.collect_list(F.struct("similar", "similarity")).alias("near")).select(
+        item, F.col("near.similar").alias("near"), F.col("near.similarity").alias("scores")).write.parquet(stored)
     lists = neighbours.sparkSession.read.parquet(stored)
-    pairs = seen.select(user, item).repartition(user).distinct()
-    itself = F.array(F.struct(F.col(item).cast("long").alias("candidate"), F.lit(None).cast("double").alias("score"), F.lit(True).alias("seen")))
-    offered = join_small_dimension(pairs, lists, item, "left").select(
-        user, F.inline(F.concat(F.coalesce("near", F.array()), itself)))
-    unseen = offered.groupBy(user, "candidate").agg(F.max("score").alias("score"), F.bool_or("seen").alias("seen")).filter("NOT seen")
-    w = Window.partitionBy(user).orderBy(F.desc(F.round("score", RANK_DIGITS)), F.asc("candidate"))
-    return (unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(user, F.col("rank").cast("int"), F.col("candidate").alias(item), "score"))
+    tasks = min(MOST_TASKS, max(seen.sparkSession.sparkContext.defaultParallelism, estimated_bytes(seen) // TASK_BYTES))
+    pairs = seen.select(F.pmod(F.xxhash64(user), F.lit(USER_GROUPS)).alias("_group"), user, F.col(item).cast("long").alias(item)).repartition(
+        tasks, "_group").distinct()
+
+    def best(rows: pa.Table) -> pa.Table:
+        users = rows[user].combine_chunks().dictionary_encode(null_encoding="encode")
+        rows = rows.take(pa.array(np.argsort(np.asarray(users.indices), kind="stable"))).combine_chunks()
+        ends = np.cumsum(np.bincount(np.asarray(users.indices)))
+        items, known = rows[item].fill_null(0).to_numpy(), rows[item].is_valid().to_numpy()
+        near, scores = (rows[c].combine_chunks().flatten().to_numpy() for c in ("near", "scores"))
+        offsets = np.append(0, np.cumsum(rows["near"].combine_chunks().value_lengths().fill_null(0).to_numpy()))
+        found = []
+        for a, b in zip([0, *ends], ends):
+            own = slice(offsets[a], offsets[b])
+            found.append(_best_unseen(near[own], scores[own], items[a:b][known[a:b]], k))
+        sizes = np.array([len(ids) for ids, _ in found])
+        ranks = np.arange(1, sizes.sum() + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return pa.table([users.dictionary.take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(ranks, pa.int32()),
+                         *(pa.array(np.concatenate(c)) for c in zip(*found))], [user, "rank", item, "score"])
+
+    schema = T.StructType([seen.select(user).schema[0], T.StructField("rank", T.IntegerType()), T.StructField(item, T.LongType()), T.StructField("score", T.DoubleType())])
+    return join_small_dimension(pairs, lists, item, "left").groupBy("_group").applyInArrow(best, schema)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keelson.operators.recommend import Block, _packed, item_neighbours, item_similarities, products
+from keelson.operators.recommend import Block, _packed, item_neighbours, item_similarities, products, recommend_unseen
 from keelson.plans import movies as P
 from keelson.sources.files import parse_delimited
 from oracle import assert_same_rows
@@ -138,6 +138,28 @@ def test_sums_are_exact_and_in_single_precision_where_that_holds_them(factor, ki
     assert np.array_equal(np.concatenate(rows), (ratings[:, :50].T @ ratings[:, 50:])[np.ix_(blocks[0].items, blocks[1].items)])
 
 
+def test_candidates_are_ranked_where_the_user_is(spark):
+    # Made-up ratings and neighbours: many equal scores, a user who saw nearly everything, an unknown user.
+    draw = random.Random(8)
+    near = {i: {j: draw.choice([0.25, 0.5, 0.75]) for j in draw.sample(range(300), 20) if j != i} for i in range(280)}
+    seen = {user: draw.sample(range(300), n) for user, n in [(1, 3), (2, 40), (1 << 60, 150), (4, 297), (None, 5), (5, 1)]}
+    seen[6] = [290]
+    pairs = spark.createDataFrame([(u, i) for u, items in seen.items() for i in items * 2], "u long, m long")
+    lists = spark.createDataFrame([(i, j, s) for i, found in near.items() for j, s in found.items()], "item long, similar long, similarity double")
+    expected = set()
+    for user, items in seen.items():
+        best = {}
+        for i in items:
+            for j, score in near.get(i, {}).items():
+                best[j] = max(score, best.get(j, 0))
+        ranked = sorted((-score, j) for j, score in best.items() if j not in items)[:4]
+        expected |= {(user, rank, j, -score) for rank, (score, j) in enumerate(ranked, 1)}
+    recommended = recommend_unseen(pairs, lists, "u", "m", 4)
+    assert {tuple(r) for r in recommended.collect()} == expected
+    found, most = most_rows(recommended)
+    assert found == len(expected) and most <= 2 * sum(map(len, seen.values()))
+
+
 def test_predictions_beat_the_bar_and_are_complete(spark, sf, odd, tmp_path):
     for folder in (sf, odd):
         got = P.rating_prediction(spark, folder).toPandas()
