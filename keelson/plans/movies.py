@@ -185,9 +185,13 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 10, nei
     hidden = ratings.groupBy("user_id").agg(
         newest.alias("movie_id"), F.min("movie_id").alias("least"), F.max("movie_id").alias("greatest"),
     ).filter("least < greatest").select("user_id", "movie_id")
-    known = ratings.join(hidden, ["user_id", "movie_id"], "left_anti")
-    offered = recommend_unseen(known, movie_neighbours(known, neighbours_k, digits=9), "user_id", "movie_id", k)
+    # Both are read more than once, and each time would go through all ratings again.
     out = scratch_path(spark, "recommendation_hit_rate")
+    hidden.write.parquet(os.path.join(out, "hidden"))
+    hidden = spark.read.parquet(os.path.join(out, "hidden"))
+    ratings.join(hidden, ["user_id", "movie_id"], "left_anti").write.parquet(os.path.join(out, "known"))
+    known = spark.read.parquet(os.path.join(out, "known"))
+    offered = recommend_unseen(known, movie_neighbours(known, neighbours_k, digits=9), "user_id", "movie_id", k)
     hidden.join(offered, ["user_id", "movie_id"], "left").select(
         "user_id", "movie_id", F.col("rank").alias("hit_rank")).write.parquet(os.path.join(out, "ranks"))
     ranks = spark.read.parquet(os.path.join(out, "ranks"))

@@ -160,6 +160,14 @@ def test_candidates_are_ranked_where_the_user_is(spark):
     assert found == len(expected) and most <= 2 * sum(map(len, seen.values()))
 
 
+def test_hidden_movies_are_taken_out_once(spark, sf, monkeypatch):
+    read = []
+    recommend = P.recommend_unseen
+    monkeypatch.setattr(P, "recommend_unseen", lambda seen, *more: read.extend(seen.inputFiles()) or recommend(seen, *more))
+    assert P.recommendation_hit_rate(spark, sf).count() == 120
+    assert read and not any("ratings.parquet" in path for path in read)
+
+
 def test_predictions_beat_the_bar_and_are_complete(spark, sf, odd, tmp_path):
     for folder in (sf, odd):
         got = P.rating_prediction(spark, folder).toPandas()
