@@ -1,9 +1,11 @@
 """Phrases whose words occur together more often than apart.
 
 1. Texts become slices of word numbers, each with a list of its own distinct
-   words. Summing these lists gives the number of occurrences of every word.
-2. Words frequent enough to be part of a phrase get an id each, which is joined
-   to the slices' lists; no task needs the whole vocabulary.
+   words.
+2. These lists are dealt into parts by the words' hashes, and those of equal parts
+   merged. This gives the number of occurrences of every word, and an id to those
+   frequent enough to be part of a phrase. Each slice is told the ids of its words;
+   no task needs the whole vocabulary, and each list is sent only once.
 3. The n-grams of each slice are counted in counting quotient filters, two words
    first, then longer ones. Filters are split into shards by their quotients, and
    those of equal shards merged: n-grams are spread evenly, however often one
@@ -15,18 +17,20 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm import quotient_filters as Q
 from keelson.llm.near_duplicates import gather
-from keelson.operators.relational import join_small_dimension
 from keelson.session import scratch_path
 from keelson.sources.tables import load_table
 
@@ -37,9 +41,10 @@ PHRASES = 2000
 #: Bytes of text in a slice; a piece of text without punctuation is never cut.
 SLICE = 1 << 22
 #: Words of the corpus for which there is one shard of the filters.
-SHARD = 1 << 20
-#: Tasks that number the frequent words.
-NUMBERED_PARTS = 64
+SHARD = 1 << 22
+#: Words of the corpus for which there is one part of the word lists, and the least number of parts.
+PART = 1 << 23
+LEAST_PARTS = 64
 
 _WORD, _BLANK, _BREAK = range(3)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -50,24 +55,26 @@ _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 
 def to_planes(numbers: np.ndarray) -> bytes:
-    """Compress numbers: the lowest bytes of all, then the next ones, of which the highest are mostly equal."""
-    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """Compress numbers from -1 on: the lowest bytes of all, then the next ones, of which the highest are mostly 0."""
+    planes = (numbers + 1).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
     return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
     planes, size = zstandard.ZstdDecompressor().decompress(data), np.dtype(kind).itemsize
-    return np.frombuffer(planes, dtype=np.uint8).reshape(size, len(planes) // size).T.copy().view(kind).ravel()
+    return np.frombuffer(planes, dtype=np.uint8).reshape(size, len(planes) // size).T.copy().view(kind).ravel() - 1
 
 
-SLICE_SCHEMA = "slice bigint, codes binary, langs array<string>, words array<string>, counts array<bigint>"
+#: A language and one of its words, with a blank between them, are one of the ``words``.
+SLICE_SCHEMA = "slice bigint, codes binary, langs array<string>, sizes array<bigint>, words array<string>, counts array<bigint>"
 
 
 def read_slice(data: np.ndarray, texts: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
     """Words of texts that begin at ``texts`` and are in ``langs``.
 
     Returns the number of each word in reading order, with -1 between pieces,
-    and of the distinct ones: the word, its language and its occurrences.
+    and of the distinct ones, the most frequent first: the word, its language
+    and its occurrences.
     """
     kinds = _KIND[data]
     inside = kinds == _WORD
@@ -81,9 +88,13 @@ def read_slice(data: np.ndarray, texts: np.ndarray, langs: np.ndarray) -> tuple[
     of_text = langs[np.searchsorted(texts, starts, side="right") - 1]
     size = max(1, len(words.dictionary))
     pairs, numbers, counts = np.unique(of_text * size + np.asarray(words.indices), return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    ranks = np.empty(len(order), dtype="<i4")
+    ranks[order] = np.arange(len(order))
     pieces = np.cumsum(fresh | (kinds == _BREAK), dtype=places.dtype)[starts]
-    codes = np.insert(numbers.astype("<i4"), np.flatnonzero(np.diff(pieces)) + 1, -1)
-    return codes, words.dictionary.take(pa.array(pairs % size)), pairs // size, counts
+    codes = np.insert(ranks[numbers], np.flatnonzero(np.diff(pieces)) + 1, -1)
+    pairs = pairs[order]
+    return codes, words.dictionary.take(pa.array(pairs % size)), pairs // size, counts[order]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,15 +118,79 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, words, of_word, counts = read_slice(
                 data[start:stop], np.maximum(offsets[first:last] - start, 0), of_text[first:last])
             if len(codes):
+                names = langs.dictionary.cast(pa.string())
+                sizes = np.bincount(of_word, weights=counts).astype(np.int64)
+                used = np.flatnonzero(sizes)
+                words = pc.binary_join_element_wise(names.take(pa.array(of_word)), words.cast(pa.string()), " ")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([to_planes(codes)], pa.binary()),
                      *(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in (
-                         langs.dictionary.take(pa.array(of_word)).cast(pa.string()), words.cast(pa.string()), pa.array(counts)))],
-                    ["slice", "codes", "langs", "words", "counts"])
+                         names.take(pa.array(used)), pa.array(sizes[used]), words, pa.array(counts)))],
+                    ["slice", "codes", "langs", "sizes", "words", "counts"])
                 number += 1
             start = stop
 
 
+_LIST_SCHEMA = "slice bigint, part bigint, codes binary, counts binary, lengths binary, words binary"
+
+
+def _word_lists(parts: int):
+    """Deal the distinct words of each slice into parts by their hashes, a row for each part."""
+    schema = pa.schema([("slice", pa.int64()), ("part", pa.int64()),
+                        *((name, pa.binary()) for name in ("codes", "counts", "lengths", "words"))])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, words, counts in zip(*batch.columns):
+                part = (hash_array(words.values.to_numpy(zero_copy_only=False), categorize=False) % parts).astype(np.int64)
+                codes = np.argsort(part, kind="stable")
+                counts = np.asarray(counts.values)[codes]
+                words = words.values.take(pa.array(codes)).cast(pa.large_binary())
+                offsets = np.frombuffer(words.buffers()[1], dtype=np.int64, count=len(words) + 1)
+                text = memoryview(words.buffers()[2])
+                cuts = np.flatnonzero(np.diff(part[codes], prepend=-1)).tolist()
+                yield pa.RecordBatch.from_pylist([{
+                    "slice": number.as_py(), "part": int(part[codes[a]]),
+                    "codes": to_planes(np.diff(codes[a:b], prepend=0)), "counts": to_planes(counts[a:b]),
+                    "lengths": to_planes(np.diff(offsets[a:b + 1])),
+                    "words": zstandard.ZstdCompressor(level=1).compress(text[offsets[a]:offsets[b]]),
+                } for a, b in zip(cuts, [*cuts[1:], len(codes)])], schema=schema)
+
+    return deal
+
+
+def _number_words(parts: int, least: int):
+    """Merge the word lists of a part: frequent words with their ids, and for each slice which of its words have which.
+
+    Parts take turns, each with its most frequent word first, so that ids stay
+    small and those of frequent words are the smallest.
+    """
+    def merge(key: tuple, lists: pa.Table) -> pa.Table:
+        offsets = np.cumsum(np.concatenate([[0], *(from_planes(x.as_py(), "<i8") for x in lists["lengths"])]), dtype=np.int64)
+        text = b"".join(zstandard.ZstdDecompressor().decompress(x.as_py()) for x in lists["words"])
+        words = pa.Array.from_buffers(
+            pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)]).dictionary_encode()
+        places = np.asarray(words.indices)
+        totals = np.zeros(len(words.dictionary), dtype=np.int64)
+        np.add.at(totals, places, np.concatenate([from_planes(x.as_py(), "<i8") for x in lists["counts"]]))
+        frequent = np.flatnonzero(totals >= least)
+        frequent = frequent[np.argsort(-totals[frequent], kind="stable")]
+        id_of = np.full(len(totals), -1, dtype=np.int64)
+        id_of[frequent] = np.arange(len(frequent)) * parts + key[0].as_py()
+        told, start = [], 0
+        for number, codes in zip(lists["slice"], lists["codes"]):
+            codes = np.cumsum(from_planes(codes.as_py(), "<i8"))
+            ids = id_of[places[start:start + len(codes)]]
+            start += len(codes)
+            told.append({"slice": number.as_py(), "codes": to_planes(np.diff(codes[ids >= 0], prepend=0)), "ids": to_planes(ids[ids >= 0])})
+        known = pa.table({"word": words.dictionary.take(pa.array(frequent)).cast(pa.string()),
+                          "id": pa.array(id_of[frequent]), "f": pa.array(totals[frequent])})
+        told = pa.Table.from_pylist(told, schema=pa.schema([("slice", pa.int64()), ("codes", pa.binary()), ("ids", pa.binary())]))
+        return pa.concat_tables([known, told], promote_options="default").select(["word", "id", "f", "slice", "codes", "ids"])
+
+    return merge
+
+
 _PARTS = ["runs", "remainders", "others", "counts", "large"]
 _FILTER_SCHEMA = "slice bigint, shard bigint, " + ", ".join(f"{part} binary" for part in _PARTS)
 
@@ -163,12 +238,11 @@ class SliceGrams:
 def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices as stretches of the ids of frequent words."""
     for batch in batches:
-        for number, codes, found in zip(*batch.columns):
+        for number, codes, answers in zip(*batch.columns):
             codes = from_planes(codes.as_py(), "<i4")
-            pairs = np.asarray(found.values)  # an id in the upper half, its word's number in this slice in the lower
-            known, ids = pairs & 0xFFFFFFFF, pairs >> 32
             id_of = np.full(int(codes.max(initial=-1)) + 2, -1, dtype=np.int64)
-            id_of[known] = ids
+            for answer in answers.as_py():
+                id_of[np.cumsum(from_planes(answer["codes"], "<i8"))] = from_planes(answer["ids"], "<i8")
             ids = id_of[codes]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number.as_py()]), pa.array([to_planes(stretches(ids, np.flatnonzero(ids >= 0), 1))], pa.binary())],
@@ -228,47 +302,60 @@ def _frequent_stretches(grams: Q.Grams, shard_bits: int):
     return keep
 
 
+def write_by_slice(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a folder in buckets of their ``slice``, and return them as a table for joins.
+
+    Joins by slice leave them where they are. Spark writes buckets only through
+    its catalog, which forgets the table at once; the files stay. What needs no
+    join reads the folder, in tasks of equal size, with the table's schema, as no
+    rows make no files.
+    """
+    spark, name = rows.sparkSession, f"slices_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, "slice").saveAsTable(name, format="parquet", path=path)
+    written = spark.table(name)
+    spark.sql(f"drop table {name}")
+    return written
+
+
 def count_phrases(documents: DataFrame, longest: int, least: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Frequent words (``lang``, ``word``, ``id``, ``f``, and ``n``, all words of the language), and
     the phrases of two or more of them (``ids``, ``f``)."""
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
-    texts.mapInArrow(_slices, SLICE_SCHEMA).write.parquet(f"{folder}/slices")
-    slices = spark.read.parquet(f"{folder}/slices")
-    lists = slices.select("slice", F.inline(F.arrays_zip(
-        F.col("langs").alias("lang"), F.col("words").alias("word"), F.col("counts").alias("f"),
-        F.sequence(F.lit(0), F.size("words") - 1).alias("code"))))
-    counted = lists.groupBy("lang", "word").agg(F.sum("f").alias("f"))
-    # Parts of equal size take turns, so that ids stay small: row 0 of each part, row 1 of each part.
-    place = F.monotonically_increasing_id()
-    counted.where(F.col("f") >= least).repartition(NUMBERED_PARTS, "lang", "word").select("*", (
-        F.expr(f"{NUMBERED_PARTS}L") * place.bitwiseAND((1 << 33) - 1) + F.shiftright(place, 33)).alias("id"),
-    ).write.parquet(f"{folder}/frequent")
-    totals = slices.select(F.inline(F.arrays_zip(F.col("langs").alias("lang"), F.col("counts").alias("f")))).groupBy("lang").agg(
-        F.sum("f").alias("n"))
-    totals.write.parquet(f"{folder}/totals")
-    words = spark.read.parquet(f"{folder}/frequent")
+    slices = write_by_slice(texts.mapInArrow(_slices, SLICE_SCHEMA), f"{folder}/slices")
+    files = spark.read.schema(slices.schema).parquet(f"{folder}/slices")
+    files.select(F.inline(F.arrays_zip(F.col("langs").alias("lang"), F.col("sizes").alias("n")))).groupBy("lang").agg(
+        F.sum("n").alias("n")).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
-
+    size = totals.agg(F.sum("n")).first()[0] or 0
+    shard_bits = max(6, int(size // SHARD).bit_length())
+    parts = max(LEAST_PARTS, int(size // PART))
+
+    files.select("slice", "words", "counts").mapInArrow(_word_lists(parts), _LIST_SCHEMA).groupBy("part").applyInArrow(
+        _number_words(parts, least), "word string, id bigint, f bigint, slice bigint, codes binary, ids binary",
+    ).write.parquet(f"{folder}/counted-1")
+    counted = spark.read.parquet(f"{folder}/counted-1")
+    words = counted.where("word is not null").select(
+        F.expr("substring(word, 1, length(word) - length(substring_index(word, ' ', -1)) - 1)").alias("lang"),
+        F.substring_index("word", " ", -1).alias("word"), "id", "f")
     bits = max(1, int(words.agg(F.max("id")).first()[0] or 0).bit_length())
-    shard_bits = max(6, int((totals.agg(F.sum("n")).first()[0] or 0) // SHARD).bit_length())
-    known = join_small_dimension(lists, words.select("lang", "word", "id"), ["lang", "word"]).groupBy("slice").agg(
-        F.collect_list(F.shiftleft("id", 32).bitwiseOR(F.col("code").cast("bigint"))).alias("ids"))
-    slices.select("slice", "codes").join(known, "slice").select("slice", "codes", "ids").mapInArrow(
-        _known_words, "slice bigint, ids binary").write.parquet(f"{folder}/stretches-1")
+    known = counted.where("slice is not null").groupBy("slice").agg(F.collect_list(F.struct("codes", "ids")).alias("answers"))
+    current = write_by_slice(slices.select("slice", "codes").join(known, "slice").select("slice", "codes", "answers").mapInArrow(
+        _known_words, "slice bigint, ids binary"), f"{folder}/stretches-1")
     for n in range(2, longest + 1):
         grams = Q.Grams(n, bits)
         used = min(shard_bits, grams.width)
-        current = spark.read.parquet(f"{folder}/stretches-{n - 1}")
-        current.mapInArrow(_filters(grams, used), _FILTER_SCHEMA).groupBy("shard").applyInArrow(
+        files = spark.read.schema(current.schema).parquet(f"{folder}/stretches-{n - 1}")
+        files.mapInArrow(_filters(grams, used), _FILTER_SCHEMA).groupBy("shard").applyInArrow(
             _merge(grams, used, least), "ids array<bigint>, f bigint, slice bigint, shard bigint, frequent binary",
         ).write.parquet(f"{folder}/counted-{n}")
         if n < longest:
             answers = spark.read.parquet(f"{folder}/counted-{n}").where("slice is not null").groupBy("slice").agg(
                 F.collect_list(F.struct("shard", "frequent")).alias("answers"))
-            current.join(answers, "slice").select("slice", "ids", "answers").mapInArrow(
-                _frequent_stretches(grams, used), "slice bigint, ids binary").write.parquet(f"{folder}/stretches-{n}")
+            current = write_by_slice(current.join(answers, "slice").select("slice", "ids", "answers").mapInArrow(
+                _frequent_stretches(grams, used), "slice bigint, ids binary"), f"{folder}/stretches-{n}")
     phrases = spark.read.parquet(*(f"{folder}/counted-{n}" for n in range(2, longest + 1)))
     return words.join(totals, "lang"), phrases.where("ids is not null").select("ids", "f")
 

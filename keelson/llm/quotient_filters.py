@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import zstandard
 
 _FACTORS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
 #: Entries that share a quotient, on average.
@@ -93,14 +94,14 @@ def sort_equal(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(column: np.ndarray, bits: int) -> bytes:
-    """The low bytes that hold ``bits`` bits."""
-    return column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].tobytes()
+    """The low bytes that hold ``bits`` bits: the lowest of all numbers, then the next ones, which compress apart."""
+    return column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].T.tobytes()
 
 
 def _widen(data: bytes, bits: int, n: int) -> np.ndarray:
     out = np.zeros((n, 8), dtype=np.uint8)
     if bits:
-        out[:, :-(-bits // 8)] = np.frombuffer(data, dtype=np.uint8).reshape(n, -1)
+        out[:, :-(-bits // 8)] = np.frombuffer(data, dtype=np.uint8).reshape(-(-bits // 8), n).T
     return out.view("<u8").ravel().astype(np.uint64)
 
 
@@ -111,20 +112,24 @@ def store(grams: Grams, shard_bits: int, columns: Columns, counts: np.ndarray) -
     first = columns[0] & np.uint64((1 << left) - 1)
     low = left - quotient_bits
     large = counts >= 255
-    return {
-        "runs": np.bincount((first >> np.uint64(low)).astype(np.int64), minlength=1 << quotient_bits).astype("<u4").tobytes(),
+    parts = {
+        "runs": _cut(np.bincount((first >> np.uint64(low)).astype(np.int64), minlength=1 << quotient_bits), 32),
         "remainders": _cut(first & np.uint64((1 << low) - 1), low),
         "others": b"".join(_cut(column, size * grams.bits) for column, size in zip(columns[1:], grams.sizes[1:])),
         "counts": np.where(large, 255, counts).astype(np.uint8).tobytes(),
         "large": counts[large].astype("<i8").tobytes(),
     }
+    compressor = zstandard.ZstdCompressor(level=1)
+    return {name: compressor.compress(part) for name, part in parts.items()}
 
 
 def load(grams: Grams, shard_bits: int, shard: int, stored: dict[str, bytes]) -> tuple[Columns, np.ndarray]:
     """The entries and counts that ``store`` was given."""
+    decompressor = zstandard.ZstdDecompressor()
+    stored = {name: decompressor.decompress(part) for name, part in stored.items()}
     counts = np.frombuffer(stored["counts"], dtype=np.uint8).astype(np.int64)
     counts[counts == 255] = np.frombuffer(stored["large"], dtype="<i8")
-    runs = np.frombuffer(stored["runs"], dtype="<u4")
+    runs = _widen(stored["runs"], 32, len(stored["runs"]) // 4).astype(np.int64)
     left = grams.width - shard_bits
     low = left - (len(runs).bit_length() - 1)
     first = np.repeat(np.arange(len(runs), dtype=np.uint64), runs) << np.uint64(low)

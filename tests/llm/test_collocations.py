@@ -76,3 +76,54 @@ def test_filters_lose_nothing(n, bits):
     first = next(iter(zip(*(i.tolist() for i in grams.unpack(grams.restore([c[:1] for c in columns]))))))
     expected[first] += 1 << 40
     assert found == expected
+
+
+def test_languages_with_blanks_keep_their_words(spark):
+    # Made-up languages and texts.
+    rows = [("pt br", "a b c. a b"), (" ", "a b"), ("pt", "br a b"), ("\t", "a b\na b"), ("pt\nbr ", "a b")] * 5
+    got = mine_collocations(spark.createDataFrame(rows, "lang string, text string"), longest=3, least=5, k=10)
+    assert sorted(map(tuple, got.collect())) == brute_collocations(rows, 3, 5, 10)
+
+
+def test_joins_leave_slices_where_they_are(spark, tmp_path):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        slices = collocations.write_by_slice(spark.range(8).selectExpr("id as slice", "id * 2 as codes"), str(tmp_path / "slices"))
+        answers = spark.range(16).selectExpr("id % 4 as slice").groupBy("slice").count()
+        joined = slices.join(answers, "slice")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1  # of the answers
+        assert sorted(map(tuple, joined.collect())) == [(i, 2 * i, 4) for i in range(4)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("slices_")]
+
+
+def test_each_word_list_is_one_row_for_a_part(spark):
+    words = [f"en w{i}" for i in range(5000)]
+    slices = spark.createDataFrame([(s, words, [s + 1] * 5000) for s in range(3)], "slice bigint, words array<string>, counts array<bigint>")
+    lists = slices.mapInArrow(collocations._word_lists(4), collocations._LIST_SCHEMA)
+    assert lists.count() == 12
+    merged = lists.groupBy("part").applyInArrow(
+        collocations._number_words(4, 6), "word string, id bigint, f bigint, slice bigint, codes binary, ids binary").collect()
+    known = {r.word: r.id for r in merged if r.word is not None}
+    assert sorted(known) == sorted(words) and len(set(known.values())) == 5000
+    for s in range(3):
+        told = {}
+        for r in merged:
+            if r.slice == s:
+                told |= zip(np.cumsum(collocations.from_planes(r.codes, "<i8")).tolist(), collocations.from_planes(r.ids, "<i8").tolist())
+        assert told == {i: known[word] for i, word in enumerate(words)}
+
+
+def test_filters_and_word_numbers_are_compact():
+    random_ids = np.random.default_rng(1)
+    grams = Q.Grams(2, 17)
+    columns = grams.permute(grams.pack([random_ids.integers(0, 1 << 17, 40000) for _ in range(2)]))
+    order, heads = Q.sort_equal(columns)
+    stored = Q.store(grams, 0, [c[order[heads]] for c in columns], np.diff(heads, append=len(order)))
+    assert sum(map(len, stored.values())) < 3.5 * len(heads)
+    ids = np.where(random_ids.random(40000) < 0.1, -1, random_ids.integers(0, 256, 40000))
+    packed = collocations.to_planes(ids)
+    assert len(packed) < 1.1 * len(ids) and (collocations.from_planes(packed, "<i8") == ids).all()
